@@ -26,7 +26,7 @@ def strict_iso_date(text: Column | str) -> Column:
     ``31/12/2023`` or ``NA`` give NULL instead of failing the query.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def quarter_of_month(month: Column | str) -> Column:
