@@ -25,7 +25,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import quarter_of_month
 from tillroll.functions.money import line_revenue, money, money_to_double
 from tillroll.functions.text import number_label
 
@@ -95,13 +94,16 @@ def order_customer_metrics(mart: DataFrame) -> DataFrame:
 
 def customer_metrics_corrected(sales: DataFrame, as_of=None) -> DataFrame:
     """Spent includes quantity, and only the single top buyer is reported
-    (highest revenue, lowest customer id on ties)."""
+    (highest revenue, lowest customer id on ties).
+
+    Spent and revenue coincide here, so the top buyer is picked from the
+    spent rows of the same unpivoted aggregate: one scan of ``sales``.
+    """
     wide = _per_customer(sales, F.sum(line_revenue()))
     four = wide.unpivot("customer_id", list(CUSTOMER_METRICS[:4]), "metric", "value")
-    top = (wide.orderBy(F.desc_nulls_last("top_buying_customer"), F.asc("customer_id"))
-           .limit(1)
-           .select("customer_id", F.lit("top_buying_customer").alias("metric"),
-                   F.col("top_buying_customer").alias("value")))
+    top = (four.filter(F.col("metric") == "total_spent_per_customer")
+           .orderBy(F.desc_nulls_last("value"), F.asc("customer_id")).limit(1)
+           .select("customer_id", F.lit("top_buying_customer").alias("metric"), "value"))
     return _stamp(four.unionByName(top), as_of)
 
 
@@ -114,6 +116,21 @@ def _readings_per_pos(weather: DataFrame, *keys: str) -> DataFrame:
     return weather.groupBy("pos_id", *keys).agg(F.count(F.lit(1)).alias("readings"))
 
 
+def _units_by_pos_product(sales: DataFrame) -> DataFrame:
+    """Units and lines at two grains in one pass over ``sales``: grouping
+    set (pos_id, product_id) has grouping id 0, set (product_id) id 2."""
+    return sales.groupingSets([["pos_id", "product_id"], ["product_id"]], "pos_id", "product_id").agg(
+        F.grouping_id().alias("grain"), F.sum("qty").alias("units"),
+        F.count("order_id").alias("lines"))
+
+
+def _weather_totals(units: DataFrame, weather: DataFrame) -> DataFrame:
+    readings = _readings_per_pos(weather, "weather_des")
+    return (units.join(readings, "pos_id")
+            .groupBy("product_id", "weather_des")
+            .agg(F.sum(F.col("units") * F.col("readings")).alias("total_qty")))
+
+
 def product_weather_totals(sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Units per (product_id, weather_des) over the sales-weather join.
 
@@ -122,10 +139,14 @@ def product_weather_totals(sales: DataFrame, weather: DataFrame) -> DataFrame:
     times readings per (pos, description), which equals the line-level join.
     """
     units = sales.groupBy("pos_id", "product_id").agg(F.sum("qty").alias("units"))
-    readings = _readings_per_pos(weather, "weather_des")
-    return (units.join(readings, "pos_id")
-            .groupBy("product_id", "weather_des")
-            .agg(F.sum(F.col("units") * F.col("readings")).alias("total_qty")))
+    return _weather_totals(units, weather)
+
+
+def _top_pair(totals: DataFrame) -> DataFrame:
+    return (totals.orderBy(F.desc_nulls_last("total_qty"), F.asc("product_id"),
+                           F.asc_nulls_last("weather_des"))
+            .limit(1)
+            .select("product_id", "weather_des", "total_qty"))
 
 
 def top_product_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
@@ -134,20 +155,17 @@ def top_product_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
     Ties go to the lowest product id, then description ascending with NULL
     last. An empty join gives no row.
     """
-    totals = product_weather_totals(sales, weather)
-    return (totals.orderBy(F.desc_nulls_last("total_qty"), F.asc("product_id"),
-                           F.asc_nulls_last("weather_des"))
-            .limit(1)
-            .select("product_id", "weather_des", "total_qty"))
+    return _top_pair(product_weather_totals(sales, weather))
 
 
 def product_metrics(sales: DataFrame, weather: DataFrame, as_of=None) -> DataFrame:
     """Most selling (product, weather) pair, and truncated average units per line."""
-    top = top_product_weather(sales, weather).select(
+    grains = _units_by_pos_product(sales)
+    per_pos = grains.filter(F.col("grain") == 0).select("pos_id", "product_id", "units")
+    per_product = grains.filter(F.col("grain") == 2)
+    top = _top_pair(_weather_totals(per_pos, weather)).select(
         "product_id", F.lit("most_selling_product").alias("metric"),
         F.col("total_qty").cast("double").alias("value"))
-    per_product = sales.groupBy("product_id").agg(
-        F.sum("qty").alias("units"), F.count("order_id").alias("lines"))
     average = per_product.select(
         "product_id", F.lit("avg_order_quantity_per_product").alias("metric"),
         F.when(F.col("lines") > 0, F.expr("units div lines")).cast("double").alias("value"))
@@ -180,25 +198,25 @@ def product_metrics_corrected(sales: DataFrame, as_of=None) -> DataFrame:
 def sales_trends(sales: DataFrame, as_of=None, corrected: bool = False) -> DataFrame:
     """Revenue per (year, month) and per (year, quarter).
 
-    Quarter totals are summed from the monthly totals, so ``sales`` is
-    aggregated once. By default quarter rows carry the label ``month`` in a
+    Both grains come from one grouping-sets aggregation, so ``sales`` is
+    scanned once. By default quarter rows carry the label ``month`` in a
     column spelled ``thend_type``; ``corrected`` labels them ``quarter`` in
     ``trend_type``. Rows are never deduplicated.
     """
     type_col = "trend_type" if corrected else "thend_type"
     quarter_label = "quarter" if corrected else "month"
-    monthly = sales.groupBy(F.year("order_date").alias("year"),
-                            F.month("order_date").alias("month")).agg(
-        F.sum(line_revenue()).alias("revenue"))
-    quarterly = monthly.groupBy("year", quarter_of_month("month").alias("quarter")).agg(
-        F.sum("revenue").alias("revenue"))
-    month_rows = monthly.select(
-        "year", F.col("month").alias("trend_period"), F.lit("month").alias(type_col),
-        money_to_double("revenue").alias("value"))
-    quarter_rows = quarterly.select(
-        "year", F.col("quarter").alias("trend_period"), F.lit(quarter_label).alias(type_col),
-        money_to_double("revenue").alias("value"))
-    return _stamp(month_rows.unionByName(quarter_rows), as_of)
+    base = sales.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
+                        F.quarter("order_date").alias("quarter"), line_revenue().alias("revenue"))
+    # Grouping set (year, month) has grouping id 1, (year, quarter) id 2.
+    grains = base.groupingSets([["year", "month"], ["year", "quarter"]], "year", "month", "quarter"
+                               ).agg(F.grouping_id().alias("grain"),
+                                     F.sum("revenue").alias("revenue"))
+    monthly = F.col("grain") == 1
+    return _stamp(grains.select(
+        "year",
+        F.when(monthly, F.col("month")).otherwise(F.col("quarter")).alias("trend_period"),
+        F.when(monthly, F.lit("month")).otherwise(F.lit(quarter_label)).alias(type_col),
+        money_to_double("revenue").alias("value")), as_of)
 
 
 # --------------------------------------------------------------------------
@@ -254,16 +272,24 @@ def weather_metrics(sales: DataFrame, weather: DataFrame, as_of=None,
         readings = _readings_per_pos(weather, "weather_des", "wind_speed")
         orders_name, revenue_name = "orders_per_weather_conition", "revenue_per_weather_conition"
     joined = _weather_joined(sales, readings)
-    by_description = joined.groupBy("year", "weather_des").agg(
-        F.sum("orders").cast("double").alias(orders_name),
-        money_to_double(F.sum("revenue")).alias(revenue_name))
-    description_rows = by_description.unpivot(
-        ["year", "weather_des"], [orders_name, revenue_name], "metric", "value")
-    wind_rows = joined.groupBy("year", "wind_speed").agg(
-        money_to_double(F.sum("revenue")).alias("value")).select(
-        "year", number_label("wind_speed").alias("weather_des"),
-        F.lit("revenue_per_wind_speed").alias("metric"), "value")
-    return _stamp(description_rows.unionByName(wind_rows), as_of)
+    # One aggregation computes both grains: grouping set (year, weather_des)
+    # has grouping id 1, set (year, wind_speed) has grouping id 2.
+    grains = joined.groupingSets(
+        [["year", "weather_des"], ["year", "wind_speed"]], "year", "weather_des", "wind_speed",
+    ).agg(F.grouping_id().alias("grain"), F.sum("orders").alias("orders"),
+          F.sum("revenue").alias("revenue"))
+    revenue = money_to_double("revenue")
+
+    def row(label: Column, metric: str, value: Column) -> Column:
+        return F.struct(label.alias("weather_des"), F.lit(metric).alias("metric"),
+                        value.alias("value"))
+
+    rows = F.when(F.col("grain") == 1, F.array(
+        row(F.col("weather_des"), orders_name, F.col("orders").cast("double")),
+        row(F.col("weather_des"), revenue_name, revenue),
+    )).otherwise(F.array(row(number_label("wind_speed"), "revenue_per_wind_speed", revenue)))
+    long = grains.select("year", F.explode(rows).alias("r")).select("year", "r.*")
+    return _stamp(long, as_of)
 
 
 def wind_speed_revenue(sales: DataFrame, weather: DataFrame) -> DataFrame:
