@@ -40,3 +40,8 @@ def test_matches_sql(spark, small_dir, name, run, sql):
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, run, sql):
     assert_matches_sql(run(spark, odd_dir), sql, odd_dir, name)
+
+
+def test_latest_payload_matches_sql(spark, small_dir):
+    assert_matches_sql(landing.run_weather_payload_latest(spark, small_dir),
+                       landing.WEATHER_PAYLOAD_LATEST_SQL, small_dir, "weather_payload_latest")
