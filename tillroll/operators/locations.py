@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.geo import REGION_BOX, box_point, unit_hash
+from tillroll.session import materialize
 
 #: Probability that a later draw reuses one of the customer's earlier draws.
 REUSE_PROBABILITY = 0.7
@@ -88,19 +89,20 @@ def resolve_roots(draws: DataFrame, seed: int, steps: int = STEPS_PER_PASS,
     Each row follows its own chain with a fixed number of built-in steps per
     pass, with no join or shuffle. Chains are short (their expected length
     grows like 0.7 ln n), so almost every row finishes in the first pass;
-    the rest go on from where they stopped. The loop checks, with one small
-    action per pass, whether any row is still unresolved.
+    the rest go on from where they stopped. Each pass is written once to the
+    shared checkpoint folder, so checking for unresolved rows and building
+    the result read stored rows instead of recomputing the chains.
     """
     start = F.struct(F.col("draw_no").alias("node"), _is_root(seed, F.col("draw_no")).alias("done"))
-    state = draws.withColumn("_state", _follow(seed, start, steps))
+    state = materialize(draws.withColumn("_state", _follow(seed, start, steps)), "draw-roots")
     finished = []
     for _ in range(max_passes):
-        done = state.filter(F.col("_state.done"))
-        finished.append(done)
+        finished.append(state.filter(F.col("_state.done")))
         pending = state.filter(~F.col("_state.done"))
         if pending.isEmpty():
             break
-        state = pending.withColumn("_state", _follow(seed, F.col("_state"), steps))
+        state = materialize(pending.withColumn("_state", _follow(seed, F.col("_state"), steps)),
+                            "draw-roots")
     else:
         raise RuntimeError("draw parent chains did not resolve")
     resolved = finished[0]
@@ -145,7 +147,7 @@ def rank_lines_per_customer(lines: DataFrame, order: tuple[str, ...] = LINE_ORDE
     bounded by the number of customers plus the number of partitions.
     """
     keys = [F.asc_nulls_first(k) for k in ("customer_id", *order)]
-    n_parts = parts or lines.sparkSession.sparkContext.defaultParallelism
+    n_parts = parts or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     located = (lines.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import keys, locations, normalize, quality, weather
-from tillroll.session import work_dir
+from tillroll.session import materialize, work_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse, fresh_warehouse
 
@@ -150,7 +150,7 @@ def load_customers(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     warehouse.create_base_tables(["customers"])
     flat = normalize.flatten_struct_columns(users)
     violations = quality.customer_batch_violations(flat, warehouse.read("customers"))
-    found = violations.checkpoint(eager=True)
+    found = materialize(violations, "customer-violations")
     if found.isEmpty():
         warehouse.append("customers", quality.user_batch(flat))
     return found
@@ -180,21 +180,21 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     """
     warehouse.create_base_tables()
     stored_customers = warehouse.read("customers")
-    report = quality.batch_validation_report(incoming, users, stored_customers).checkpoint(
-        eager=True)
+    report = materialize(quality.batch_validation_report(incoming, users, stored_customers),
+                         "validation-report")
     if report.filter(F.col("violations") > 0).count() and not quarantine:
         return RawLoadResult(report, None)
 
     flat = normalize.flatten_struct_columns(users)
     bad_ids = quality.customer_batch_violations(flat, stored_customers).select("id").distinct()
-    batch = quality.user_batch(flat).join(bad_ids, "id", "left_anti").checkpoint(eager=True)
+    batch = materialize(quality.user_batch(flat).join(bad_ids, "id", "left_anti"), "user-batch")
     customers_written = batch.count()
     warehouse.append("customers", batch)
 
     known = warehouse.read("customers").select(F.col("id").alias("customer_id")).distinct()
     lines = (incoming.filter(~quality.invalid_sales_line(incoming))
-             .join(known, "customer_id", "left_semi")).checkpoint(eager=True)
-    located = locations.assign_locations(lines, seed).checkpoint(eager=True)
+             .join(known, "customer_id", "left_semi"))
+    located = materialize(locations.assign_locations(lines, seed), "located-lines")
 
     new_locations = locations.distinct_locations(located).join(
         warehouse.read("pos_details").select(*normalize.LOCATION),
@@ -204,8 +204,8 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     new_pos = warehouse.read("pos_details").filter(F.col("id") > pos_before)
 
     enrichment = weather.enrich_pos_weather(new_pos, payloads)
-    readings = not_yet_stored(enrichment.rows, warehouse.read("weather_data"),
-                              WEATHER_NATURAL).checkpoint(eager=True)
+    readings = materialize(not_yet_stored(enrichment.rows, warehouse.read("weather_data"),
+                                          WEATHER_NATURAL), "new-readings")
     weather_written = readings.count()
     append_with_ids(warehouse, "weather_data", readings)
 
@@ -214,8 +214,8 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
         "order_id", "customer_id", "product_id", "pos_id", "price",
         F.col("quantity").alias("qty"),
         F.to_date(F.trim(F.col("order_date")), "yyyy-MM-dd").alias("order_date")).distinct()
-    fresh_sales = not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL).checkpoint(
-        eager=True)
+    fresh_sales = materialize(not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL),
+                              "new-sales")
     sales_written = fresh_sales.count()
     append_with_ids(warehouse, "sales", fresh_sales)
 

@@ -76,3 +76,18 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    return it read back.
+
+    This cuts the lineage of an expensive or iterated plan: later actions
+    read the stored rows instead of recomputing them, and a lost executor
+    costs a re-read, not a recomputation. One write, unlike an eager
+    ``checkpoint()``, which computes the plan twice unless it is cached.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
