@@ -38,10 +38,10 @@ def _paths(scratch_dir):
 def test_ingest_restarts_without_loss_or_doubles(spark, scratch_dir):
     landing, out, checkpoint = _paths(scratch_dir)
     _land(spark, WAVE_1, landing)
-    sales.start_sales_ingest(spark, landing, out, checkpoint).awaitTermination()
+    sales.start_sales_ingest(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
     _land(spark, WAVE_2, landing)
-    sales.start_sales_ingest(spark, landing, out, checkpoint).awaitTermination()
-    sales.start_sales_ingest(spark, landing, out, checkpoint).awaitTermination()
+    sales.start_sales_ingest(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
+    sales.start_sales_ingest(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
     got = sorted((r["order_id"], r["order_date"]) for r in sales.read_ingested(spark, out).collect())
     assert got == [(1, dt.date(2023, 12, 1)), (2, dt.date(2023, 11, 30)),
                    (5, dt.date(2023, 12, 2)), (6, dt.date(2022, 6, 15))]
@@ -52,9 +52,9 @@ def test_ingest_restarts_without_loss_or_doubles(spark, scratch_dir):
 def test_monthly_revenue_counts_late_lines(spark, scratch_dir):
     landing, out, checkpoint = _paths(scratch_dir)
     _land(spark, WAVE_1, landing)
-    sales.start_monthly_revenue(spark, landing, out, checkpoint).awaitTermination()
+    sales.start_monthly_revenue(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
     _land(spark, WAVE_2, landing)
-    sales.start_monthly_revenue(spark, landing, out, checkpoint).awaitTermination()
+    sales.start_monthly_revenue(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
     got = sorted(tuple(r) for r in sales.read_monthly_revenue(spark, out).collect())
     assert got == [(2022, 6, 1, 4.0), (2023, 11, 1, 2.5), (2023, 12, 3, 26.25)]
 
@@ -78,9 +78,9 @@ def test_latest_weather_ignores_order_and_repeats(spark, scratch_dir):
               (35.5, 137.5, _ts(3), 200, _body(5.0)),
               (36.0, 138.0, _ts(1), 200, _body(7.0, "few clouds"))]
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
-    weather.start_latest_weather(spark, landing, out, checkpoint).awaitTermination()
+    weather.start_latest_weather(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
-    weather.start_latest_weather(spark, landing, out, checkpoint).awaitTermination()
+    weather.start_latest_weather(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
     got = sorted((r["request_lat"], r["fetched_at"], r["temp"], r["weather_des"])
                  for r in weather.read_latest_weather(spark, out).collect())
     assert got == [(35.5, _ts(3), 5.0, "clear sky"), (36.0, _ts(1), 7.0, "few clouds")]

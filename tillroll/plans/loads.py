@@ -98,7 +98,9 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
     pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
     lines = wide.join(pos_of, list(normalize.LOCATION))
     if "sales" in steps:
-        if lines.count() != wide.count():
+        # pos_of holds one row per location, so the join keeps every line
+        # exactly once unless a line's location has no point of sale.
+        if not wide.join(pos_of, list(normalize.LOCATION), "left_anti").isEmpty():
             raise LoadError("sales lines were lost resolving their point of sale")
         sales = lines.select("order_id", "customer_id", "product_id", "pos_id", "price",
                              F.col("quantity").alias("qty"), "order_date").distinct()

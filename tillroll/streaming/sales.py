@@ -39,11 +39,13 @@ LANDED_COLUMNS = [f.name for f in LANDED_SALES_SCHEMA.fields]
 DEFAULT_REPEAT_DELAY = "1 day"
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
                   repeat_delay: str = DEFAULT_REPEAT_DELAY) -> DataFrame:
     """Landed lines as a stream, exact repeats dropped."""
-    stream = (spark.readStream.schema(LANDED_SALES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    reader = spark.readStream.schema(LANDED_SALES_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(landing_dir)
     timed = stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
     return timed.withWatermark("_landed", repeat_delay).dropDuplicates([*LANDED_COLUMNS, "_landed"])
 
@@ -64,7 +66,7 @@ def _epoch_dir(root: str, batch_id: int) -> str:
 
 
 def start_sales_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
-                       checkpoint_dir: str, files_per_trigger: int = 1,
+                       checkpoint_dir: str, files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Stream landed lines into a typed landing table and a quarantine.
 
@@ -105,7 +107,7 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str,
-                          checkpoint_dir: str, files_per_trigger: int = 1,
+                          checkpoint_dir: str, files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Running lines and revenue per order month, kept as checkpointed state.
 

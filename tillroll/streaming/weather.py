@@ -31,15 +31,17 @@ LATEST_COLUMNS = ("request_lat", "request_lon", "fetched_at", "weather", "weathe
 
 
 def start_latest_weather(spark: SparkSession, landing_dir: str, output_dir: str,
-                         checkpoint_dir: str, files_per_trigger: int = 1,
+                         checkpoint_dir: str, files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Keep the latest usable response per location as responses land.
 
     Each micro-batch writes the locations it changed into its own folder
     ``output_dir/batch=<id>``; :func:`read_latest_weather` merges them.
     """
-    stream = (spark.readStream.schema(WEATHER_PAYLOAD_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    reader = spark.readStream.schema(WEATHER_PAYLOAD_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(landing_dir)
     latest = latest_usable_payload(parse_weather_payloads(stream, keep_body=True))
 
     def write(batch: DataFrame, batch_id: int) -> None:
