@@ -22,6 +22,7 @@ def _scans(plan: str, table: str) -> list[str]:
 
 @pytest.mark.parametrize("run", [
     reports.run_customer_metrics, reports.run_customer_metrics_corrected,
+    reports.run_product_metrics_corrected,
     reports.run_sales_trends, reports.run_sales_trends_corrected,
     reports.run_weather_metrics, reports.run_weather_metrics_corrected,
     reports.run_revenue_totals_check,
@@ -33,6 +34,13 @@ def test_mart_scans_sales_once(spark, tiny_dir, run):
     assert "date_registered" not in scans[0] and "ReadSchema" in scans[0]
 
 
+def test_product_mart_reads_two_narrow_scans(spark, tiny_dir):
+    scans = _scans(_final_plan(reports.run_product_metrics(spark, tiny_dir)), "src_sales")
+    assert len(scans) == 2
+    assert all("date_registered" not in s and "customer_id" not in s.split("ReadSchema")[1]
+               for s in scans)
+
+
 def test_weather_join_inputs_are_aggregated_first(spark, tiny_dir):
     plan = _final_plan(reports.run_weather_metrics(spark, tiny_dir))
     join_at = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line)

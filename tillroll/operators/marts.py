@@ -116,14 +116,6 @@ def _readings_per_pos(weather: DataFrame, *keys: str) -> DataFrame:
     return weather.groupBy("pos_id", *keys).agg(F.count(F.lit(1)).alias("readings"))
 
 
-def _units_by_pos_product(sales: DataFrame) -> DataFrame:
-    """Units and lines at two grains in one pass over ``sales``: grouping
-    set (pos_id, product_id) has grouping id 0, set (product_id) id 2."""
-    return sales.groupingSets([["pos_id", "product_id"], ["product_id"]], "pos_id", "product_id").agg(
-        F.grouping_id().alias("grain"), F.sum("qty").alias("units"),
-        F.count("order_id").alias("lines"))
-
-
 def _weather_totals(units: DataFrame, weather: DataFrame) -> DataFrame:
     readings = _readings_per_pos(weather, "weather_des")
     return (units.join(readings, "pos_id")
@@ -159,13 +151,17 @@ def top_product_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def product_metrics(sales: DataFrame, weather: DataFrame, as_of=None) -> DataFrame:
-    """Most selling (product, weather) pair, and truncated average units per line."""
-    grains = _units_by_pos_product(sales)
-    per_pos = grains.filter(F.col("grain") == 0).select("pos_id", "product_id", "units")
-    per_product = grains.filter(F.col("grain") == 2)
-    top = _top_pair(_weather_totals(per_pos, weather)).select(
+    """Most selling (product, weather) pair, and truncated average units per line.
+
+    The two parts aggregate ``sales`` at different grains, (pos, product)
+    and product, so the plan reads ``sales`` twice, each time only the
+    three or four columns that part needs.
+    """
+    top = top_product_weather(sales, weather).select(
         "product_id", F.lit("most_selling_product").alias("metric"),
         F.col("total_qty").cast("double").alias("value"))
+    per_product = sales.groupBy("product_id").agg(
+        F.sum("qty").alias("units"), F.count("order_id").alias("lines"))
     average = per_product.select(
         "product_id", F.lit("avg_order_quantity_per_product").alias("metric"),
         F.when(F.col("lines") > 0, F.expr("units div lines")).cast("double").alias("value"))
@@ -178,8 +174,10 @@ def product_metrics_corrected(sales: DataFrame, as_of=None) -> DataFrame:
     The mean is rounded half away from zero to two places using integer
     arithmetic, so it is exact: round(a / b, 2) = floor((200a + b) / 2b) / 100.
     """
+    # Both parts read this one aggregate (one scan of sales); every product
+    # in it has lines, which the average divides by.
     per_product = sales.groupBy("product_id").agg(
-        F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines"))
+        F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines")).filter(F.col("lines") > 0)
     top = (per_product.orderBy(F.desc_nulls_last("units"), F.asc("product_id")).limit(1)
            .select("product_id", F.lit("most_selling_product").alias("metric"),
                    F.col("units").cast("double").alias("value")))

@@ -9,6 +9,7 @@ stopped midway can simply be run again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -25,11 +26,16 @@ from tillroll.sources.warehouse import Warehouse, fresh_warehouse
 WIDE_STEPS = ("customers", "pos_details", "sales", "weather_data")
 LOCATED_SALES_COLUMNS = ("order_id", "customer_id", "product_id", "latitude", "longitude", "price",
                          "qty", "order_date")
+LOCATED_SALES_SCHEMA = ("order_id bigint, customer_id bigint, product_id bigint, latitude double, "
+                        "longitude double, price double, qty int, order_date date")
 SALES_NATURAL = ("order_id", "customer_id", "product_id", "pos_id", "price", "qty", "order_date")
 WEATHER_NATURAL = tuple(c for c in schemas.column_names("weather_data")
                         if c not in ("id", "date_registered"))
 
 
+_log = logging.getLogger(__name__)
+
+
 class LoadError(RuntimeError):
     """A load stopped before writing because a batch broke a rule."""
 
@@ -77,7 +83,8 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
     stored location keeps its lowest id); sales lines and weather readings
     are keyed to their point of sale by exact coordinates and made distinct.
     Rows already stored are skipped. Returns the violations (empty when the
-    load ran) and the sales rows of the file, located by coordinates.
+    load ran) and the sales rows this run wrote, located by coordinates
+    (``None`` when a violation stopped the load).
     """
     warehouse.create_base_tables()
     violations = wide_violations(wide, warehouse.read("customers"))
@@ -97,6 +104,7 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
 
     pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
     lines = wide.join(pos_of, list(normalize.LOCATION))
+    written = None
     if "sales" in steps:
         # pos_of holds one row per location, so the join keeps every line
         # exactly once unless a line's location has no point of sale.
@@ -104,8 +112,9 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
             raise LoadError("sales lines were lost resolving their point of sale")
         sales = lines.select("order_id", "customer_id", "product_id", "pos_id", "price",
                              F.col("quantity").alias("qty"), "order_date").distinct()
-        append_with_ids(warehouse, "sales",
-                        not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL))
+        written = materialize(not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL),
+                              "wide-sales")
+        append_with_ids(warehouse, "sales", written)
 
     if "weather_data" in steps:
         readings = lines.select("pos_id", *[F.col(src).alias(dst) for src, dst in
@@ -113,22 +122,31 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
         append_with_ids(warehouse, "weather_data",
                         not_yet_stored(readings, warehouse.read("weather_data"), WEATHER_NATURAL))
 
-    stored = warehouse.read("sales").join(
-        warehouse.read("pos_details").select(F.col("id").alias("pos_id"), *normalize.LOCATION),
-        "pos_id")
-    located = stored.select(*LOCATED_SALES_COLUMNS)
-    return WideLoadResult(violations, located)
+    return WideLoadResult(violations, _located_sales(warehouse, written))
+
+
+def _located_sales(warehouse: Warehouse, written: DataFrame | None) -> DataFrame:
+    """Sales rows with their point of sale replaced by its coordinates."""
+    spark = warehouse.spark
+    if written is None:
+        return spark.createDataFrame([], LOCATED_SALES_SCHEMA)
+    coordinates = warehouse.read("pos_details").select(F.col("id").alias("pos_id"),
+                                                       *normalize.LOCATION)
+    return written.join(coordinates, "pos_id").select(*LOCATED_SALES_COLUMNS)
 
 
 def run_wide_file_load(spark: SparkSession, root: str,
                        warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the wide file into empty base tables; returns the written sales
-    lines located by coordinates. Fails, writing nothing, on a violation."""
+    """Load the wide file into empty base tables; returns the sales lines
+    written, located by coordinates. A file that breaks a rule is not
+    loaded at all: nothing is written, the violations are logged, and no
+    rows are returned."""
     target = warehouse or fresh_warehouse(spark, work_dir(spark, "wide-load"))
     result = load_wide_file(target, read_table(spark, root, "wide_sales"))
     if result.written_sales is None:
         sample = [tuple(r) for r in result.violations.limit(20).collect()]
-        raise LoadError(f"wide file breaks the load rules, nothing written: {sample}")
+        _log.warning("wide file breaks the load rules, nothing written: %s", sample)
+        return spark.createDataFrame([], LOCATED_SALES_SCHEMA)
     return result.written_sales
 
 
