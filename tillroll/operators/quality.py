@@ -140,30 +140,43 @@ def batch_validation_report(incoming: DataFrame, users: DataFrame,
     """Every load rule over the incoming sales and user batches: six rows of
     (table, rule, violations). The load may write only if all are zero.
 
-    Sales lines are folded to one row per customer in the first pass, so
-    the foreign-key lookup joins per-customer counts, not lines.
+    Each input is read once. User records are folded to distinct tuples
+    with their multiplicity, which gives the row counts of the row rules,
+    the tuples per id of the key rule, and the batch's ids. Sales lines are
+    folded to one row per customer, so the foreign-key lookup joins
+    per-customer counts, not lines.
     """
+    too_long = any_of([over_length(c) for c in USER_TEXT_COLUMNS])
+    tuples = users.groupBy(*USER_TUPLE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.col("email").isNull()).alias("no_email"),
+        F.max(too_long).alias("too_long"))
+    stored_ids = stored.select("id").distinct().withColumn("stored", F.lit(True))
+    per_id = tuples.groupBy("id").agg(
+        F.count(F.lit(1)).alias("tuples"),
+        F.sum(F.when(F.col("no_email"), F.col("rows")).otherwise(0)).alias("no_email_rows"),
+        F.sum(F.when(F.col("too_long"), F.col("rows")).otherwise(0)).alias("too_long_rows"),
+    ).join(stored_ids, "id", "left")
+    user_counts = per_id.agg(
+        F.coalesce(F.sum("no_email_rows"), F.lit(0)).cast("long").alias("not_null"),
+        F.coalesce(F.sum("too_long_rows"), F.lit(0)).cast("long").alias("type"),
+        F.count_if((F.col("tuples") >= 2) | F.col("stored").isNotNull()).alias("primary_key"))
+
     not_null_sales = any_of([missing_value(incoming, c) for c in SALES_REQUIRED])
     per_customer = incoming.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(not_null_sales).alias("not_null"),
         F.count_if(bad_order_date()).alias("type"))
-    known = _known_customer_ids(stored, users).select(
-        F.col("id").alias("customer_id"), F.lit(True).alias("known"))
+    known = (per_id.select("id").unionByName(stored_ids.select("id")).distinct()
+             .select(F.col("id").alias("customer_id"), F.lit(True).alias("known")))
     checked = per_customer.join(known, "customer_id", "left")
     sales_counts = checked.agg(
         F.coalesce(F.sum("not_null"), F.lit(0)).cast("long").alias("not_null"),
         F.coalesce(F.sum("type"), F.lit(0)).cast("long").alias("type"),
         F.coalesce(F.sum(F.when(F.col("customer_id").isNotNull() & F.col("known").isNull(),
                                 F.col("lines"))), F.lit(0)).cast("long").alias("foreign_key"))
-    user_counts = users.agg(
-        F.count_if(F.col("email").isNull()).alias("not_null"),
-        F.count_if(any_of([over_length(c) for c in USER_TEXT_COLUMNS])).alias("type"))
-    key_ids = primary_key_violations(users, stored).select("id").distinct().agg(
-        F.count(F.lit(1)).alias("primary_key"))
     sales_rows = sales_counts.unpivot([], ["not_null", "type", "foreign_key"], "rule", "violations")
-    user_rows = user_counts.unpivot([], ["not_null", "type"], "rule", "violations").unionByName(
-        key_ids.unpivot([], ["primary_key"], "rule", "violations"))
+    user_rows = user_counts.unpivot([], ["not_null", "type", "primary_key"], "rule", "violations")
     return (sales_rows.select(F.lit("incoming_sales").alias("table_name"), "rule", "violations")
             .unionByName(user_rows.select(F.lit("user_payloads").alias("table_name"), "rule",
                                           "violations")))
