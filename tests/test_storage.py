@@ -207,3 +207,12 @@ def test_customer_load_writes_nothing_on_violation(spark, warehouse):
     ok = users.filter("email = 'c@x.test'")
     assert loads.load_customers(warehouse, ok).count() == 0
     assert warehouse.read("customers").count() == 1
+
+
+def test_read_mart_in_read_order(spark, warehouse, tiny_dir):
+    publish.run_analytics_publish(spark, tiny_dir, as_of=datetime.date(2024, 1, 1), warehouse=warehouse)
+    rows = publish.read_mart(warehouse, "sales_metrics_per_customer").collect()
+    values = [r["value"] for r in rows]
+    assert values == sorted(values, reverse=True)
+    trends = publish.read_mart(warehouse, "sales_trends")
+    assert trends.columns == list(publish.MART_COLUMNS["sales_trends"])

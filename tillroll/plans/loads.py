@@ -230,6 +230,8 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     append_with_ids(warehouse, "weather_data", readings)
 
     pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
+    if not located.join(pos_of, list(normalize.LOCATION), "left_anti").isEmpty():
+        raise LoadError("sales lines were lost resolving their point of sale")
     sales = located.join(pos_of, list(normalize.LOCATION)).select(
         "order_id", "customer_id", "product_id", "pos_id", "price",
         F.col("quantity").alias("qty"),

@@ -68,6 +68,22 @@ def run_analytics_publish(spark: SparkSession, root: str, as_of=None, mode: str
 
 
 WEATHER_MART_COLUMNS = ("year", "weather_des", "metric", "value", "snapshot_date")
+#: Column order of each stored mart (year-partitioned tables store year last).
+MART_COLUMNS = {
+    "sales_metrics_per_customer": ("customer_id", "metric", "value", "snapshot_date"),
+    "sales_metrics_per_product": ("product_id", "metric", "value", "snapshot_date"),
+    "sales_trends": ("year", "trend_period", "thend_type", "value", "snapshot_date"),
+    "sales_weather": WEATHER_MART_COLUMNS,
+}
+
+
+def read_mart(warehouse: Warehouse, table: str) -> DataFrame:
+    """A stored mart with its columns in mart order; the customer mart comes
+    in its read order (value descending, then customer and metric)."""
+    mart = warehouse.read(table).select(*MART_COLUMNS[table])
+    if table == "sales_metrics_per_customer":
+        return marts.order_customer_metrics(mart)
+    return mart
 
 # Rows each mart holds after a first publish: five per customer, one per
 # product plus the top pair, one per month and per quarter, and two per
