@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import normalized
 from tillroll.functions.geo import REGION_BOX
-from tillroll.operators import diagnostics, keys, locations, normalize
+from tillroll.operators import diagnostics, keys, locations
 from tillroll.plans import landing, wide
 from tillroll.sources.tables import read_table
 

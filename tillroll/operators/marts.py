@@ -35,12 +35,6 @@ CUSTOMER_METRICS = (
     "total_unique_products_per_customer",
     "top_buying_customer",
 )
-MART_TABLES = {
-    "customer": "sales_metrics_per_customer",
-    "product": "sales_metrics_per_product",
-    "trends": "sales_trends",
-    "weather": "sales_weather",
-}
 #: Index key of each stored mart; marts are written clustered on it.
 MART_INDEX_KEYS = {
     "sales_metrics_per_customer": ("customer_id", "metric"),

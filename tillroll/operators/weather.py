@@ -81,11 +81,6 @@ def parse_weather_payloads(payloads: DataFrame, keep_body: bool = False) -> Data
     return fields.withColumn("complete", complete).drop("_has_condition")
 
 
-WEATHER_ROW_COLUMNS = ("pos_id", "weather", "weather_des", "temp", "temp_feels_like", "temp_min",
-                       "temp_max", "pressure", "humidity", "visibility", "wind_speed", "wind_deg",
-                       "dt")
-
-
 class WeatherEnrichment(NamedTuple):
     """Weather rows keyed by point of sale, and what could not be used."""
 

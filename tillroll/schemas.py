@@ -2,8 +2,9 @@
 
 Columns, types and defaults of the five base tables. Defaults live in the
 catalog (``DEFAULT`` clauses), so a batch appended by column name gets them
-for every column it omits. Parquet tables do not enforce NOT NULL or keys;
-``REQUIRED`` and ``KEYS`` record them for the load checks instead.
+for every column it omits. Parquet tables do not enforce NOT NULL, keys or
+foreign keys; the load jobs check those on each batch before writing
+(see ``tillroll.operators.quality`` and ``tillroll.plans.loads``).
 """
 
 from __future__ import annotations
@@ -63,28 +64,6 @@ BASE_TABLES: dict[str, list[tuple[str, str, str | None]]] = {
     ],
 }
 
-#: Primary key of each base table.
-KEYS = {"customers": "id", "pos_details": "id", "products": "product_id", "sales": "id",
-        "weather_data": "id"}
-
-#: Columns that must not be NULL.
-REQUIRED = {
-    "customers": ("id", "email", "date_registered"),
-    "pos_details": ("id", "latitude", "longitude", "eff_start_date", "eff_end_date",
-                    "date_registered"),
-    "products": ("product_id", "sku", "qty", "date_registered"),
-    "sales": ("id", "order_id", "product_id", "customer_id", "pos_id", "price", "qty",
-              "order_date", "date_registered"),
-    "weather_data": ("id", "pos_id", "date_registered"),
-}
-
-#: Foreign keys: (child table, child column) -> (parent table, parent column).
-FOREIGN_KEYS = {
-    ("sales", "customer_id"): ("customers", "id"),
-    ("sales", "pos_id"): ("pos_details", "id"),
-    ("weather_data", "pos_id"): ("pos_details", "id"),
-}
-
 
 def column_names(table: str) -> list[str]:
     return [name for name, _type, _default in BASE_TABLES[table]]
