@@ -167,3 +167,30 @@ def test_approx_unique_products_within_bound(spark, small_dir):
             assert abs(approx[c] - n) <= 1
         else:
             assert abs(approx[c] - n) <= 0.1 * n
+
+
+def test_line_ranks_for_a_customer_spanning_partitions(spark):
+    # Made-up lines: customer 7 holds 90% of them, so its lines fill several
+    # range partitions; a few lines have no customer or no order id.
+    rows = []
+    for i in range(600):
+        customer = 7 if i % 10 else (i % 3) + 1
+        rows.append((None if i % 97 == 0 else i, customer, 5, 1, 2.0, "2023-12-01",
+                     f"f{i % 4}.csv", datetime.datetime(2023, 12, 1, i % 24, i % 60)))
+    rows.append((1000, None, 5, 1, 2.0, "2023-12-01", "f0.csv", datetime.datetime(2023, 12, 2)))
+    schema = ("order_id long, customer_id long, product_id long, quantity int, price double, "
+              "order_date string, source_file string, landed_at timestamp_ntz")
+    lines = spark.createDataFrame(rows, schema)
+    keys_order = [F.asc_nulls_first(k) for k in ("customer_id", *locations.LINE_ORDER)]
+    spread = (lines.repartitionByRange(8, *keys_order).filter("customer_id = 7")
+              .select(F.spark_partition_id()).distinct().count())
+    assert spread > 1, "the hot customer should span several range partitions"
+    ranked = locations.rank_lines_per_customer(lines, parts=8)
+    hot = ranked.filter("customer_id = 7")
+    got = sorted((r["line_no"], r["landed_at"], r["source_file"], r["order_id"] or -1)
+                 for r in hot.collect())
+    assert [g[0] for g in got] == list(range(1, 541))
+    assert [g[1:] for g in got] == sorted(g[1:] for g in got)
+    assert {r["draws"] for r in hot.collect()} == {sum(1 for x in rows if x[1] == 7 and x[0] is not None)}
+    nobody = ranked.filter("customer_id IS NULL").collect()
+    assert [r["line_no"] for r in nobody] == [1]
