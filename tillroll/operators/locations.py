@@ -61,7 +61,7 @@ def expand_draws(counts: DataFrame, count_column: str = "lines",
     start = F.col("_chunk") * chunk + 1
     end = F.least(F.col("_chunk") * chunk + chunk, F.col("_n"))
     expanded = spread.select("customer_id", F.explode(F.sequence(start, end)).alias("_draw"))
-    return expanded.select("customer_id", F.col("_draw").cast("int").alias("draw_no"))
+    return expanded.select("customer_id", F.col("_draw").cast("long").alias("draw_no"))
 
 
 def _is_root(seed: int, draw: Column) -> Column:
@@ -70,7 +70,7 @@ def _is_root(seed: int, draw: Column) -> Column:
 
 def _parent(seed: int, draw: Column) -> Column:
     pick = unit_hash(seed, "customer_id", draw, F.lit("pick"))
-    return (F.lit(1) + F.floor(pick * (draw - 1))).cast("int")
+    return (F.lit(1) + F.floor(pick * (draw - 1))).cast("long")
 
 
 def _follow(seed: int, state: Column, steps: int) -> Column:
@@ -111,6 +111,17 @@ def resolve_roots(draws: DataFrame, seed: int, steps: int = STEPS_PER_PASS,
     return resolved.select(*draws.columns, F.col("_state.node").alias("root_no"))
 
 
+def _placed_draws(incoming: DataFrame, seed: int, box: dict[str, float]) -> DataFrame:
+    """(customer_id, draw_no, root_no, latitude, longitude), numbers as longs."""
+    draws = expand_draws(raw_lines_per_customer(incoming))
+    rooted = resolve_roots(draws, seed)
+    root = F.col("root_no")
+    lat, lon = box_point(unit_hash(seed, "customer_id", root, F.lit("lat")),
+                         unit_hash(seed, "customer_id", root, F.lit("lon")), box)
+    return rooted.select("customer_id", "draw_no", "root_no", lat.alias("latitude"),
+                         lon.alias("longitude"))
+
+
 def location_reuse_draws(incoming: DataFrame, seed: int,
                          box: dict[str, float] = REGION_BOX) -> DataFrame:
     """Per customer, one draw per raw line, each placed at its root's point.
@@ -118,14 +129,11 @@ def location_reuse_draws(incoming: DataFrame, seed: int,
     Draw i is new (a root) if i = 1 or md5('seed:c:i:reuse') >= 0.7;
     otherwise it copies draw 1 + floor(md5('seed:c:i:pick') * (i - 1)).
     A root r lies at md5('seed:c:r:lat'), md5('seed:c:r:lon') in the box.
+    Draw numbers are reported as ints; the computation itself uses longs.
     """
-    draws = expand_draws(raw_lines_per_customer(incoming))
-    rooted = resolve_roots(draws, seed)
-    root = F.col("root_no")
-    lat, lon = box_point(unit_hash(seed, "customer_id", root, F.lit("lat")),
-                         unit_hash(seed, "customer_id", root, F.lit("lon")), box)
-    return rooted.select("customer_id", "draw_no", "root_no", lat.alias("latitude"),
-                         lon.alias("longitude"))
+    placed = _placed_draws(incoming, seed, box)
+    return placed.select("customer_id", F.col("draw_no").cast("int").alias("draw_no"),
+                         F.col("root_no").cast("int").alias("root_no"), "latitude", "longitude")
 
 
 #: Columns that order a customer's raw lines: arrival first, then values.
@@ -177,9 +185,10 @@ def match_lines_to_draws(ranked: DataFrame, draws: DataFrame) -> DataFrame:
     customer, keep NULL coordinates.
     """
     wanted = F.when(F.col("customer_id").isNotNull() & (F.col("line_no") <= F.col("draws")),
-                    (F.col("draws") - F.col("line_no") + 1).cast("int"))
+                    F.col("draws") - F.col("line_no") + 1)
     keyed = ranked.withColumn("draw_no", wanted)
-    points = draws.select("customer_id", "draw_no", "latitude", "longitude")
+    points = draws.select("customer_id", F.col("draw_no").cast("long").alias("draw_no"),
+                          "latitude", "longitude")
     return keyed.join(points, ["customer_id", "draw_no"], "left").drop("draws")
 
 
@@ -187,7 +196,7 @@ def assign_locations(incoming: DataFrame, seed: int,
                      box: dict[str, float] = REGION_BOX) -> DataFrame:
     """Every raw sales line with a seeded location (NULL where the customer
     has no draw left): the draws, their roots, and the position match."""
-    draws = location_reuse_draws(incoming, seed, box)
+    draws = _placed_draws(incoming, seed, box)
     return match_lines_to_draws(rank_lines_per_customer(incoming), draws)
 
 
