@@ -1,9 +1,15 @@
 """Money arithmetic.
 
 Prices are stored as doubles. Summing doubles gives last digits that depend
-on the order rows arrive in, which changes with partitioning. Casting to a
-decimal first makes every sum exact and repeatable; the result is turned
-back into a double only once, at the end.
+on the order rows arrive in, which changes with partitioning. Instead a
+price becomes an exact whole number of 1/10,000 currency units (a long),
+line revenues and sums stay exact longs, and each sum becomes a double
+once, at the end, through an exact decimal division.
+
+Longs keep the aggregation fast (no per-row decimal objects). A single
+group's sum overflows only past 9.2 * 10^14 currency units; with ANSI mode
+on, Spark then fails the query rather than return a wrong sum. Totals over
+all groups are folded as decimals.
 """
 
 from __future__ import annotations
@@ -11,25 +17,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Decimal places kept for unit prices. Prices in cents, or with a third
-#: decimal, are represented exactly.
+#: Decimal places kept for unit prices. Prices in cents, or with a third or
+#: fourth decimal, are represented exactly.
 PRICE_SCALE = 4
-PRICE_TYPE = f"decimal(18,{PRICE_SCALE})"
+_UNITS = 10 ** PRICE_SCALE
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def money(price: Column | str) -> Column:
-    """A unit price as an exact decimal."""
-    col = F.col(price) if isinstance(price, str) else price
-    return col.cast(PRICE_TYPE)
+    """A unit price as a whole number of 1/10,000 currency units (long)."""
+    return F.round(_col(price) * F.lit(float(_UNITS))).cast("long")
 
 
 def line_revenue(qty: Column | str = "qty", price: Column | str = "price") -> Column:
-    """Units times unit price, exact (decimal)."""
-    q = F.col(qty) if isinstance(qty, str) else qty
-    return q.cast("decimal(10,0)") * money(price)
+    """Units times unit price, in 1/10,000 currency units (long, exact)."""
+    return _col(qty).cast("long") * money(price)
+
+
+def exact_total(units: Column | str) -> Column:
+    """Money units as a decimal, for folding many group sums without overflow."""
+    return _col(units).cast("decimal(38,0)")
 
 
-def money_to_double(value: Column | str) -> Column:
-    """An exact money sum as the double that the marts store."""
-    col = F.col(value) if isinstance(value, str) else value
-    return col.cast("double")
+def money_to_double(units: Column | str) -> Column:
+    """A sum of money units as the double the marts store: divided by 10^4
+    exactly as a decimal, then rounded to a double once."""
+    col = _col(units)
+    return (col.cast("decimal(38,0)") / F.lit(_UNITS)).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_revenue, money_to_double
+from tillroll.functions.money import exact_total, line_revenue, money_to_double
 
 SALES_LINE_COLUMNS = ("order_id", "product_id", "customer_id", "pos_id", "price", "qty",
                       "order_date")
@@ -60,32 +60,34 @@ def revenue_totals(sales: DataFrame) -> DataFrame:
     """Total revenue at four grains: all lines, (year, month), (year, quarter)
     and customer, with the number of groups at each grain.
 
-    One scan: a grouping-sets aggregation produces every grain at once, and a
-    single global aggregation over its (small) result folds them into rows.
-    Sums are exact decimals, so equal totals compare equal.
+    One scan: a grouping-sets aggregation produces the month, quarter and
+    customer grains at once, and a single global aggregation over its small
+    result folds each grain's group totals exactly (as decimals). The total
+    over all lines is the fold of the month totals, so no single sum runs
+    over every line.
     """
     base = sales.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
                         F.quarter("order_date").alias("quarter"), "customer_id",
                         line_revenue().alias("revenue"))
     grouped = base.groupingSets(
-        [["year", "month"], ["year", "quarter"], ["customer_id"], []],
+        [["year", "month"], ["year", "quarter"], ["customer_id"]],
         "year", "month", "quarter", "customer_id",
     ).agg(F.grouping_id().alias("grain_id"), F.sum("revenue").alias("revenue"))
     # grouping_id bits, highest first: year, month, quarter, customer_id.
-    grains = {"all": 15, "month": 3, "quarter": 5, "customer": 14}
+    grains = {"month": 3, "quarter": 5, "customer": 14}
     measures = []
     for name, gid in grains.items():
         hit = F.col("grain_id") == F.lit(gid)
         measures.append(F.count_if(hit).alias(f"{name}_groups"))
-        measures.append(F.sum(F.when(hit, F.col("revenue"))).alias(f"{name}_revenue"))
+        measures.append(F.sum(F.when(hit, exact_total("revenue"))).alias(f"{name}_revenue"))
     folded = grouped.agg(*measures)
-    rows = F.array(*[
-        F.struct(F.lit(name).alias("grain"),
-                 (F.lit(1).cast("long") if name == "all" else F.col(f"{name}_groups")).alias("groups"),
-                 money_to_double(F.coalesce(F.col(f"{name}_revenue"), F.lit(0))).alias("revenue"))
-        for name in grains
-    ])
-    return folded.select(F.explode(rows).alias("r")).select("r.*")
+    rows = [("all", F.lit(1).cast("long"), "month_revenue")] + [
+        (name, F.col(f"{name}_groups"), f"{name}_revenue") for name in grains]
+    structs = F.array(*[
+        F.struct(F.lit(name).alias("grain"), groups.alias("groups"),
+                 money_to_double(F.coalesce(F.col(revenue), F.lit(0))).alias("revenue"))
+        for name, groups, revenue in rows])
+    return folded.select(F.explode(structs).alias("r")).select("r.*")
 
 
 def approx_unique_products(sales: DataFrame, lg_config_k: int = 12) -> DataFrame:

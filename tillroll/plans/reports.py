@@ -22,7 +22,7 @@ def _weather(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "src_weather_data")
 
 
-# Exact money: prices become DECIMAL(18,4) before any product or sum.
+# Exact money: a price is a whole number of 1/10,000 currency units.
 _REVENUE = "CAST(qty AS DECIMAL(10,0)) * CAST(price AS DECIMAL(18,4))"
 
 
