@@ -91,3 +91,11 @@ def test_payload_parsing(spark):
     assert first["complete"] and parsed[6.0]["complete"]
     assert parsed[2.0]["weather"] is None and not parsed[2.0]["complete"]
     assert parsed[3.0]["visibility"] is None and not parsed[3.0]["complete"]
+
+
+def test_number_labels(spark):
+    from tillroll.functions.text import number_label
+    values = [3.0, 2.57, 0.0, 1e-4, 1e7, 0.1 + 0.2, 12.25, None, 100.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(number_label("v")).collect()]
+    assert got == ["3", "2.57", "0", "0.0001", "10000000", "0.30000000000000004", "12.25", None, "100"]

@@ -14,11 +14,17 @@ def _col(c: Column | str) -> Column:
 
 
 def number_label(value: Column | str) -> Column:
-    """A double as its shortest decimal text without a trailing ``.0``.
+    """A double as its shortest decimal text, without exponent or trailing
+    ``.0``: 3.0 becomes ``3``, 2.57 stays ``2.57``, 0.0 becomes ``0``,
+    1e-4 becomes ``0.0001``; NULL stays NULL.
 
-    3.0 becomes ``3``, 2.57 stays ``2.57``, 0.0 becomes ``0``; NULL stays NULL.
+    The double goes through ``decimal(38,18)``, which keeps the digits of its
+    shortest round-trip form, and trailing zeros are cut. Magnitudes beyond
+    that decimal (10^20 and up) fall back to Spark's plain text form.
     """
-    return F.regexp_replace(_col(value).cast("string"), r"\.0$", "")
+    col = _col(value)
+    plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.coalesce(plain, F.regexp_replace(col.cast("string"), r"\.0$", ""))
 
 
 def over_length(text: Column | str, limit: int = MAX_TEXT_LENGTH) -> Column:
