@@ -216,3 +216,25 @@ def test_read_mart_in_read_order(spark, warehouse, tiny_dir):
     assert values == sorted(values, reverse=True)
     trends = publish.read_mart(warehouse, "sales_trends")
     assert trends.columns == list(publish.MART_COLUMNS["sales_trends"])
+
+
+def test_customer_merge_is_repeatable(spark, warehouse):
+    warehouse.create_base_tables(["customers"])
+    # Made-up stored customers and user records.
+    warehouse.append("customers", spark.createDataFrame(
+        [(1, "ann", "ann", "a@x.test"), (2, "bob", "bob", "b@x.test")],
+        "id long, name string, username string, email string"))
+    first_seen = {r["id"]: r["date_registered"] for r in warehouse.read("customers").collect()}
+    users = spark.createDataFrame([
+        (2, "Bob", "bob", "B@x.test", datetime.datetime(2023, 1, 2)),
+        (2, "bob", "bob", "old@x.test", datetime.datetime(2023, 1, 1)),
+        (3, "cy", "cy", "c@x.test", datetime.datetime(2023, 1, 1)),
+        (4, "di", "di", None, datetime.datetime(2023, 1, 1)),
+    ], "id long, name string, username string, email string, fetched_at timestamp_ntz")
+    merged = sorted(tuple(r) for r in loads.merge_customer_profiles(warehouse, users).collect())
+    assert merged == [(1, "ann", "ann", "a@x.test", "stored"), (2, "Bob", "bob", "B@x.test", "payload"),
+                      (3, "cy", "cy", "c@x.test", "payload")]
+    after_first = sorted(tuple(r) for r in warehouse.read("customers").collect())
+    assert {r[0]: r[4] for r in after_first}[2] == first_seen[2]
+    loads.merge_customer_profiles(warehouse, users)
+    assert sorted(tuple(r) for r in warehouse.read("customers").collect()) == after_first

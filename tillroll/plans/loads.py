@@ -176,6 +176,27 @@ def load_customers(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     return found
 
 
+def merge_customer_profiles(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+    """Merge incoming user records into the stored customers table.
+
+    The latest valid record of each id wins (``normalize.upsert_customers``);
+    stored customers keep their registration time and new ids get the run
+    time. The merged rows replace the table's contents as a new version
+    (``Warehouse.replace``), so running the merge again with the same input
+    leaves the same rows. Returns the merged rows with their ``source``.
+    """
+    warehouse.create_base_tables(["customers"])
+    stored = warehouse.read("customers")
+    registered = stored.groupBy("id").agg(F.min("date_registered").alias("date_registered"))
+    merged = materialize(
+        normalize.upsert_customers(stored, users)
+        .join(registered, "id", "left")
+        .withColumn("date_registered", F.coalesce("date_registered", F.localtimestamp())),
+        "customer-merge")
+    warehouse.replace("customers", merged)
+    return merged.select("id", "name", "username", "email", "source")
+
+
 class RawLoadResult(NamedTuple):
     report: DataFrame
     written: DataFrame | None

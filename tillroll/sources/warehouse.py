@@ -3,11 +3,13 @@
 A :class:`Warehouse` is a catalog namespace (database) whose tables live
 below one folder. It creates the base tables with their column defaults,
 appends batches by column name, stores marts once and clustered on their
-index keys, and brings older tables up to the current schema.
+index keys, replaces a table's contents as a new version without deleting
+the old one, and brings older tables up to the current schema.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Sequence
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.session import work_dir
 
 
 class Warehouse:
@@ -80,6 +83,23 @@ class Warehouse:
         writer.saveAsTable(f"{self.namespace}.{table}")
         return True
 
+    def replace(self, table: str, df: DataFrame) -> str:
+        """Make ``df`` the table's contents without touching its current files.
+
+        The rows are written to a new folder next to the namespace's tables
+        (or below the shared checkpoint folder), and the table is pointed at
+        it with ``ALTER TABLE ... SET LOCATION``. Readers see the old or the
+        new contents, never a mix; the previous folder stays as it was, as
+        the prior version. Returns the new folder.
+        """
+        columns = self.read(table).columns
+        root = self.location or work_dir(self.spark, "table-versions")
+        path = os.path.join(root, f"{table}-{uuid.uuid4().hex[:12]}")
+        df.select(*columns).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        return path
+
     def missing_columns(self, table: str) -> list[tuple[str, str, str | None]]:
         """Columns of the current base-table definition the stored table lacks."""
         present = {c.lower() for c in self.read(table).columns}
