@@ -57,6 +57,25 @@ def append_with_ids(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     warehouse.append(table, keys.assign_surrogate_keys(rows, start_after))
 
 
+def merge_pos_locations(warehouse: Warehouse, locations_df: DataFrame) -> DataFrame:
+    """Merge distinct locations into the stored points of sale.
+
+    A location already stored keeps its lowest id; new ones get fresh dense
+    ids and are appended with the table's defaults (no name, validity from
+    now to the 1900-01-01 placeholder, registered now). Returns the
+    (latitude, longitude, pos_id, is_new) mapping as it was when the merge
+    ran; running it again appends nothing, since every location is then
+    stored.
+    """
+    warehouse.create_base_tables(["pos_details"])
+    pos = warehouse.read("pos_details")
+    mapping = materialize(normalize.merge_locations(locations_df, pos, keys.max_id(pos)),
+                          "pos-merge")
+    warehouse.append("pos_details", mapping.filter("is_new").select(
+        F.col("pos_id").alias("id"), *normalize.LOCATION))
+    return mapping
+
+
 class WideLoadResult(NamedTuple):
     violations: DataFrame
     written_sales: DataFrame | None
@@ -97,10 +116,7 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
         warehouse.append("customers", fresh)
 
     if "pos_details" in steps:
-        new_locations = normalize.wide_locations(wide).join(
-            warehouse.read("pos_details").select(*normalize.LOCATION),
-            list(normalize.LOCATION), "left_anti")
-        append_with_ids(warehouse, "pos_details", new_locations)
+        merge_pos_locations(warehouse, normalize.wide_locations(wide))
 
     pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
     lines = wide.join(pos_of, list(normalize.LOCATION))
