@@ -23,3 +23,10 @@ def test_publish_into_a_namespace(spark, tiny_dir, scratch_dir):
                        "--location", location, "--as-of", "2024-01-01"], spark=spark)
     assert {r["mart"] for r in result.collect()} == {
         "sales_metrics_per_customer", "sales_metrics_per_product", "sales_trends", "sales_weather"}
+
+
+def test_list_describes_every_report(capsys):
+    assert cli.main(["list"]) is None
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == len(cli.REPORTS)
+    assert all(len(line.split(None, 1)) == 2 for line in lines)

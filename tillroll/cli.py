@@ -1,5 +1,6 @@
 """Command line for the jobs, for use with ``spark-submit`` or ``python -m``.
 
+    python -m tillroll list
     python -m tillroll report customer_metrics --tables /data/tables --show 20
     python -m tillroll report weather_metrics --tables /data/tables --out /data/out/weather
     python -m tillroll publish --tables /data/tables --namespace source --location /data/marts
@@ -33,6 +34,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.splitlines()[0])
     jobs = parser.add_subparsers(dest="job", required=True)
+    jobs.add_parser("list", help="list the reports with what each returns")
 
     report = jobs.add_parser("report", help="compute one report or mart")
     report.add_argument("name", choices=sorted(REPORTS))
@@ -52,9 +54,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> DataFrame:
-    """Run one job; returns its result DataFrame."""
+def describe_reports() -> str:
+    """One line per report: its name and the first line of its docstring."""
+    width = max(len(name) for name in REPORTS)
+    return "\n".join(f"{name:<{width}}  {(REPORTS[name].__doc__ or '').strip().splitlines()[0]}"
+                     for name in sorted(REPORTS))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> DataFrame | None:
+    """Run one job; returns its result DataFrame (None for ``list``)."""
     args = _parser().parse_args(argv)
+    if args.job == "list":
+        print(describe_reports())
+        return None
     session = spark or build_session()
     if args.job == "report":
         result = REPORTS[args.name](session, args.tables)

@@ -41,6 +41,7 @@ _LONG_TEXT = "(length(name) > 100 OR length(username) > 100 OR length(email) > 1
 
 
 def run_raw_lines_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines with an order id per customer: its number of location draws."""
     return locations.raw_lines_per_customer(_incoming(spark, root))
 
 
@@ -51,6 +52,7 @@ FROM incoming_sales WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 
 def run_not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Missing required values per landed table and column."""
     return quality.not_null_violations(_incoming(spark, root), _users(spark, root))
 
 
@@ -70,6 +72,7 @@ SELECT * FROM (
 
 
 def run_primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids the user batch repeats with other values or already stores."""
     return quality.primary_key_violations(_users(spark, root), _stored_customers(spark, root))
 
 
@@ -82,6 +85,7 @@ SELECT DISTINCT b.id, 'stored' FROM batch b WHERE EXISTS (SELECT 1 FROM src_cust
 
 
 def run_foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines per customer id that is neither stored nor in the user batch."""
     return quality.foreign_key_orphans(_incoming(spark, root), _stored_customers(spark, root),
                                        _users(spark, root))
 
@@ -96,6 +100,7 @@ GROUP BY customer_id
 
 
 def run_type_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Landed values that do not fit their column: bad dates, over-long texts."""
     return quality.type_violations(_incoming(spark, root), _users(spark, root))
 
 
@@ -112,6 +117,7 @@ WHERE length(v) > 100 GROUP BY c, v
 
 
 def run_batch_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """All six load rules over the landed batches; the load may write if all are 0."""
     return quality.batch_validation_report(_incoming(spark, root), _users(spark, root),
                                            _stored_customers(spark, root))
 
@@ -134,6 +140,7 @@ UNION ALL SELECT 'user_payloads', 'primary_key', count(*) FROM pk
 
 
 def run_landing_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, distinct lines, invalid lines and landing times per landed file."""
     return quality.landing_file_stats(_incoming(spark, root))
 
 
@@ -158,6 +165,7 @@ def run_surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_locations_in_bounds(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A seeded uniform point in the region's box for every stored sales line."""
     return locations.points_in_box(read_table(spark, root, "src_sales"), seed)
 
 
@@ -177,6 +185,7 @@ FROM src_sales
 
 
 def run_location_reuse_draws(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per customer, seeded location draws where later draws reuse earlier places."""
     return locations.location_reuse_draws(_incoming(spark, root), seed)
 
 
@@ -189,10 +198,12 @@ def run_line_position_match(spark: SparkSession, root: str, seed: int = DEFAULT_
 
 
 def run_location_assignment(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every landed line with its seeded location (NULL when no draw is left)."""
     return locations.assign_locations(_incoming(spark, root), seed)
 
 
 def run_weather_request_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct request locations (coordinates rounded to four decimals)."""
     return weather.request_keys(read_table(spark, root, "src_pos_details"))
 
 
@@ -204,6 +215,7 @@ FROM src_pos_details GROUP BY 1, 2
 
 
 def run_weather_payload_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every successful landed weather response."""
     return weather.parse_weather_payloads(read_table(spark, root, "weather_payloads"))
 
 
@@ -236,6 +248,7 @@ FROM ({_PARSED_PAYLOADS_SQL})
 
 
 def run_weather_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Weather rows per point of sale from the landed responses for its location."""
     result = weather.enrich_pos_weather(read_table(spark, root, "src_pos_details"),
                                         read_table(spark, root, "weather_payloads"))
     return result.rows
@@ -252,6 +265,7 @@ FROM p JOIN pos ON p.request_lat = pos.request_lat AND p.request_lon = pos.reque
 
 
 def run_user_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Landed user records with nested fields flattened into path-named columns."""
     return normalize.flatten_struct_columns(_users(spark, root))
 
 
@@ -266,6 +280,7 @@ FROM user_payloads
 
 
 def run_customer_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stored customers merged with the latest valid landed user record per id."""
     return normalize.upsert_customers(_stored_customers(spark, root), _users(spark, root))
 
 

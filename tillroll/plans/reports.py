@@ -50,6 +50,7 @@ ORDER BY value DESC, customer_id, metric
 
 
 def run_customer_metrics_corrected(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Customer mart as the names intend: spent includes quantity, one top buyer."""
     return marts.customer_metrics_corrected(_sales(spark, root), as_of)
 
 
@@ -71,6 +72,7 @@ UNION ALL (SELECT customer_id, 'top_buying_customer', revenue, CURRENT_DATE FROM
 
 
 def run_product_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Product mart: best (product, weather) pair and truncated average units per line."""
     return marts.product_metrics(_sales(spark, root), _weather(spark, root), as_of)
 
 
@@ -94,6 +96,7 @@ FROM src_sales GROUP BY product_id
 
 
 def run_product_metrics_corrected(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Product mart as intended: best product by units, true mean units per line."""
     return marts.product_metrics_corrected(_sales(spark, root), as_of)
 
 
@@ -111,6 +114,7 @@ FROM p
 
 
 def run_sales_trends(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Revenue per (year, month) and (year, quarter), quarters labelled 'month'."""
     return marts.sales_trends(_sales(spark, root), as_of)
 
 
@@ -126,6 +130,7 @@ FROM src_sales GROUP BY 1, 2
 
 
 def run_sales_trends_corrected(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Revenue per month and per quarter with correct labels and spelling."""
     return marts.sales_trends(_sales(spark, root), as_of, corrected=True)
 
 
@@ -136,6 +141,7 @@ SALES_TRENDS_CORRECTED_SQL = SALES_TRENDS_SQL.replace(
 
 
 def run_weather_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Orders and revenue per year and weather description, revenue per wind speed."""
     return marts.weather_metrics(_sales(spark, root), _weather(spark, root), as_of)
 
 
@@ -163,6 +169,7 @@ WEATHER_METRICS_SQL = _weather_metrics_sql(
 
 
 def run_weather_metrics_corrected(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Weather mart over each point of sale's latest reading only."""
     return marts.weather_metrics(_sales(spark, root), _weather(spark, root), as_of, corrected=True)
 
 
@@ -179,10 +186,12 @@ WEATHER_METRICS_CORRECTED_SQL = _weather_metrics_sql(
 
 
 def run_latest_weather_per_pos(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent stored reading of each point of sale."""
     return marts.latest_reading_per_pos(_weather(spark, root))
 
 
 def run_top_product_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The single (product, weather description) pair with most units sold."""
     return marts.top_product_weather(_sales(spark, root), _weather(spark, root))
 
 
@@ -190,6 +199,7 @@ TOP_PRODUCT_WEATHER_SQL = _TOP_PAIR_SQL
 
 
 def run_wind_speed_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and joined lines per year and exact wind speed."""
     return marts.wind_speed_revenue(_sales(spark, root), _weather(spark, root))
 
 
@@ -203,6 +213,7 @@ GROUP BY 1, 2
 
 
 def run_pos_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, sales lines and joined lines per point of sale."""
     return diagnostics.pos_weather_coverage(
         read_table(spark, root, "src_pos_details"), _weather(spark, root), _sales(spark, root))
 
@@ -218,6 +229,7 @@ LEFT JOIN r ON r.pos_id = p.id LEFT JOIN l ON l.pos_id = p.id
 
 
 def run_sales_weather_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every (sales line, reading) pair at the same point of sale."""
     return diagnostics.sales_weather_pairs(_sales(spark, root), _weather(spark, root))
 
 
@@ -228,6 +240,7 @@ FROM src_sales s JOIN src_weather_data w ON s.pos_id = w.pos_id
 
 
 def run_repeated_sales_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines stored more than once, with copies, first id and first load."""
     return diagnostics.repeated_sales_loads(_sales(spark, root))
 
 
@@ -241,6 +254,7 @@ HAVING count(*) >= 2
 
 
 def run_repeated_pos_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Exact coordinates held by more than one point of sale."""
     return diagnostics.repeated_pos_locations(read_table(spark, root, "src_pos_details"))
 
 
@@ -251,6 +265,7 @@ FROM src_pos_details GROUP BY latitude, longitude HAVING count(*) >= 2
 
 
 def run_revenue_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue reconciled across all lines, months, quarters and customers."""
     return diagnostics.revenue_totals(_sales(spark, root))
 
 
@@ -271,4 +286,5 @@ FROM (SELECT customer_id, sum(r) AS r FROM s GROUP BY customer_id)
 
 
 def run_customer_unique_products_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products per customer (HyperLogLog)."""
     return diagnostics.approx_unique_products(_sales(spark, root))

@@ -21,6 +21,7 @@ def _pos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_wide_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customer tuples of the wide file."""
     return normalize.wide_customers(_wide(spark, root))
 
 
@@ -30,6 +31,7 @@ SELECT DISTINCT customer_id AS id, name, username, email FROM wide_sales
 
 
 def run_wide_distinct_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct exact coordinate pairs of the wide file."""
     return normalize.wide_locations(_wide(spark, root))
 
 
@@ -37,6 +39,7 @@ WIDE_DISTINCT_LOCATIONS_SQL = "SELECT DISTINCT latitude, longitude FROM wide_sal
 
 
 def run_wide_distinct_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales lines of the wide file, located by coordinates."""
     return normalize.wide_sales_lines(_wide(spark, root))
 
 
@@ -48,6 +51,7 @@ FROM wide_sales
 
 
 def run_wide_distinct_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct weather readings per location of the wide file."""
     return normalize.wide_weather_readings(_wide(spark, root))
 
 
@@ -61,6 +65,7 @@ FROM wide_sales
 
 
 def run_coordinate_pos_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """(wide line id, pos id) for every stored point of sale at the same coordinates."""
     return normalize.coordinate_lookup(_wide(spark, root), _pos(spark, root))
 
 
@@ -72,10 +77,12 @@ FROM wide_sales w JOIN src_pos_details p
 
 
 def run_pos_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Wide-file locations resolved to stored ids, new ones numbered above the maximum."""
     pos = _pos(spark, root)
     return normalize.merge_locations(normalize.wide_locations(_wide(spark, root)), pos,
                                      keys.max_id(pos))
 
 
 def run_column_defaults_fill(spark: SparkSession, root: str) -> DataFrame:
+    """New point-of-sale rows for unknown wide-file locations, defaults filled."""
     return normalize.new_pos_rows(normalize.wide_locations(_wide(spark, root)), _pos(spark, root))
