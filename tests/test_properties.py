@@ -70,3 +70,39 @@ def test_split_wide_file_joins_back(spark, rows):
     back = {tuple(r) for r in sales.collect()}
     expected = {(r[0], r[1], r[2], r[6], r[7], r[4], r[3], r[5]) for r in rows}
     assert back == expected
+
+
+small_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)),
+                                st.one_of(st.none(), st.sampled_from(["a", "b", ""]))),
+                      min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=small_rows, parts=st.integers(1, 6), start=st.integers(0, 10**12))
+def test_surrogate_keys_dense_whatever_the_partitioning(spark, rows, parts, start):
+    df = spark.createDataFrame(rows, "x long, y string").distinct()
+    ids = keys.assign_surrogate_keys(df, start, buckets=4)
+    again = keys.assign_surrogate_keys(df.repartition(parts), start, buckets=4)
+    got = sorted(r["id"] for r in ids.collect())
+    assert got == list(range(start + 1, start + 1 + df.count()))
+    assert normalized(map(tuple, ids.collect())) == normalized(map(tuple, again.collect()))
+
+
+@SETTINGS
+@given(customers=st.lists(st.one_of(st.none(), st.integers(1, 3)), min_size=1, max_size=40),
+       parts=st.integers(1, 6))
+def test_line_ranks_are_one_to_n(spark, customers, parts):
+    from tillroll.operators import locations
+    rows = [(i, c, 1, 1, 1.0, "2023-01-01", "f", datetime.datetime(2023, 1, 1, i % 24))
+            for i, c in enumerate(customers)]
+    schema = ("order_id long, customer_id long, product_id long, quantity int, price double, "
+              "order_date string, source_file string, landed_at timestamp_ntz")
+    ranked = locations.rank_lines_per_customer(spark.createDataFrame(rows, schema), parts=parts)
+    by_customer: dict = {}
+    for r in ranked.collect():
+        by_customer.setdefault(r["customer_id"], []).append((r["line_no"], r["landed_at"], r["order_id"]))
+    assert sum(len(v) for v in by_customer.values()) == len(rows)
+    for lines in by_customer.values():
+        lines.sort()
+        assert [n for n, _, _ in lines] == list(range(1, len(lines) + 1))
+        assert [k[1:] for k in lines] == sorted(k[1:] for k in lines)
