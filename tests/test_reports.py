@@ -30,6 +30,8 @@ CASES = [
     ("repeated_pos_locations", reports.run_repeated_pos_locations,
      reports.REPEATED_POS_LOCATIONS_SQL),
     ("revenue_totals_check", reports.run_revenue_totals_check, reports.REVENUE_TOTALS_CHECK_SQL),
+    ("late_registrations", reports.run_late_registrations, reports.LATE_REGISTRATIONS_SQL),
+    ("price_precision", reports.run_price_precision, reports.PRICE_PRECISION_SQL),
 ]
 
 

@@ -101,3 +101,36 @@ def approx_unique_products(sales: DataFrame, lg_config_k: int = 12) -> DataFrame
     return sales.groupBy("customer_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k))
         .cast("double").alias("unique_products"))
+
+
+def late_registrations(sales: DataFrame, days: int = 30) -> DataFrame:
+    """Per order month: lines, lines registered more than ``days`` days after
+    their order date, and the longest lag in days.
+
+    Lines that arrive late change months that marts may already have
+    published; this shows how much each month moved after the fact.
+    """
+    lag = F.datediff(F.to_date("date_registered"), F.col("order_date"))
+    return sales.groupBy(F.year("order_date").alias("year"),
+                         F.month("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag > F.lit(days)).alias("late_lines"),
+        F.max(lag).alias("max_lag_days"))
+
+
+def price_precision(prices: DataFrame, table: str, column: str = "price") -> DataFrame:
+    """Prices that are not whole cents, and prices with more than four
+    decimals (which exact money sums round to 1/10,000), for one table.
+
+    A price counts as whole cents when price x 100 is within 10^-6 of an
+    integer, which absorbs the binary representation of decimal prices.
+    """
+    def beyond(places: int):
+        scaled = F.col(column) * F.lit(float(10 ** places))
+        return F.abs(scaled - F.round(scaled)) > F.lit(1e-6)
+
+    return prices.agg(
+        F.count(F.col(column)).alias("prices"),
+        F.count_if(beyond(2)).alias("not_cents"),
+        F.count_if(beyond(4)).alias("beyond_scale"),
+    ).select(F.lit(table).alias("table_name"), "prices", "not_cents", "beyond_scale")

@@ -288,3 +288,37 @@ FROM (SELECT customer_id, sum(r) AS r FROM s GROUP BY customer_id)
 def run_customer_unique_products_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products per customer (HyperLogLog)."""
     return diagnostics.approx_unique_products(_sales(spark, root))
+
+
+def run_late_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: lines, lines registered over 30 days late, longest lag."""
+    return diagnostics.late_registrations(_sales(spark, root))
+
+
+LATE_REGISTRATIONS_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) AS lines,
+       count(*) FILTER (WHERE CAST(date_registered AS DATE) - order_date > 30) AS late_lines,
+       CAST(max(CAST(date_registered AS DATE) - order_date) AS INTEGER) AS max_lag_days
+FROM src_sales GROUP BY 1, 2
+"""
+
+
+def run_price_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Prices not in whole cents, and beyond four decimals, per priced table."""
+    stored = diagnostics.price_precision(_sales(spark, root), "src_sales")
+    landed = diagnostics.price_precision(read_table(spark, root, "incoming_sales"), "incoming_sales")
+    return stored.unionByName(landed)
+
+
+PRICE_PRECISION_SQL = """
+SELECT 'src_sales' AS table_name, count(price) AS prices,
+       count(*) FILTER (WHERE abs(price * 100.0 - round(price * 100.0)) > 1e-6) AS not_cents,
+       count(*) FILTER (WHERE abs(price * 10000.0 - round(price * 10000.0)) > 1e-6) AS beyond_scale
+FROM src_sales
+UNION ALL
+SELECT 'incoming_sales', count(price),
+       count(*) FILTER (WHERE abs(price * 100.0 - round(price * 100.0)) > 1e-6),
+       count(*) FILTER (WHERE abs(price * 10000.0 - round(price * 10000.0)) > 1e-6)
+FROM incoming_sales
+"""
