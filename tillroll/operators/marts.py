@@ -11,7 +11,9 @@ variants compute what the metric names say.
 
 Plan shape, for large inputs:
 
-* every measure of a mart comes out of one aggregation over ``sales``;
+* each mart reads ``sales`` once, its measures coming out of one
+  aggregation (grouping sets where it has several grains); the product
+  mart is the exception, with one narrow scan per grain;
 * sales are aggregated to (pos_id, ...) before they meet the weather table,
   and readings are counted per (pos_id, ...) first, so the join joins two
   small aggregates instead of fanning out every line once per reading;
