@@ -51,14 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     A session configured with ``spark.checkpoint.dir`` uses it as is. A
     local-mode session without one gets a fresh temporary folder; a cluster
     session without one is refused, since a machine-local folder would not
-    be visible to the executors.
+    be visible to the executors. A Spark Connect session has no local
+    context, so it must name the folder in its settings.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: no SparkContext on the client
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(
