@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_revenue, money, money_to_double
 from tillroll.functions.text import number_label
 
+#: Metric names, spelled exactly as the stored marts have always carried
+#: them ("conition" included); the corrected weather mart spells "condition".
 CUSTOMER_METRICS = (
     "total_orders_per_customer",
     "total_products_qty_per_customer",
@@ -38,6 +40,11 @@ CUSTOMER_METRICS = (
     "total_unique_products_per_customer",
     "top_buying_customer",
 )
+PRODUCT_METRICS = ("most_selling_product", "avg_order_quantity_per_product")
+WEATHER_METRICS = ("orders_per_weather_conition", "revenue_per_weather_conition",
+                   "revenue_per_wind_speed")
+WEATHER_METRICS_CORRECTED = ("orders_per_weather_condition", "revenue_per_weather_condition",
+                             "revenue_per_wind_speed")
 #: Index key of each stored mart; marts are written clustered on it.
 MART_INDEX_KEYS = {
     "sales_metrics_per_customer": ("customer_id", "metric"),
@@ -155,12 +162,12 @@ def product_metrics(sales: DataFrame, weather: DataFrame, as_of=None) -> DataFra
     three or four columns that part needs.
     """
     top = top_product_weather(sales, weather).select(
-        "product_id", F.lit("most_selling_product").alias("metric"),
+        "product_id", F.lit(PRODUCT_METRICS[0]).alias("metric"),
         F.col("total_qty").cast("double").alias("value"))
     per_product = sales.groupBy("product_id").agg(
         F.sum("qty").alias("units"), F.count("order_id").alias("lines"))
     average = per_product.select(
-        "product_id", F.lit("avg_order_quantity_per_product").alias("metric"),
+        "product_id", F.lit(PRODUCT_METRICS[1]).alias("metric"),
         F.when(F.col("lines") > 0, F.expr("units div lines")).cast("double").alias("value"))
     return _stamp(top.unionByName(average), as_of)
 
@@ -176,12 +183,12 @@ def product_metrics_corrected(sales: DataFrame, as_of=None) -> DataFrame:
     per_product = sales.groupBy("product_id").agg(
         F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines")).filter(F.col("lines") > 0)
     top = (per_product.orderBy(F.desc_nulls_last("units"), F.asc("product_id")).limit(1)
-           .select("product_id", F.lit("most_selling_product").alias("metric"),
+           .select("product_id", F.lit(PRODUCT_METRICS[0]).alias("metric"),
                    F.col("units").cast("double").alias("value")))
     hundredths = F.when(F.col("units") >= 0, F.expr("(units * 200 + lines) div (lines * 2)")
                         ).otherwise(-F.expr("(-units * 200 + lines) div (lines * 2)"))
     average = per_product.select(
-        "product_id", F.lit("avg_order_quantity_per_product").alias("metric"),
+        "product_id", F.lit(PRODUCT_METRICS[1]).alias("metric"),
         (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("double").alias("value"))
     return _stamp(top.unionByName(average), as_of)
 
@@ -262,10 +269,10 @@ def weather_metrics(sales: DataFrame, weather: DataFrame, as_of=None,
     if corrected:
         readings = latest_reading_per_pos(weather).select(
             "pos_id", "weather_des", "wind_speed", F.lit(1).cast("long").alias("readings"))
-        orders_name, revenue_name = "orders_per_weather_condition", "revenue_per_weather_condition"
+        orders_name, revenue_name, wind_name = WEATHER_METRICS_CORRECTED
     else:
         readings = _readings_per_pos(weather, "weather_des", "wind_speed")
-        orders_name, revenue_name = "orders_per_weather_conition", "revenue_per_weather_conition"
+        orders_name, revenue_name, wind_name = WEATHER_METRICS
     joined = _weather_joined(sales, readings)
     # One aggregation computes both grains: grouping set (year, weather_des)
     # has grouping id 1, set (year, wind_speed) has grouping id 2.
@@ -282,7 +289,7 @@ def weather_metrics(sales: DataFrame, weather: DataFrame, as_of=None,
     rows = F.when(F.col("grain") == 1, F.array(
         row(F.col("weather_des"), orders_name, F.col("orders").cast("double")),
         row(F.col("weather_des"), revenue_name, revenue),
-    )).otherwise(F.array(row(number_label("wind_speed"), "revenue_per_wind_speed", revenue)))
+    )).otherwise(F.array(row(number_label("wind_speed"), wind_name, revenue)))
     long = grains.select("year", F.explode(rows).alias("r")).select("year", "r.*")
     return _stamp(long, as_of)
 
