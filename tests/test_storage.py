@@ -92,7 +92,7 @@ def _write_text(path: str, text: str) -> None:
 
 
 def test_csv_binds_columns_by_header(spark, scratch_dir):
-    # Made-up landed files: same columns in two orders, with blanks, NA and bad dates.
+    # Made-up landed files: columns in three orders, blanks, NA, bad dates, Windows line ends.
     root = os.path.join(scratch_dir, "csv")
     _write_text(os.path.join(root, "a.csv"),
                 "order_id,customer_id,product_id,quantity,price,order_date\n"
@@ -103,6 +103,9 @@ def test_csv_binds_columns_by_header(spark, scratch_dir):
                 "2023-02-30,4.25,5,8,9,3\n"
                 "NA,2.0,NA,8,9,4\n"
                 "\"2023-03-01\",1.0,1,8,9,5\n")
+    _write_text(os.path.join(root, "c.csv"),
+                "price,order_id,customer_id,product_id,quantity,order_date\r\n"
+                "3.5,6,9,8,2,2023-04-01\r\n")
     scan = files.read_csv_by_header(spark, root, files.RAW_SALES_SCHEMA)
     rows = sorted(tuple(r) for r in scan.rows.collect())
     assert rows == [
@@ -111,6 +114,7 @@ def test_csv_binds_columns_by_header(spark, scratch_dir):
         (3, 9, 8, 5, 4.25, None),
         (4, 9, 8, None, 2.0, None),
         (5, 9, 8, 1, 1.0, datetime.date(2023, 3, 1)),
+        (6, 9, 8, 2, 3.5, datetime.date(2023, 4, 1)),
     ]
     bad = {r["column_name"]: r["bad_values"] for r in scan.bad_values.collect()}
     assert bad["order_date"] == 2 and bad["quantity"] == 1 and bad["customer_id"] == 0
