@@ -118,6 +118,10 @@ def test_csv_binds_columns_by_header(spark, scratch_dir):
     ]
     bad = {r["column_name"]: r["bad_values"] for r in scan.bad_values.collect()}
     assert bad["order_date"] == 2 and bad["quantity"] == 1 and bad["customer_id"] == 0
+    assert scan.unbound_lines.count() == 0
+    _write_text(os.path.join(root, "d.csv"), "1,2,3,4,5.0,2023-01-01\n")
+    unbound = files.read_csv_by_header(spark, root, files.RAW_SALES_SCHEMA).unbound_lines.collect()
+    assert [(r["file"].rsplit("/", 1)[-1], r["lines"]) for r in unbound] == [("d.csv", 1)]
 
 
 def test_users_json_arrays(spark, scratch_dir):
