@@ -246,3 +246,14 @@ def test_customer_merge_is_repeatable(spark, warehouse):
     assert {r[0]: r[4] for r in after_first}[2] == first_seen[2]
     loads.merge_customer_profiles(warehouse, users)
     assert sorted(tuple(r) for r in warehouse.read("customers").collect()) == after_first
+
+
+def test_publish_overwrite_replaces_partitioned_marts(spark, warehouse, tiny_dir):
+    publish.run_analytics_publish(spark, tiny_dir, as_of=datetime.date(2024, 1, 1), warehouse=warehouse)
+    counts = {r["mart"]: r["row_count"] for r in publish.run_analytics_publish(
+        spark, tiny_dir, as_of=datetime.date(2024, 2, 1), mode="overwrite",
+        warehouse=warehouse).collect()}
+    for table in publish.MART_ORDER:
+        dates = {r[0] for r in warehouse.read(table).select("snapshot_date").distinct().collect()}
+        assert dates == {datetime.date(2024, 2, 1)}, table
+        assert warehouse.read(table).count() == counts[table]
