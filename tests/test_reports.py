@@ -32,6 +32,7 @@ CASES = [
     ("revenue_totals_check", reports.run_revenue_totals_check, reports.REVENUE_TOTALS_CHECK_SQL),
     ("late_registrations", reports.run_late_registrations, reports.LATE_REGISTRATIONS_SQL),
     ("price_precision", reports.run_price_precision, reports.PRICE_PRECISION_SQL),
+    ("deduplicated_sales", reports.run_deduplicated_sales, reports.DEDUPLICATED_SALES_SQL),
 ]
 
 

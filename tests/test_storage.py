@@ -257,3 +257,18 @@ def test_publish_overwrite_replaces_partitioned_marts(spark, warehouse, tiny_dir
         dates = {r[0] for r in warehouse.read(table).select("snapshot_date").distinct().collect()}
         assert dates == {datetime.date(2024, 2, 1)}, table
         assert warehouse.read(table).count() == counts[table]
+
+
+def test_remove_repeated_sales(spark, warehouse):
+    warehouse.create_base_tables(["sales"])
+    t1, t2 = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 3, 1)
+    # Made-up stored lines: line 1 was loaded twice, the second time later.
+    rows = [(1, 10, 5, 7, 2, 2.5, 1, datetime.date(2023, 1, 1), t1),
+            (2, 11, 5, 7, 2, 2.5, 1, datetime.date(2023, 1, 2), t1),
+            (3, 10, 5, 7, 2, 2.5, 1, datetime.date(2023, 1, 1), t2)]
+    schema = ("id long, order_id long, product_id long, customer_id long, pos_id long, "
+              "price double, qty int, order_date date, date_registered timestamp_ntz")
+    warehouse.append("sales", spark.createDataFrame(rows, schema))
+    assert loads.remove_repeated_sales(warehouse) == 1
+    assert sorted(r["id"] for r in warehouse.read("sales").collect()) == [1, 2]
+    assert loads.remove_repeated_sales(warehouse) == 0

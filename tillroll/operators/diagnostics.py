@@ -49,6 +49,17 @@ def repeated_sales_loads(sales: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
+def deduplicated_sales(sales: DataFrame) -> DataFrame:
+    """Stored sales with repeated loads removed: of the lines equal in every
+    column but id and load time, only the first load (lowest id) is kept,
+    with its own id and load time. One ``min`` over a struct per group, so
+    a line loaded many times never gathers in one task."""
+    first = sales.groupBy(*SALES_LINE_COLUMNS).agg(
+        F.min(F.struct("id", "date_registered")).alias("first"))
+    return first.select(F.col("first.id").alias("id"), *SALES_LINE_COLUMNS,
+                        F.col("first.date_registered").alias("date_registered"))
+
+
 def repeated_pos_locations(pos: DataFrame) -> DataFrame:
     """Exact coordinate pairs held by two or more points of sale."""
     return (pos.groupBy("latitude", "longitude")

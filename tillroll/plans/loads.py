@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import keys, locations, normalize, quality, weather
+from tillroll.operators import diagnostics, keys, locations, normalize, quality, weather
 from tillroll.session import materialize, work_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse, fresh_warehouse
@@ -213,6 +213,19 @@ def merge_customer_profiles(warehouse: Warehouse, users: DataFrame) -> DataFrame
     return merged.select("id", "name", "username", "email", "source")
 
 
+def remove_repeated_sales(warehouse: Warehouse) -> int:
+    """Rewrite the sales table without repeated loads (see
+    ``diagnostics.deduplicated_sales``) as a new table version; returns how
+    many rows were left out. Running it again leaves the table as it is."""
+    sales = warehouse.read("sales")
+    kept = materialize(diagnostics.deduplicated_sales(sales).select(*sales.columns),
+                       "deduplicated-sales")
+    removed = sales.count() - kept.count()
+    if removed:
+        warehouse.replace("sales", kept)
+    return removed
+
+
 class RawLoadResult(NamedTuple):
     report: DataFrame
     written: DataFrame | None

@@ -322,3 +322,17 @@ SELECT 'incoming_sales', count(price),
        count(*) FILTER (WHERE abs(price * 10000.0 - round(price * 10000.0)) > 1e-6)
 FROM incoming_sales
 """
+
+
+def run_deduplicated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sales with repeated loads removed, keeping each line's first load."""
+    return diagnostics.deduplicated_sales(_sales(spark, root))
+
+
+DEDUPLICATED_SALES_SQL = """
+SELECT id, order_id, product_id, customer_id, pos_id, price, qty, order_date, date_registered
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id, customer_id, pos_id, price,
+                                   qty, order_date ORDER BY id) AS rn
+      FROM src_sales)
+WHERE rn = 1
+"""
