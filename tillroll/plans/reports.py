@@ -118,26 +118,29 @@ def run_sales_trends(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return marts.sales_trends(_sales(spark, root), as_of)
 
 
-SALES_TRENDS_SQL = f"""
-SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS trend_period,
-       'month' AS thend_type, CAST(sum({_REVENUE}) AS DOUBLE) AS value, CURRENT_DATE AS snapshot_date
-FROM src_sales GROUP BY 1, 2
-UNION ALL
-SELECT CAST(year(order_date) AS INTEGER), CAST(quarter(order_date) AS INTEGER),
-       'month', CAST(sum({_REVENUE}) AS DOUBLE), CURRENT_DATE
-FROM src_sales GROUP BY 1, 2
+def trends_sql(type_column: str, quarter_label: str, where: str = "",
+                snapshot: str = "CURRENT_DATE") -> str:
+    return f"""
+WITH s AS (SELECT year(order_date) AS y, month(order_date) AS m, quarter(order_date) AS q,
+                  {_REVENUE} AS r
+           FROM src_sales {where})
+SELECT CAST(y AS INTEGER) AS year, CAST(coalesce(m, q) AS INTEGER) AS trend_period,
+       CASE WHEN GROUPING(m) = 1 THEN '{quarter_label}' ELSE 'month' END AS {type_column},
+       CAST(sum(r) AS DOUBLE) AS value, {snapshot} AS snapshot_date
+FROM s GROUP BY GROUPING SETS ((y, m), (y, q))
 """
 
 
+# Quarter rows keep the label 'month', as the trends mart always had.
+SALES_TRENDS_SQL = trends_sql("thend_type", "month")
+
+
 def run_sales_trends_corrected(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Revenue per month and per quarter with correct labels and spelling."""
     return marts.sales_trends(_sales(spark, root), as_of, corrected=True)
 
 
-SALES_TRENDS_CORRECTED_SQL = SALES_TRENDS_SQL.replace(
-    "'month' AS thend_type", "'month' AS trend_type").replace(
-    "CAST(quarter(order_date) AS INTEGER),\n       'month'",
-    "CAST(quarter(order_date) AS INTEGER),\n       'quarter'")
+SALES_TRENDS_CORRECTED_SQL = trends_sql("trend_type", "quarter")
 
 
 def run_weather_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
