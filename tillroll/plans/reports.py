@@ -40,11 +40,10 @@ WITH c AS (
          CAST(count(DISTINCT product_id) AS DOUBLE) AS total_unique_products_per_customer,
          CAST(sum({_REVENUE}) AS DOUBLE) AS top_buying_customer
   FROM src_sales GROUP BY customer_id)
-SELECT customer_id, 'total_orders_per_customer' AS metric, total_orders_per_customer AS value, CURRENT_DATE AS snapshot_date FROM c
-UNION ALL SELECT customer_id, 'total_products_qty_per_customer', total_products_qty_per_customer, CURRENT_DATE FROM c
-UNION ALL SELECT customer_id, 'total_spent_per_customer', total_spent_per_customer, CURRENT_DATE FROM c
-UNION ALL SELECT customer_id, 'total_unique_products_per_customer', total_unique_products_per_customer, CURRENT_DATE FROM c
-UNION ALL SELECT customer_id, 'top_buying_customer', top_buying_customer, CURRENT_DATE FROM c
+SELECT customer_id, metric, value, CURRENT_DATE AS snapshot_date
+FROM c UNPIVOT INCLUDE NULLS (value FOR metric IN (
+  total_orders_per_customer, total_products_qty_per_customer, total_spent_per_customer,
+  total_unique_products_per_customer, top_buying_customer))
 ORDER BY value DESC, customer_id, metric
 """
 
@@ -120,6 +119,8 @@ def run_sales_trends(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def trends_sql(type_column: str, quarter_label: str, where: str = "",
                 snapshot: str = "CURRENT_DATE") -> str:
+    """The trends mart in SQL: month and quarter revenue from one
+    grouping-sets aggregation, quarter rows labelled ``quarter_label``."""
     return f"""
 WITH s AS (SELECT year(order_date) AS y, month(order_date) AS m, quarter(order_date) AS q,
                   {_REVENUE} AS r
