@@ -272,3 +272,33 @@ def test_remove_repeated_sales(spark, warehouse):
     assert loads.remove_repeated_sales(warehouse) == 1
     assert sorted(r["id"] for r in warehouse.read("sales").collect()) == [1, 2]
     assert loads.remove_repeated_sales(warehouse) == 0
+
+
+def test_raw_load_strict_and_quarantine(spark, warehouse):
+    warehouse.create_base_tables()
+    warehouse.append("customers", spark.createDataFrame(
+        [(1, "ann", "ann", "a@x.test")], "id long, name string, username string, email string"))
+    t0 = datetime.datetime(2023, 12, 1)
+    # Made-up landed lines: stored customer 1, new user 5, unknown customer 99, a bad date.
+    incoming = spark.createDataFrame([
+        (10, 1, 3, 2, 2.5, "2023-11-30", "f1.csv", t0),
+        (11, 5, 3, 1, 4.0, "2023-12-01", "f1.csv", t0),
+        (12, 99, 3, 1, 1.0, "2023-12-01", "f1.csv", t0),
+        (13, 1, 3, 1, 1.0, "2023-02-30", "f1.csv", t0),
+    ], "order_id long, customer_id long, product_id long, quantity int, price double, "
+       "order_date string, source_file string, landed_at timestamp_ntz")
+    users = spark.createDataFrame([(5, "eve", "eve", "e@x.test", t0)],
+                                  "id long, name string, username string, email string, "
+                                  "fetched_at timestamp_ntz")
+    payloads = spark.createDataFrame([], "request_lat double, request_lon double, "
+                                         "fetched_at timestamp_ntz, status int, body string")
+    strict = loads.load_raw_batch(warehouse, incoming, users, payloads, seed=3)
+    assert strict.written is None and warehouse.read("sales").count() == 0
+    loose = loads.load_raw_batch(warehouse, incoming, users, payloads, seed=3, quarantine=True)
+    written = {r["table_name"]: r["rows"] for r in loose.written.collect()}
+    assert written["sales"] == 2 and written["customers"] == 1 and written["pos_details"] >= 1
+    assert sorted((r["order_id"], r["reason"]) for r in loose.quarantined.collect()) == [
+        (12, "unknown_customer"), (13, "bad_order_date")]
+    stored = warehouse.read("sales").join(warehouse.read("pos_details").withColumnRenamed("id", "pos_id"),
+                                          "pos_id")
+    assert sorted(r["order_id"] for r in stored.collect()) == [10, 11]

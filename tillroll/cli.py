@@ -5,6 +5,7 @@
     python -m tillroll report weather_metrics --tables /data/tables --out /data/out/weather
     python -m tillroll publish --tables /data/tables --namespace source --location /data/marts
     python -m tillroll load-wide --tables /data/tables --namespace source --location /data/base
+    python -m tillroll load-raw --tables /data/landed --namespace source --quarantine
 
 The session comes from ``spark-submit`` (or ``local[*]`` when run directly);
 it must name a shared ``spark.checkpoint.dir`` on a cluster.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import landing, loads, publish, reports, wide
 from tillroll.session import build_session
+from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse
 
 #: Read-only jobs by name: each takes (spark, tables folder).
@@ -43,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--show", type=int, default=0, help="print this many rows")
 
     for name, text in (("publish", "compute and store the four marts"),
-                       ("load-wide", "load the prepared wide file into the base tables")):
+                       ("load-wide", "load the prepared wide file into the base tables"),
+                       ("load-raw", "load landed sales lines, user records and weather "
+                                    "responses into the base tables")):
         job = jobs.add_parser(name, help=text)
         job.add_argument("--tables", required=True, help="folder holding the tables as Parquet")
         job.add_argument("--namespace", default="source", help="catalog namespace to write")
@@ -51,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
         if name == "publish":
             job.add_argument("--as-of", help="snapshot date, default today")
             job.add_argument("--mode", choices=("ignore", "overwrite"), default="ignore")
+        if name == "load-raw":
+            job.add_argument("--seed", type=int, default=landing.DEFAULT_SEED,
+                             help="seed of the location draws")
+            job.add_argument("--quarantine", action="store_true",
+                             help="load the valid part and return the rest with reasons")
     return parser
 
 
@@ -77,6 +86,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if args.job == "publish":
             result = publish.run_analytics_publish(session, args.tables, as_of=args.as_of,
                                                    mode=args.mode, warehouse=target)
+        elif args.job == "load-raw":
+            outcome = loads.load_raw_batch(
+                target, read_table(session, args.tables, "incoming_sales"),
+                read_table(session, args.tables, "user_payloads"),
+                read_table(session, args.tables, "weather_payloads"), args.seed, args.quarantine)
+            result = outcome.written if outcome.written is not None else outcome.report
         else:
             result = loads.run_wide_file_load(session, args.tables, warehouse=target)
     if getattr(args, "show", 0) or args.job != "report":

@@ -49,6 +49,19 @@ def invalid_sales_line(df: DataFrame) -> Column:
     return any_of([missing_value(df, c) for c in SALES_REQUIRED]) | bad_order_date()
 
 
+def line_rejection_reason() -> Column:
+    """Why a landed sales line cannot be loaded, NULL when it can: the first
+    missing required value ('missing_<column>'), else 'bad_order_date'."""
+    reason = F.lit(None).cast("string")
+    for name in ("order_id", "customer_id", "product_id", "quantity", "price"):
+        reason = F.when(reason.isNull() & F.col(name).isNull(),
+                        F.lit(f"missing_{name}")).otherwise(reason)
+    reason = F.when(reason.isNull() & trimmed_blank("order_date"),
+                    F.lit("missing_order_date")).otherwise(reason)
+    return F.when(reason.isNull() & strict_iso_date("order_date").isNull(),
+                  F.lit("bad_order_date")).otherwise(reason)
+
+
 def not_null_violations(incoming: DataFrame, users: DataFrame) -> DataFrame:
     """Per (table, required column): rows where the value is missing.
 

@@ -229,6 +229,7 @@ def remove_repeated_sales(warehouse: Warehouse) -> int:
 class RawLoadResult(NamedTuple):
     report: DataFrame
     written: DataFrame | None
+    quarantined: DataFrame | None = None
 
 
 def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
@@ -240,7 +241,8 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     By default any violation stops the load before it writes. With
     ``quarantine`` the valid part is loaded and the rest left out: user
     records of violating ids, invalid lines, and lines whose customer is not
-    known after the users step.
+    known after the users step; they come back in ``quarantined`` with the
+    reason.
 
     Lines get seeded locations (``locations.assign_locations``); new
     locations become points of sale, which get weather readings from the
@@ -261,9 +263,16 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     customers_written = batch.count()
     warehouse.append("customers", batch)
 
-    known = warehouse.read("customers").select(F.col("id").alias("customer_id")).distinct()
-    lines = (incoming.filter(~quality.invalid_sales_line(incoming))
-             .join(known, "customer_id", "left_semi"))
+    known = warehouse.read("customers").select(F.col("id").alias("customer_id"),
+                                               F.lit(True).alias("_known")).distinct()
+    checked = materialize(
+        incoming.withColumn("reason", quality.line_rejection_reason())
+        .join(known, "customer_id", "left")
+        .withColumn("reason", F.coalesce(
+            "reason", F.when(F.col("_known").isNull(), F.lit("unknown_customer"))))
+        .drop("_known"), "checked-lines")
+    quarantined = checked.filter(F.col("reason").isNotNull())
+    lines = checked.filter(F.col("reason").isNull()).drop("reason")
     located = materialize(locations.assign_locations(lines, seed), "located-lines")
 
     new_locations = locations.distinct_locations(located).join(
@@ -297,4 +306,4 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
         [("customers", customers_written), ("pos_details", pos_written),
          ("sales", sales_written), ("weather_data", weather_written)],
         "table_name string, rows long")
-    return RawLoadResult(report, written)
+    return RawLoadResult(report, written, quarantined)

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import strict_iso_date, trimmed_blank
+from tillroll.functions.dates import strict_iso_date
 from tillroll.functions.money import line_revenue, money_to_double
+from tillroll.operators.quality import line_rejection_reason
 
 #: Landed sales lines, as the landing folder holds them.
 LANDED_SALES_SCHEMA = T.StructType([
@@ -50,17 +51,6 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return timed.withWatermark("_landed", repeat_delay).dropDuplicates([*LANDED_COLUMNS, "_landed"])
 
 
-def rejection_reason() -> Column:
-    """Why a landed line cannot be loaded, NULL when it can."""
-    reason = F.lit(None).cast("string")
-    for name in ("order_id", "customer_id", "product_id", "quantity", "price"):
-        reason = F.when(reason.isNull() & F.col(name).isNull(), F.lit(f"missing_{name}")).otherwise(reason)
-    reason = F.when(reason.isNull() & trimmed_blank("order_date"), F.lit("missing_order_date")
-                    ).otherwise(reason)
-    return F.when(reason.isNull() & strict_iso_date("order_date").isNull(),
-                  F.lit("bad_order_date")).otherwise(reason)
-
-
 def _epoch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
@@ -75,7 +65,7 @@ def start_sales_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
     ``output_dir/batch=<id>/status=<valid|quarantine>``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", rejection_reason())
+        checked = batch.withColumn("reason", line_rejection_reason())
         out = checked.select(
             *LANDED_COLUMNS, "reason",
             F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")
