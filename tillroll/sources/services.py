@@ -40,10 +40,11 @@ def fetch_responses(requests: DataFrame, fetch: Callable[[float, float], tuple[i
     """Call ``fetch(lat, lon) -> (status, body)`` once per distinct
     (request_lat, request_lon), spread over ``tasks`` tasks.
 
-    ``tasks`` bounds how many calls run at once. A call that raises is
-    recorded with status ``FETCH_FAILED`` and the exception's class name as
-    body, so one bad location does not fail the batch and no message text
-    (which might echo a credential) is stored.
+    ``tasks`` bounds how many calls run at once. ``fetch`` should set its
+    own request timeout, so one slow location cannot stall its task. A call
+    that raises is recorded with status ``FETCH_FAILED`` and the exception's
+    class name as body, so one bad location does not fail the batch and no
+    message text (which might echo a credential) is stored.
     """
     keys = requests.select("request_lat", "request_lon").distinct().repartition(
         tasks, "request_lat", "request_lon")
