@@ -44,3 +44,14 @@ def test_report_matches_sql(spark, small_dir, name, run, sql):
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, run, sql):
     assert_matches_sql(run(spark, odd_dir), sql, odd_dir, name)
+
+
+@pytest.mark.parametrize("name,run,sql", [c for c in CASES if "weather" in c[0] or "trends" in c[0]],
+                         ids=[c[0] for c in CASES if "weather" in c[0] or "trends" in c[0]])
+def test_report_matches_sql_without_ansi_mode(spark, small_dir, name, run, sql):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_matches_sql(run(spark, small_dir), sql, small_dir, name)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

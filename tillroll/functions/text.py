@@ -23,7 +23,10 @@ def number_label(value: Column | str) -> Column:
     that decimal (10^20 and up) fall back to Spark's plain text form.
     """
     col = _col(value)
-    plain = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    # format_number writes plain digits (never an exponent), with thousands
+    # commas, whatever the session's ANSI setting; the commas are removed.
+    digits = F.regexp_replace(F.format_number(col.try_cast("decimal(38,18)"), 18), ",", "")
+    plain = F.regexp_replace(digits, r"\.?0+$", "")
     return F.coalesce(plain, F.regexp_replace(col.cast("string"), r"\.0$", ""))
 
 
