@@ -84,3 +84,34 @@ def test_latest_weather_ignores_order_and_repeats(spark, scratch_dir):
     got = sorted((r["request_lat"], r["fetched_at"], r["temp"], r["weather_des"])
                  for r in weather.read_latest_weather(spark, out).collect())
     assert got == [(35.5, _ts(3), 5.0, "clear sky"), (36.0, _ts(1), 7.0, "few clouds")]
+
+
+def test_snapshots_give_the_same_latest_values(spark, scratch_dir):
+    landing, out, checkpoint = _paths(scratch_dir)
+    snapshots = os.path.join(scratch_dir, "snapshots")
+    _land(spark, WAVE_1, landing)
+    sales.start_monthly_revenue(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
+    first = sales.compact_monthly_revenue(spark, out, snapshots)
+    assert first is not None
+    assert sales.compact_monthly_revenue(spark, out, snapshots) == first
+    _land(spark, WAVE_2, landing)
+    sales.start_monthly_revenue(spark, landing, out, checkpoint, files_per_trigger=1).awaitTermination()
+    via_snapshot = sorted(tuple(r) for r in sales.read_monthly_revenue(spark, out, snapshots).collect())
+    direct = sorted(tuple(r) for r in sales.read_monthly_revenue(spark, out).collect())
+    assert via_snapshot == direct == [(2022, 6, 1, 4.0), (2023, 11, 1, 2.5), (2023, 12, 3, 26.25)]
+    assert sales.compact_monthly_revenue(spark, out, snapshots) > first
+
+
+def test_weather_snapshot_matches_direct_read(spark, scratch_dir):
+    landing, out, checkpoint = _paths(scratch_dir)
+    snapshots = os.path.join(scratch_dir, "snapshots")
+    schema = weather.WEATHER_PAYLOAD_SCHEMA
+    spark.createDataFrame([(35.5, 137.5, _ts(3), 200, _body(5.0))], schema).write.parquet(landing)
+    weather.start_latest_weather(spark, landing, out, checkpoint).awaitTermination()
+    weather.compact_latest_weather(spark, out, snapshots)
+    spark.createDataFrame([(35.5, 137.5, _ts(4), 200, _body(6.0)), (36.0, 138.0, _ts(1), 200, _body(7.0))],
+                          schema).write.mode("append").parquet(landing)
+    weather.start_latest_weather(spark, landing, out, checkpoint).awaitTermination()
+    via_snapshot = sorted(tuple(r) for r in weather.read_latest_weather(spark, out, snapshots).collect())
+    assert via_snapshot == sorted(tuple(r) for r in weather.read_latest_weather(spark, out).collect())
+    assert [r[5] for r in via_snapshot] == [6.0, 7.0]

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import strict_iso_date
 from tillroll.functions.money import line_revenue, money_to_double
 from tillroll.operators.quality import line_rejection_reason
+from tillroll.streaming.updates import compact, read_latest
 
 #: Landed sales lines, as the landing folder holds them.
 LANDED_SALES_SCHEMA = T.StructType([
@@ -124,10 +125,19 @@ def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str
     return writer.start()
 
 
-def read_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest running totals per (year, month)."""
-    updates = spark.read.parquet(output_dir)
-    latest = updates.groupBy("year", "month").agg(
-        F.max(F.struct("batch", "lines", "revenue")).alias("u"))
-    return latest.select("year", "month", F.col("u.lines").alias("lines"),
-                         money_to_double(F.col("u.revenue")).alias("revenue"))
+MONTHLY_KEYS = ("year", "month")
+MONTHLY_VALUES = ("lines", "revenue")
+
+
+def read_monthly_revenue(spark: SparkSession, output_dir: str,
+                         snapshot_dir: str | None = None) -> DataFrame:
+    """The latest running totals per (year, month); with ``snapshot_dir``,
+    from the newest snapshot plus the batches after it."""
+    latest = read_latest(spark, output_dir, MONTHLY_KEYS, MONTHLY_VALUES, snapshot_dir)
+    return latest.select("year", "month", "lines", money_to_double("revenue").alias("revenue"))
+
+
+def compact_monthly_revenue(spark: SparkSession, output_dir: str, snapshot_dir: str) -> int | None:
+    """Fold the monthly stream's batch folders into a snapshot (see
+    ``streaming.updates.compact``)."""
+    return compact(spark, output_dir, snapshot_dir, MONTHLY_KEYS, MONTHLY_VALUES)

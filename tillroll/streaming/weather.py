@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.weather import latest_usable_payload, parse_weather_payloads
+from tillroll.streaming.updates import compact, read_latest
 
 #: Landed weather responses.
 WEATHER_PAYLOAD_SCHEMA = T.StructType([
@@ -54,10 +55,19 @@ def start_latest_weather(spark: SparkSession, landing_dir: str, output_dir: str,
     return writer.start()
 
 
-def read_latest_weather(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row per location: the value written by the most recent batch."""
-    updates = spark.read.parquet(output_dir)
-    others = [c for c in LATEST_COLUMNS if c not in ("request_lat", "request_lon")]
-    latest = updates.groupBy("request_lat", "request_lon").agg(
-        F.max(F.struct("batch", *others)).alias("u"))
-    return latest.select("request_lat", "request_lon", *[F.col(f"u.{c}").alias(c) for c in others])
+LATEST_KEYS = ("request_lat", "request_lon")
+LATEST_VALUES = tuple(c for c in LATEST_COLUMNS if c not in LATEST_KEYS)
+
+
+def read_latest_weather(spark: SparkSession, output_dir: str,
+                        snapshot_dir: str | None = None) -> DataFrame:
+    """One row per location: the value written by the most recent batch;
+    with ``snapshot_dir``, from the newest snapshot plus the batches after it."""
+    latest = read_latest(spark, output_dir, LATEST_KEYS, LATEST_VALUES, snapshot_dir)
+    return latest.select(*LATEST_COLUMNS)
+
+
+def compact_latest_weather(spark: SparkSession, output_dir: str, snapshot_dir: str) -> int | None:
+    """Fold the weather stream's batch folders into a snapshot (see
+    ``streaming.updates.compact``)."""
+    return compact(spark, output_dir, snapshot_dir, LATEST_KEYS, LATEST_VALUES)
