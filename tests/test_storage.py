@@ -302,3 +302,14 @@ def test_raw_load_strict_and_quarantine(spark, warehouse):
     stored = warehouse.read("sales").join(warehouse.read("pos_details").withColumnRenamed("id", "pos_id"),
                                           "pos_id")
     assert sorted(r["order_id"] for r in stored.collect()) == [10, 11]
+
+
+def test_replace_keeps_the_previous_version(spark, warehouse):
+    first = spark.createDataFrame([(1, 2.0)], "id long, temp double")
+    warehouse.write_once("readings", first)
+    old_location = spark.sql(f"DESCRIBE TABLE EXTENDED {warehouse.name('readings')}").filter(
+        "col_name = 'Location'").first()["data_type"]
+    new_location = warehouse.replace("readings", spark.createDataFrame([(2, 3.0)], "id long, temp double"))
+    assert [tuple(r) for r in warehouse.read("readings").collect()] == [(2, 3.0)]
+    assert [tuple(r) for r in spark.read.parquet(old_location).collect()] == [(1, 2.0)]
+    assert new_location != old_location

@@ -115,3 +115,12 @@ def test_weather_snapshot_matches_direct_read(spark, scratch_dir):
     via_snapshot = sorted(tuple(r) for r in weather.read_latest_weather(spark, out, snapshots).collect())
     assert via_snapshot == sorted(tuple(r) for r in weather.read_latest_weather(spark, out).collect())
     assert [r[5] for r in via_snapshot] == [6.0, 7.0]
+
+
+def test_compact_without_batches_writes_nothing(spark, scratch_dir):
+    from tillroll.streaming import updates
+    out = os.path.join(scratch_dir, "out")
+    spark.createDataFrame([], "year int, month int, lines long, revenue long, batch long").write.parquet(out)
+    snapshots = os.path.join(scratch_dir, "snapshots")
+    assert updates.compact(spark, out, snapshots, ("year", "month"), ("lines", "revenue")) is None
+    assert not os.path.exists(snapshots)
