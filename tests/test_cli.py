@@ -30,3 +30,11 @@ def test_list_describes_every_report(capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == len(cli.REPORTS)
     assert all(len(line.split(None, 1)) == 2 for line in lines)
+
+
+def test_load_raw_with_quarantine(spark, tiny_dir, scratch_dir):
+    result = cli.main(["load-raw", "--tables", tiny_dir, "--namespace", "cli_raw",
+                       "--location", os.path.join(scratch_dir, "raw"), "--quarantine"], spark=spark)
+    written = {r["table_name"]: r["rows"] for r in result.collect()}
+    assert set(written) == {"customers", "pos_details", "sales", "weather_data"}
+    assert written["sales"] > 0
