@@ -20,6 +20,8 @@ _ARROW = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
+    "array<bigint>": pa.list_(pa.int64()),
+    "array<binary>": pa.list_(pa.binary()),
 }
 
 
