@@ -1,9 +1,9 @@
-"""Approximate nearest neighbours by cosine, in a graph built by NN-descent.
+"""Nearest neighbours by cosine: a set of queries against all vectors, in blocks.
 
-Vectors first get neighbours from slices of a few random orderings. Then, in
-each pass, all neighbours of a vector are introduced to each other, and every
-vector keeps its nearest. Queries walk the finished graph greedily. Equal
-vectors are one node of the graph, so copies cannot crowd out neighbours.
+Queries and vectors are dealt into blocks of bounded size. Each pair of a
+query block and a vector block is one product of two matrices, of which every
+query keeps its best rows. Equal vectors are compared once, however many rows
+have them.
 """
 
 from __future__ import annotations
@@ -17,21 +17,11 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-#: Neighbours that a vector keeps in the graph; as many may point to it in a pass.
-NEIGHBOURS = 16
-#: Random orderings that the first neighbours come from, and vectors in a slice.
-ORDERINGS = 4
-SLICE = 512
-PASSES = 4
-#: New neighbours that one introduction can bring a vector.
-INTRODUCED = 4
-#: Best candidates that a query keeps, those it walks on from in a step, and steps.
-BEAM = 48
-WALKED = 12
-STEPS = 4
-SEED = 5
-
-_LINKS = "node bigint, other bigint, score double"
+#: Rows in a block, about.
+QUERY_ROWS = 2_048
+VECTOR_ROWS = 8_192
+#: Different vectors that a query keeps beyond those asked for, so that rounding cannot cost one.
+SPARE = 4
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -41,125 +31,28 @@ def usable(vectors: DataFrame) -> DataFrame:
         ~F.exists("embedding", bad) & F.exists("embedding", lambda x: x != 0))
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two arrays of numbers in double precision."""
-    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")),
-                                   F.lit(0.0), lambda total, value: total + value)
-    return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
-
-
-def nearest(links: DataFrame, keep: int, group: str = "node") -> DataFrame:
-    """The ``keep`` best different links of each group, ties to the smaller other."""
-    ranked = Window.partitionBy(group).orderBy(F.desc("score"), "other")
-    return (links.groupBy(group, "other").agg(F.max("score").alias("score"))
-            .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= keep).drop("place"))
-
-
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Unit vectors of an array column, one per row."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    found = np.asarray(column.flatten(), dtype=np.float32).reshape(len(column), -1)
-    return found / np.maximum(np.linalg.norm(found.astype(np.float64), axis=1, keepdims=True), 1e-300).astype(np.float32)
-
-
-def _best_links(nodes: np.ndarray, vectors: np.ndarray, keep: int) -> pa.RecordBatch:
-    """For each of some vectors its ``keep`` nearest of the others."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    keep = min(keep, len(nodes) - 1)
-    best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep] if keep else np.zeros((len(nodes), 0), np.int64)
-    rows = np.repeat(np.arange(len(nodes)), keep)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(nodes[rows]), pa.array(nodes[best.ravel()]), pa.array(scores[rows, best.ravel()].astype(np.float64))],
-        names=["node", "other", "score"])
-
-
-def first_links(nodes: DataFrame) -> DataFrame:
-    """Neighbours from slices of vectors that follow each other along random directions."""
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
-                yield _best_links(np.asarray(part.column("node")), _matrix(part.column("embedding")), NEIGHBOURS)
-
-    found = None
-    for turn in range(ORDERINGS):
-        # The signs along some directions, then the place along one more, as a sortable key.
-        place = lambda k: F.aggregate(
-            F.transform("embedding", lambda x, i: x * (F.pmod(F.xxhash64(i, F.lit(SEED), F.lit(turn), F.lit(k)), F.lit(2001)) - 1000)),
-            F.lit(0.0), lambda total, value: total + value)
-        keys = [*((place(k) > 0).cast("int") for k in range(5)), place(5)]
-        ordered = nodes.withColumn("key", F.struct(*keys)).repartitionByRange("key").sortWithinPartitions("key")
-        links = ordered.select("node", "embedding").mapInArrow(near, _LINKS)
-        found = links if found is None else found.union(links)
-    return nearest(found, NEIGHBOURS)
-
-
-def introduce(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One pass of NN-descent: neighbours of a vector meet, and all keep their nearest."""
-    back = Window.partitionBy("node").orderBy(F.xxhash64("other"), "other")
-    pointed = graph.select(F.col("other").alias("node"), F.col("node").alias("other")).withColumn(
-        "place", F.row_number().over(back)).where(F.col("place") <= NEIGHBOURS).drop("place")
-    circle = graph.select("node", "other").union(pointed).distinct().withColumnRenamed("node", "pivot")
-    guests = circle.join(nodes.withColumnRenamed("node", "other"), "other").select("pivot", "other", "embedding")
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in (*batches, None):
-            if batch is not None and not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([*rest, batch] if batch is not None else rest) if rest or batch is not None else None
-            if table is None:
-                return
-            pivots = np.asarray(table["pivot"])
-            edges = np.flatnonzero(np.diff(pivots)) + 1
-            whole = len(pivots) if batch is None else (edges[-1] if len(edges) else 0)
-            rest = table.slice(whole).combine_chunks().to_batches()
-            if whole:
-                others, vectors = np.asarray(table["other"]), _matrix(table["embedding"])
-                bounds = [0, *edges[edges < whole].tolist(), whole]
-                met = [_best_links(others[a:b], vectors[a:b], INTRODUCED) for a, b in zip(bounds, bounds[1:]) if b - a > 1]
-                if met:
-                    yield pa.Table.from_batches(met).combine_chunks().to_batches()[0]
-
-    met = guests.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(meet, _LINKS)
-    return nearest(graph.union(met), NEIGHBOURS)
-
-
-def build_graph(nodes: DataFrame, passes: int = PASSES) -> DataFrame:
-    """(node, other, score): the neighbour graph of ``nodes`` (node, embedding)."""
-    graph = materialize(first_links(nodes), "graph")
-    for _ in range(passes):
-        graph = materialize(introduce(graph, nodes), "graph")
-    return graph
-
-
-def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, steps: int = STEPS) -> DataFrame:
-    """(query, other, score): the best nodes that each query meets on its walk.
-
-    ``queries`` has query, start (its node) and embedding. The walk begins at
-    the start and its neighbours and goes on from the best nodes not left yet.
-    """
-    targets = nodes.select(F.col("node").alias("other"), F.col("embedding").alias("other_embedding"))
-    onward = graph.select(F.col("node").alias("other"), F.col("other").alias("next"))
-
-    def scored(steps_: DataFrame) -> DataFrame:
-        return steps_.join(queries.select("query", "embedding"), "query").join(targets, "other").select(
-            "query", "other", cosine(F.col("embedding"), F.col("other_embedding")).alias("score"))
-
-    begin = queries.select("query", F.col("start").alias("other"))
-    met = begin.union(begin.join(onward, "other").select("query", "next"))
-    beam = materialize(scored(met).withColumn("left", F.lit(False)), "walk")
-    for _ in range(steps):
-        order = Window.partitionBy("query").orderBy("left", F.desc("score"), "other")
-        marked = beam.withColumn("now", ~F.col("left") & (F.row_number().over(order) <= WALKED))
-        new = (marked.where("now").join(onward, "other").select("query", F.col("next").alias("other")).distinct()
-               .join(beam.select("query", "other"), ["query", "other"], "left_anti"))
-        both = marked.select("query", "other", "score", (F.col("left") | F.col("now")).alias("left")).union(
-            scored(new).withColumn("left", F.lit(False)))
-        best = Window.partitionBy("query").orderBy(F.desc("score"), "other")
-        beam = materialize(both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= BEAM).drop("place"), "walk")
-    return beam.drop("left")
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    """An array column as a matrix in double precision."""
+    return np.array(column.to_pylist(), dtype=np.float64)
+
+
+def _best_of_block(keep: int):
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        asked = np.asarray(rows["asks"])
+        ids, vectors = np.asarray(rows["id"]), _vectors(rows["embedding"])
+        lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        queries, others = np.flatnonzero(asked), np.flatnonzero(~asked)
+        unit = vectors / lengths[:, None]
+        many = min(keep, len(others))
+        for at in range(0, len(queries) if many else 0, 256):
+            some = queries[at:at + 256]
+            near = np.argpartition(-(unit[some] @ unit[others].T), many - 1, axis=1)[:, :many]
+            q, o = np.repeat(some, many), others[near.ravel()]
+            # Row by row, so that equal vectors get equal scores.
+            score = (vectors[q] * vectors[o]).sum(axis=1) / (lengths[q] * lengths[o])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[q], ids[o], score)], names=["query", "node", "score"])
+    return best
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
@@ -174,15 +67,23 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
     # Of equal vectors, no more than these can be among anyone's nearest.
     members = materialize(rows.withColumn("place", F.row_number().over(same.orderBy("vec_id"))).where(
         F.col("place") <= count + 1).withColumn("node", F.min("vec_id").over(same)), "vectors")
-    nodes = members.where("place = 1").select("node", "embedding")
-    graph = build_graph(nodes)
-    asked = rows.where(is_query).withColumnRenamed("vec_id", "query")
-    queries = materialize(asked.join(nodes, "embedding").select("query", F.col("node").alias("start"), "embedding"), "queries")
-    found = search(queries, graph, nodes).withColumnRenamed("other", "node").join(
-        members.select("node", F.col("vec_id").alias("other")), "node").where("other <> query")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "other")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
-        F.col("query").alias("query_id"), "rank", F.col("other").alias("vec_id"), "score")
+    nodes = members.where("place = 1").select(F.col("node").alias("id"), "embedding")
+    queries = rows.where(is_query).select(F.col("vec_id").alias("id"), "embedding")
+    query_blocks, node_blocks = (max(1, -(-table.count() // size)) for table, size in
+                                 ((queries, QUERY_ROWS), (nodes, VECTOR_ROWS)))
+
+    def dealt(table: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("query_block", "node_block") if asks else ("node_block", "query_block")
+        counts = (query_blocks, node_blocks) if asks else (node_blocks, query_blocks)
+        return table.select(F.lit(asks).alias("asks"), "id", "embedding", F.pmod(F.xxhash64("id"), F.lit(counts[0])).alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(counts[1] - 1))).cast("bigint").alias(other))
+
+    found = dealt(queries, True).unionByName(dealt(nodes, False)).groupBy("query_block", "node_block").applyInArrow(
+        _best_of_block(count + 1 + SPARE), "query bigint, node bigint, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return (found.join(members.select("node", "vec_id"), "node").where("vec_id <> query")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+            .select(F.col("query").alias("query_id"), "rank", "vec_id", "score"))
 
 
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
