@@ -27,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces with more bytes than this are encoded one by one.
 WIDEST_ROW = 256
 #: Encoded pieces that a task remembers; it then starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 _NONE = np.int64(1 << 40)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -63,7 +63,6 @@ class PairRanks:
         keys = np.fromiter(found, np.int64, len(found))
         ranks = np.fromiter(found.values(), np.int64, len(found))
         slots = self._slot(keys)
-        self.probes = 0
         while len(keys):
             free = self.keys[slots] == -1
             self.keys[slots[free]] = keys[free]
@@ -71,27 +70,34 @@ class PairRanks:
             placed = ~left
             self.ranks[slots[placed]] = ranks[placed]
             keys, ranks, slots = keys[left], ranks[left], (slots[left] + 1) & self.mask
-            self.probes += 1
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.view(np.uint64) * _SPREAD) >> self.shift).astype(np.int64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair; a very large number for pairs that do not merge."""
-        keys = np.ascontiguousarray((left << 20) | right)
+        keys = np.where((left < 0) | (right < 0), -2, (left << 20) | right)
         slots = self._slot(keys)
-        ranks = np.where(self.keys[slots] == keys, self.ranks[slots], _NONE)
-        for _ in range(self.probes - 1):
-            slots = (slots + 1) & self.mask
-            np.copyto(ranks, self.ranks[slots], where=self.keys[slots] == keys)
-        return np.where((left < 0) | (right < 0), _NONE, ranks)
-
-
-def encode_matrix(rows: np.ndarray, pairs: PairRanks) -> list[list[int]]:
-    """Token ids of each row of byte tokens; rows are filled up with -1."""
+        there = self.keys[slots]
+        ranks = np.where(there == keys, self.ranks[slots], _NONE)
+        # Go on only where another pair took the place.
+        left_over = np.flatnonzero((there != keys) & (there >= 0) & (keys >= 0))
+        while len(left_over):
+            slots[left_over] = (slots[left_over] + 1) & self.mask
+            there = self.keys[slots[left_over]]
+            hit = there == keys[left_over]
+            ranks[left_over[hit]] = self.ranks[slots[left_over[hit]]]
+            left_over = left_over[~hit & (there >= 0)]
+        return ranks
+
+
+def encode_matrix(rows: np.ndarray, ranks: np.ndarray, pairs: PairRanks) -> list[list[int]]:
+    """Token ids of each row of byte tokens; rows are filled up with -1.
+
+    ``ranks`` holds the rank of every pair of neighbours.
+    """
     done: list[list[int]] = [[]] * len(rows)
     number = np.arange(len(rows))
-    ranks = pairs.find(rows[:, :-1], rows[:, 1:])
     while len(rows):
         at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), dtype=np.int64)
         least = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), _NONE)
@@ -108,10 +114,10 @@ def encode_matrix(rows: np.ndarray, pairs: PairRanks) -> list[list[int]]:
         rows = np.take_along_axis(rows, columns + (columns > at[:, None]), axis=1)
         columns = columns[:-1]
         ranks = np.take_along_axis(ranks, columns + (columns >= at[:, None]), axis=1)
-        for place in (at - 1, at):
-            some = np.flatnonzero((place >= 0) & (place < ranks.shape[1]))
-            place = place[some]
-            ranks[some, place] = pairs.find(rows[some, place], rows[some, place + 1])
+        some, place = np.concatenate([each, each]), np.concatenate([at - 1, at])
+        inside = (place >= 0) & (place < ranks.shape[1])
+        some, place = some[inside], place[inside]
+        ranks[some, place] = pairs.find(rows[some, place], rows[some, place + 1])
     return done
 
 
@@ -144,6 +150,9 @@ class Codec:
         self.tokens, self.pairs = tokens, pairs
         self.ids = {token: i for i, token in enumerate(tokens) if token}
         self.bytes = np.array([self.ids.get(bytes([b]), -1) for b in range(256)], dtype=np.int64)
+        left, right = np.repeat(self.bytes, 257), np.tile(np.append(self.bytes, -1), 256)
+        #: Ranks of all pairs of single bytes; the last column is for the end of a piece.
+        self.byte_pairs = pairs.find(left, right)
         self.split = regex.compile(split)
         self.known: dict[str, list[int]] = {}
 
@@ -162,8 +171,10 @@ class Codec:
         for width, chosen in by_length.items():
             filled = np.frombuffer(b"".join(pieces[i].ljust(width, b"\0") for i in chosen), np.uint8)
             lengths = np.array([len(pieces[i]) for i in chosen])
-            rows = np.where(np.arange(width) < lengths[:, None], self.bytes[filled.reshape(-1, width)], -1)
-            for i, ids in zip(chosen, encode_matrix(rows, self.pairs)):
+            used, filled = np.arange(width) < lengths[:, None], filled.reshape(-1, width).astype(np.int64)
+            ranks = self.byte_pairs[filled[:, :-1] * 257 + np.where(used[:, 1:], filled[:, 1:], 256)]
+            ranks[~used[:, :-1]] = _NONE
+            for i, ids in zip(chosen, encode_matrix(np.where(used, self.bytes[filled], -1), ranks, self.pairs)):
                 found[i] = ids
         return found
 

@@ -76,7 +76,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
         own, other = ("query_block", "node_block") if asks else ("node_block", "query_block")
         counts = (query_blocks, node_blocks) if asks else (node_blocks, query_blocks)
         return table.select(F.lit(asks).alias("asks"), "id", "embedding", F.pmod(F.xxhash64("id"), F.lit(counts[0])).alias(own),
-                            F.explode(F.sequence(F.lit(0), F.lit(counts[1] - 1))).cast("bigint").alias(other))
+                            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(counts[1] - 1).cast("bigint"))).alias(other))
 
     found = dealt(queries, True).unionByName(dealt(nodes, False)).groupBy("query_block", "node_block").applyInArrow(
         _best_of_block(count + 1 + SPARE), "query bigint, node bigint, score double")

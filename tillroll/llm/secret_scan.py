@@ -28,6 +28,8 @@ PATTERNS = (
     ("access", re.compile(r"(AKIA[A-Z0-9]+)"), 18),
     ("hex", re.compile(r"([0-9a-f]{16,})"), 16),
 )
+#: Every match of the first pattern contains one of these.
+_NAMES = ("password", "passwd", "secret", "token", "api")
 LEARNED = "learned"
 _RANK = {kind: i for i, (kind, _, _) in enumerate(PATTERNS)} | {LEARNED: len(PATTERNS)}
 
@@ -49,8 +51,10 @@ FILES = 4
 
 def base_spans(text: str) -> list[tuple[int, int, str, int]]:
     """(start, rank, kind, end) of the fixed patterns' matches; ``end`` is exclusive."""
-    found = []
+    found, lowered = [], text.lower()
     for rank, (kind, pattern, least) in enumerate(PATTERNS):
+        if kind == "assign" and not any(name in lowered for name in _NAMES):
+            continue
         for m in pattern.finditer(text):
             if len(m[m.lastindex]) >= least:
                 found.append((m.start(), rank, kind, m.end()))
@@ -101,10 +105,21 @@ class Field:
         found[:-1] += self.after[near[1:]]
         return found
 
-    def may_hold(self, scores: np.ndarray) -> np.ndarray:
-        """False for tokens that no best path can tag other than outside, unless a neighbour is True."""
-        slack = 2 * max(0.0, float(self.step[np.isfinite(self.step)].max() - self.step[OUT, OUT]))
-        return scores[:, 1:].max(axis=1) - scores[:, OUT] + slack > 0
+    def may_hold(self, codes: np.ndarray, file: int) -> np.ndarray:
+        """Tokens that could be part of a secret.
+
+        Any path through a secret gains no more on a token than the advantage
+        here, which counts a neighbour only where it helps, as lines may end
+        between. Where no token has any, the best path stays outside.
+        """
+        near = _context(codes)
+        lead = lambda part: (part[:, 1:] - part[:, :1]).max(axis=1)
+        steps = self.step[np.isfinite(self.step)]
+        found = lead(self.own)[codes] + lead(self.file)[file] + 2 * max(0.0, float(steps.max() - self.step[OUT, OUT]))
+        found[1:] += np.maximum(lead(self.before), 0)[near[:-1]]
+        found[2:] += np.maximum(lead(self.second_before), 0)[near[:-2]]
+        found[:-1] += np.maximum(lead(self.after), 0)[near[1:]]
+        return found > 0
 
 
 def _context(codes: np.ndarray) -> np.ndarray:
@@ -240,24 +255,21 @@ class Scanner:
             self.known[token] = token_code(token)
         codes = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
         file = file_code(text)
-        # Across line ends neighbours differ, so every kind of neighbour counts here.
-        field = self.field
-        most = [(part[:, 1:] - part[:, :1]).max(initial=0) for part in (field.before, field.second_before, field.after)]
-        if not field.may_hold(field.own[codes] + field.file[file] + [0, sum(most), sum(most)]).any():
+        likely = self.field.may_hold(codes, file)
+        if not likely.any():
             return []
-        found, at = [], 0
+        found, at, seen = [], 0, 0
         for line in text.split("\n"):
             marks = list(_TOKEN.finditer(line))
-            if marks:
-                scores = field.scores(np.array([self.known[m[0]] for m in marks]), file)
-                if field.may_hold(scores).any():
-                    tags = decode(scores, field.step)
-                    for i, tag in enumerate(tags):
-                        if tag == BEGIN:
-                            found.append((at + marks[i].start(), at + marks[i].end()))
-                        elif tag == INSIDE:
-                            found[-1] = (found[-1][0], at + marks[i].end())
+            if likely[seen:seen + len(marks)].any():
+                tags = decode(self.field.scores(codes[seen:seen + len(marks)], file), self.field.step)
+                for mark, tag in zip(marks, tags):
+                    if tag == BEGIN:
+                        found.append((at + mark.start(), at + mark.end()))
+                    elif tag == INSIDE:
+                        found[-1] = (found[-1][0], at + mark.end())
             at += len(line) + 1
+            seen += len(marks)
         return found
 
     def scan(self, text: str) -> list[tuple[int, int, str, int]]:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Texts handed to the function at once, so that only these exist as Python objects.
-SLICE_ROWS = 64
+#: Bytes of text handed to the function at once, about, so that only these exist as Python objects.
+SLICE_BYTES = 1 << 20
 
 _ARROW = {
     "bigint": pa.int64(),
@@ -54,9 +56,12 @@ def map_texts(rows: DataFrame, text: str,
         measure = prepare()
         for batch in batches:
             found = []
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.column(0).slice(at, SLICE_ROWS).to_pylist()
-                found.extend(measure([data or b"" for data in part]))
+            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(0)), 0), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(sizes.cumsum() // SLICE_BYTES)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                part = batch.column(0).slice(start, end - start).to_pylist()
+                if part:
+                    found.extend(measure([data or b"" for data in part]))
             values = zip(*found) if found else ([] for _ in kinds)
             made = [pa.array(list(v), type=kind) for v, kind in zip(values, kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *made], names=names)
