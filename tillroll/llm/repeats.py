@@ -4,8 +4,9 @@ A text is a sequence of units (bytes or words). Every window of ``span`` units
 chooses the gram of least hash inside it as its anchor, so equal windows have
 equal anchors. Grams that anchor windows in one place only are put aside. For
 the others, the windows of one anchor make a piece of text of a few hundred
-units. Equal pieces are counted, not compared; what is left to the caller's
-matcher are the different pieces of one anchor.
+units. Equal pieces are counted, not compared. Different pieces can share a
+window only if they also share half of what the window has beside the anchor,
+on its left or on its right; the caller's matcher gets groups that do.
 
 Texts with the same units are handled as one text with several copies.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.texts import map_texts
 from tillroll.session import materialize
 
-#: Different pieces of one anchor that a matcher gets, at most; with more, windows are counted one by one.
+#: Different pieces that a matcher gets at once, at most; of larger groups, windows are counted one by one.
 MAX_PIECES = 64
 
 #: Bits that hold a place in a text, beside the upper bits of a hash.
@@ -90,18 +91,30 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def anchored_runs(codes: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, number of windows, anchor hash) of the runs of windows with one anchor.
+def anchored_runs(codes: np.ndarray, unit: Unit) -> tuple[np.ndarray, ...]:
+    """(first window, number of windows, anchor hash, anchor place) of the runs of windows with one anchor.
 
     The anchor is the leftmost gram whose hash has the least upper bits.
     """
     if len(codes) < unit.span:
-        return (np.zeros(0, dtype=np.int64),) * 3
+        return (np.zeros(0, dtype=np.int64),) * 4
     hashes = rolling(codes, unit.gram)
     ranked = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     places = (sliding_min(ranked, unit.span - unit.gram + 1) & _PLACE).astype(np.int64)
     starts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
-    return starts, np.diff(starts, append=len(places)), hashes[places[starts]].view(np.int64)
+    return starts, np.diff(starts, append=len(places)), hashes[places[starts]].view(np.int64), places[starts]
+
+
+def side_hashes(codes: np.ndarray, places: np.ndarray, starts: np.ndarray, windows: np.ndarray,
+                unit: Unit) -> list[np.ndarray]:
+    """Hashes of the anchors at ``places`` with the units on their left, and with those on their right.
+
+    They never reach beyond the piece, so equal pieces have equal hashes.
+    """
+    half = (unit.span - unit.gram) // 2
+    hashes = rolling(codes, unit.gram + half, 3).view(np.int64)
+    last = starts + windows - 1 + unit.span - unit.gram - half
+    return [hashes[np.maximum(places - half, starts)], hashes[np.minimum(places, last)]]
 
 
 def outline(documents: DataFrame, unit: Unit) -> DataFrame:
@@ -131,7 +144,7 @@ def candidate_pieces(documents: DataFrame, texts: DataFrame, unit: Unit) -> Data
     """Per text with anchors that occur elsewhere: number, least_id, text, and its pieces with those anchors.
 
     The pieces come as arrays of one length: first window, number of windows,
-    text and anchor.
+    text, anchor, and the hashes of the anchor with either side.
     """
     grams = texts.select("number", F.explode("anchors").alias("anchor"))
     repeated = grams.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
@@ -149,18 +162,24 @@ def candidate_pieces(documents: DataFrame, texts: DataFrame, unit: Unit) -> Data
                 head, _, data = job.partition(b"\n")
                 units = unit.split(data)
                 if hashlib.sha256(unit.join(units)).hexdigest().encode() != head[:64]:
-                    found.append(([], [], [], []))  # another text under the same id
+                    found.append(([],) * 6)  # another text under the same id
                     continue
-                starts, windows, anchors = anchored_runs(unit.codes(units), unit)
+                codes = unit.codes(units)
+                starts, windows, anchors, places = anchored_runs(codes, unit)
                 some = np.isin(anchors, np.array(head[64:].split(b","), dtype=np.int64))
+                if not some.any():
+                    found.append(([],) * 6)
+                    continue
                 starts, windows = starts[some], windows[some]
                 found.append((starts, windows, [unit.join(units[a:a + n - 1 + unit.span])
-                                                for a, n in zip(starts.tolist(), windows.tolist())], anchors[some]))
+                                                for a, n in zip(starts.tolist(), windows.tolist())], anchors[some],
+                              *side_hashes(codes, places[some], starts, windows, unit)))
             return found
         return cut
 
     return materialize(map_texts(joined, "job", prepare, [
-        ("starts", "array<bigint>"), ("sizes", "array<bigint>"), ("pieces", "array<binary>"), ("anchors", "array<bigint>")],
+        ("starts", "array<bigint>"), ("sizes", "array<bigint>"), ("pieces", "array<binary>"), ("anchors", "array<bigint>"),
+        ("lefts", "array<bigint>"), ("rights", "array<bigint>")],
         keep=("number", "least_id", "text")).where(F.size("starts") > 0).dropDuplicates(["number"]), "pieces")
 
 
@@ -172,16 +191,20 @@ def repeated_windows(pieces: DataFrame, unit: Unit, match: Match, count_copies:
 
     A range is ``first:count``, or single windows joined by commas. With
     ``count_copies`` any other place counts, otherwise only texts with a
-    smaller least_id. ``match`` gets the different pieces of one anchor with
+    smaller least_id. ``match`` gets different pieces that share a side, with
     their least ids, and returns for each piece the windows that repeat one of
     another piece in that sense.
     """
-    placed = pieces.select("number", "least_id", F.inline(F.arrays_zip("starts", "sizes", "pieces", "anchors"))).toDF(
-        "number", "least_id", "start", "size", "piece", "anchor").withColumn("piece_hash", F.xxhash64("piece", "anchor"))
+    placed = pieces.select("number", "least_id", F.inline(F.arrays_zip(
+        "starts", "sizes", "pieces", "anchors", "lefts", "rights"))).toDF(
+        "number", "least_id", "start", "size", "piece", "anchor", "left", "right").withColumn("piece_hash", F.xxhash64("piece", "anchor"))
     different = materialize(placed.groupBy("anchor", "piece_hash", "piece").agg(
-        F.min("least_id").alias("least_id"), F.count("*").alias("times")), "pieces")
-    many = different.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    sized = different.join(many.where("kinds > 1"), "anchor")
+        F.min("least_id").alias("least_id"), F.count("*").alias("times"),
+        F.first("left").alias("left"), F.first("right").alias("right")), "pieces")
+    sides = different.select("anchor", "piece_hash", "piece", "least_id", "times", F.explode(
+        F.array_distinct(F.array("left", "right"))).alias("side"))
+    many = sides.groupBy("side").agg(F.count("*").alias("kinds"))
+    sized = sides.join(many.where("kinds > 1"), "side")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches))
@@ -191,9 +214,9 @@ def repeated_windows(pieces: DataFrame, unit: Unit, match: Match, count_copies:
             names=["anchor", "piece_hash", "windows"])
 
     schema = "anchor bigint, piece_hash bigint, windows array<bigint>"
-    matched = sized.where(F.col("kinds") <= MAX_PIECES).select("anchor", "piece_hash", "piece", "least_id").groupBy(
-        "anchor").applyInArrow(compare, schema)
-    counted = _count_windows(sized.where(F.col("kinds") > MAX_PIECES), unit, count_copies)
+    matched = sized.where(F.col("kinds") <= MAX_PIECES).select("side", "anchor", "piece_hash", "piece", "least_id").groupBy(
+        "side").applyInArrow(compare, schema)
+    counted = _count_windows(sized.where(F.col("kinds") > MAX_PIECES).drop("side", "kinds").distinct(), unit, count_copies)
     results = materialize(matched.union(counted).where(F.size("windows") > 0), "windows")
     # A piece that occurs again is repeated as a whole, but for its place in the text of least id
     # where only smaller ids count.
@@ -207,7 +230,7 @@ def repeated_windows(pieces: DataFrame, unit: Unit, match: Match, count_copies:
 
 
 def _count_windows(pieces: DataFrame, unit: Unit, count_copies: bool) -> DataFrame:
-    """The windows of ``pieces`` that occur elsewhere, by counting every window of an anchor with many pieces."""
+    """The windows of ``pieces`` that occur elsewhere, by counting every window of those in large groups."""
     def prepare():
         def hashes(texts: list[bytes]) -> list[tuple]:
             codes = [unit.codes(unit.split(data)) for data in texts]
