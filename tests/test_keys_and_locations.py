@@ -194,3 +194,16 @@ def test_line_ranks_for_a_customer_spanning_partitions(spark):
     assert {r["draws"] for r in hot.collect()} == {sum(1 for x in rows if x[1] == 7 and x[0] is not None)}
     nobody = ranked.filter("customer_id IS NULL").collect()
     assert [r["line_no"] for r in nobody] == [1]
+
+
+def test_ranking_keeps_every_line_with_more_columns_and_no_reuse(spark):
+    lines = spark.range(20_000).selectExpr(
+        "id % 7 customer_id", "timestamp_ntz '2023-01-01 00:00:00' landed_at", "'f' source_file", "id order_id",
+        "id % 3 product_id", "1 quantity", "1.0D price", "'2023-01-01' order_date", "uuid() note")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = locations.rank_lines_per_customer(lines, parts=8)
+        found = ranked.groupBy("customer_id").agg(F.count("*"), F.count_distinct("line_no"), F.max("line_no")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert len(found) == 7 and sum(r[1] for r in found) == 20_000 and all(r[1] == r[2] == r[3] for r in found)

@@ -9,6 +9,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.helpers import normalized
 
@@ -313,3 +314,13 @@ def test_replace_keeps_the_previous_version(spark, warehouse):
     assert [tuple(r) for r in warehouse.read("readings").collect()] == [(2, 3.0)]
     assert [tuple(r) for r in spark.read.parquet(old_location).collect()] == [(1, 2.0)]
     assert new_location != old_location
+
+
+def test_csv_with_repeated_header_and_tabs_gives_each_line_once(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "repeated")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as out:
+        out.write("id,day\n1,\t2023-01-05\t\n\t\nid,day\n2,2023-01-06\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType())])
+    rows = files.read_csv_by_header(spark, folder, schema).rows.collect()
+    assert sorted((r["id"], str(r["day"])) for r in rows) == [(1, "2023-01-05"), (2, "2023-01-06")]

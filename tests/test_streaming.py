@@ -59,6 +59,19 @@ def test_monthly_revenue_counts_late_lines(spark, scratch_dir):
     assert got == [(2022, 6, 1, 4.0), (2023, 11, 1, 2.5), (2023, 12, 3, 26.25)]
 
 
+def test_lines_that_land_late_count_once(spark, scratch_dir):
+    landing, out, checkpoint = _paths(scratch_dir)
+    months, other = os.path.join(scratch_dir, "months"), os.path.join(scratch_dir, "other")
+    late = (9, 7, 3, 1, 5.0, "2023-11-20", "f0.csv", _ts(1))
+    waves = ([(8, 7, 3, 1, 2.0, "2023-12-06", "f1.csv", _ts(6))], [late], [late, (10, 7, 3, 1, 1.0, "2023-12-07", "f2.csv", _ts(7))])
+    for wave in waves:
+        _land(spark, wave, landing)
+        sales.start_sales_ingest(spark, landing, out, checkpoint).awaitTermination()
+        sales.start_monthly_revenue(spark, landing, months, other).awaitTermination()
+    assert sorted(r["order_id"] for r in sales.read_ingested(spark, out).collect()) == [8, 9, 10]
+    assert sorted(map(tuple, sales.read_monthly_revenue(spark, months).collect())) == [(2023, 11, 1, 5.0), (2023, 12, 2, 3.0)]
+
+
 def _body(temp: float, desc: str = "clear sky", complete: bool = True) -> str:
     wind = '"wind": {"speed": 3, "deg": 90}' if complete else '"wind": {"speed": 3}'
     return ('{"weather": [{"id": 800, "main": "Clear", "description": "%s", "icon": "01d"}], '

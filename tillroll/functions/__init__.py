@@ -5,8 +5,6 @@ whole-stage code generation and runs on the executors.
 """
 
 from tillroll.functions.dates import (
-    calendar_parts,
-    quarter_of_month,
     strict_iso_date,
     trimmed_blank,
 )
@@ -22,13 +20,11 @@ from tillroll.functions.text import number_label, over_length
 __all__ = [
     "REGION_BOX",
     "box_point",
-    "calendar_parts",
     "line_revenue",
     "money",
     "money_to_double",
     "number_label",
     "over_length",
-    "quarter_of_month",
     "round_half_even",
     "strict_iso_date",
     "trimmed_blank",

@@ -13,10 +13,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(text: Column | str) -> Column:
+    """The text without white space at either end: spaces, tabs, line ends."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def trimmed_blank(text: Column | str) -> Column:
     """True when the text is NULL, empty or only white space."""
     t = _col(text)
-    return t.isNull() | (F.trim(t) == F.lit(""))
+    return t.isNull() | (strip_space(t) == F.lit(""))
 
 
 def strict_iso_date(text: Column | str) -> Column:
@@ -25,17 +30,6 @@ def strict_iso_date(text: Column | str) -> Column:
     Impossible dates such as ``2023-02-30`` and other layouts such as
     ``31/12/2023`` or ``NA`` give NULL instead of failing the query.
     """
-    t = F.trim(_col(text))
+    t = strip_space(text)
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
-
-def quarter_of_month(month: Column | str) -> Column:
-    """Calendar quarter 1-4 of a month number 1-12."""
-    m = _col(month)
-    return ((m - F.lit(1)) / F.lit(3)).cast("int") + F.lit(1)
-
-
-def calendar_parts(date: Column | str) -> dict[str, Column]:
-    """Year, month and quarter of a date, as integers."""
-    d = _col(date)
-    return {"year": F.year(d), "month": F.month(d), "quarter": F.quarter(d)}

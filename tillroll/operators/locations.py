@@ -156,9 +156,10 @@ def rank_lines_per_customer(lines: DataFrame, order: tuple[str, ...] = LINE_ORDE
     """
     keys = [F.asc_nulls_first(k) for k in ("customer_id", *order)]
     n_parts = parts or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    located = (lines.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
+    # Stored, since a second computation could draw other partition bounds.
+    located = materialize(lines.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_pos", F.monotonically_increasing_id()), "ranked-lines")
     blocks = located.groupBy("_part", "customer_id").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"),
         F.count("order_id").alias("_with_order"))

@@ -8,8 +8,6 @@ ids by exact coordinate equality, and fill the columns a batch leaves out.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +34,7 @@ SALES_FACT_COLUMNS = ("order_id", "customer_id", "product_id", "pos_id", "price"
                       "order_date")
 LOCATION = ("latitude", "longitude")
 #: End of validity given to new points of sale (the table's default).
-DEFAULT_EFF_END = _dt.datetime(1900, 1, 1)
+DEFAULT_EFF_END = "1900-01-01 00:00:00"
 
 
 def wide_customers(wide: DataFrame) -> DataFrame:

@@ -96,12 +96,14 @@ def enrich_pos_weather(pos: DataFrame, payloads: DataFrame) -> WeatherEnrichment
     its (request_lat, request_lon). ``temp_feels_like`` repeats ``temp`` and
     ``dt`` is the time the response was fetched, as the weather table has
     always been loaded. Rows are distinct over all their columns.
-    Responses that failed or lack a field are returned in
+    Responses that failed or lack a field, the condition's texts among them, are returned in
     ``rejected_payloads`` with a reason, and points of sale left without a
     reading in ``pos_without_weather``.
     """
     keyed_pos = pos.select(F.col("id").alias("pos_id"), *request_location())
     parsed = parse_weather_payloads(payloads)
+    parsed = parsed.withColumn("complete", F.col("complete") & F.col("weather").isNotNull()
+                               & F.col("weather_des").isNotNull())
     usable = parsed.filter("complete")
     rows = usable.join(keyed_pos, ["request_lat", "request_lon"]).select(
         "pos_id", "weather", "weather_des", "temp", F.col("temp").alias("temp_feels_like"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.dates import strict_iso_date
 from tillroll.operators import diagnostics, keys, locations, normalize, quality, weather
 from tillroll.session import materialize, work_dir
 from tillroll.sources.tables import read_table
@@ -294,7 +295,7 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     sales = located.join(pos_of, list(normalize.LOCATION)).select(
         "order_id", "customer_id", "product_id", "pos_id", "price",
         F.col("quantity").alias("qty"),
-        F.to_date(F.trim(F.col("order_date")), "yyyy-MM-dd").alias("order_date")).distinct()
+        strict_iso_date("order_date").alias("order_date")).distinct()
     fresh_sales = materialize(not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL),
                               "new-sales")
     sales_written = fresh_sales.count()

@@ -1,10 +1,11 @@
 """Streaming ingest of landed sales lines, and running revenue per month.
 
 Landed files are read as a stream. Exact repeats are dropped with
-checkpointed deduplication state; the watermark is on the landing time,
-which is part of the repeated row, so state for old landing times is
-evicted while an order dated long before it lands (a late line) is still
-kept and counted in its own month.
+checkpointed deduplication state. There is no watermark: a line counts
+however late it lands, and a repeat is dropped however late it comes. The
+state therefore holds one row per different line, spread over the shuffle
+partitions; long-running streams should keep it on disk, with
+``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider.
 
 Each micro-batch is written into a folder named by its batch id, so a
 batch replayed after a restart replaces exactly its own earlier output:
@@ -37,19 +38,14 @@ LANDED_SALES_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType()),
 ])
 LANDED_COLUMNS = [f.name for f in LANDED_SALES_SCHEMA.fields]
-#: How long after a landing time an exact repeat may still arrive.
-DEFAULT_REPEAT_DELAY = "1 day"
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
-                  repeat_delay: str = DEFAULT_REPEAT_DELAY) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed lines as a stream, exact repeats dropped."""
     reader = spark.readStream.schema(LANDED_SALES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    timed = stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-    return timed.withWatermark("_landed", repeat_delay).dropDuplicates([*LANDED_COLUMNS, "_landed"])
+    return reader.parquet(landing_dir).dropDuplicates(LANDED_COLUMNS)
 
 
 def _epoch_dir(root: str, batch_id: int) -> str:
