@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql
 from tillroll.plans import landing, wide
+from tillroll.sources.tables import read_table
 
 CASES = [
     ("raw_lines_per_customer", landing.run_raw_lines_per_customer, landing.RAW_LINES_PER_CUSTOMER_SQL),
@@ -45,3 +46,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, run, sql):
 def test_latest_payload_matches_sql(spark, small_dir):
     assert_matches_sql(landing.run_weather_payload_latest(spark, small_dir),
                        landing.WEATHER_PAYLOAD_LATEST_SQL, small_dir, "weather_payload_latest")
+
+
+def test_rejected_responses_match_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_matches_sql(landing.run_weather_enrichment_rejects(spark, folder), landing.WEATHER_ENRICHMENT_REJECTS_SQL, folder)
+
+
+def test_new_locations_count_every_line_with_a_draw(spark, tiny_dir):
+    lines = read_table(spark, tiny_dir, "incoming_sales").where("customer_id is not null and order_id is not null").count()
+    found = landing.run_location_assignment_pos(spark, tiny_dir).collect()
+    assert sum(r["lines"] for r in found) == lines
+    assert len({(r["latitude"], r["longitude"]) for r in found}) == len(found)

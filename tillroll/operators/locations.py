@@ -205,3 +205,8 @@ def distinct_locations(located: DataFrame) -> DataFrame:
     """Distinct exact coordinate pairs of located lines: the new points of sale."""
     return (located.filter(F.col("latitude").isNotNull())
             .select("latitude", "longitude").distinct())
+
+
+def lines_per_location(located: DataFrame) -> DataFrame:
+    """Lines at each distinct location; lines without one are not counted."""
+    return located.where("latitude is not null").groupBy("latitude", "longitude").agg(F.count("*").alias("lines"))

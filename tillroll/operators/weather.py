@@ -120,6 +120,25 @@ def enrich_pos_weather(pos: DataFrame, payloads: DataFrame) -> WeatherEnrichment
     return WeatherEnrichment(rows, failed.unionByName(incomplete), missing)
 
 
+def rejected_responses(pos: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every landed response that gives no weather row, with the first reason.
+
+    Reasons: ``failed_status``, ``missing_body``, ``incomplete`` (no condition
+    with its texts, or a measurement missing) and ``no_pos`` (no point of sale
+    asks for this location). Repeated responses are all returned.
+    """
+    body = F.from_json(F.col("body"), WEATHER_BODY_SCHEMA)
+    first = F.get(body["weather"], 0)
+    needed = [first["main"], first["description"], body["main"]["temp"], body["main"]["temp_min"], body["main"]["temp_max"],
+              body["main"]["pressure"], body["main"]["humidity"], body["visibility"], body["wind"]["speed"], body["wind"]["deg"]]
+    incomplete = F.exists(F.array(*[value.isNull() for value in needed]), lambda missing: missing)
+    asked = pos.select(*request_location()).distinct().withColumn("asked", F.lit(True))
+    reason = (F.when(~F.col("status").eqNullSafe(200), "failed_status").when(F.col("body").isNull(), "missing_body")
+              .when(incomplete, "incomplete").when(F.col("asked").isNull(), "no_pos"))
+    return payloads.join(asked, ["request_lat", "request_lon"], "left").select(
+        "request_lat", "request_lon", "fetched_at", "status", reason.alias("reason")).where("reason is not null")
+
+
 def latest_usable_payload(parsed: DataFrame) -> DataFrame:
     """Per request location, the complete response with the latest
     ``fetched_at`` (ties: the greatest body text). ``parsed`` must carry

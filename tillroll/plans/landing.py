@@ -202,6 +202,11 @@ def run_location_assignment(spark: SparkSession, root: str, seed: int = DEFAULT_
     return locations.assign_locations(_incoming(spark, root), seed)
 
 
+def run_location_assignment_pos(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The new points of sale that the landed lines need, with the lines at each."""
+    return locations.lines_per_location(run_location_assignment(spark, root, seed))
+
+
 def run_weather_request_keys(spark: SparkSession, root: str) -> DataFrame:
     """Distinct request locations (coordinates rounded to four decimals)."""
     return weather.request_keys(read_table(spark, root, "src_pos_details"))
@@ -261,6 +266,32 @@ pos AS (SELECT id, round_even(latitude * 10000, 0) / 10000 AS request_lat,
 SELECT DISTINCT pos.id AS pos_id, weather, weather_des, temp, temp AS temp_feels_like, temp_min,
        temp_max, pressure, humidity, visibility, wind_speed, wind_deg, fetched_at AS dt
 FROM p JOIN pos ON p.request_lat = pos.request_lat AND p.request_lon = pos.request_lon
+WHERE weather IS NOT NULL AND weather_des IS NOT NULL
+"""
+
+
+def run_weather_enrichment_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Landed weather responses that give no weather row, each with its reason."""
+    return weather.rejected_responses(read_table(spark, root, "src_pos_details"), read_table(spark, root, "weather_payloads"))
+
+
+WEATHER_ENRICHMENT_REJECTS_SQL = """
+WITH pos AS (SELECT DISTINCT round_even(latitude * 10000, 0) / 10000 AS lat, round_even(longitude * 10000, 0) / 10000 AS lon
+             FROM src_pos_details)
+SELECT request_lat, request_lon, fetched_at, status, reason FROM (
+  SELECT w.*, CASE
+    WHEN status IS DISTINCT FROM 200 THEN 'failed_status'
+    WHEN body IS NULL THEN 'missing_body'
+    WHEN json_extract_string(body, '$.weather[0].main') IS NULL
+      OR json_extract_string(body, '$.weather[0].description') IS NULL
+      OR json_extract_string(body, '$.main.temp') IS NULL OR json_extract_string(body, '$.main.temp_min') IS NULL
+      OR json_extract_string(body, '$.main.temp_max') IS NULL OR json_extract_string(body, '$.main.pressure') IS NULL
+      OR json_extract_string(body, '$.main.humidity') IS NULL OR json_extract_string(body, '$.visibility') IS NULL
+      OR json_extract_string(body, '$.wind.speed') IS NULL OR json_extract_string(body, '$.wind.deg') IS NULL
+      THEN 'incomplete'
+    WHEN pos.lat IS NULL THEN 'no_pos' END AS reason
+  FROM weather_payloads w LEFT JOIN pos ON w.request_lat = pos.lat AND w.request_lon = pos.lon)
+WHERE reason IS NOT NULL
 """
 
 
