@@ -168,7 +168,8 @@ def plan_mix(sized: DataFrame, order: list[str], weights: tuple[float, ...] = WE
                 (F.least(last, (F.col("block") + 1) * BLOCK_WORDS)
                  - F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)).alias("words")))
     times = draw_blocks(spark, sizes, targets, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    return placed, pieces.join(times, ["source_no", "block"]).drop("block")
+    # The draws start from a short range, so Spark would take this table for a small one and broadcast it.
+    return placed, pieces.join(times.hint("merge"), ["source_no", "block"]).drop("block")
 
 
 def _block(word: Column) -> Column:
