@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tests.helpers import normalized
 
 from tillroll.operators import marts
-from tillroll.plans import loads, publish, staging
+from tillroll.plans import loads, publish, raw_load, staging
 from tillroll.sources import files, jdbc
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import fresh_warehouse
@@ -293,9 +293,9 @@ def test_raw_load_strict_and_quarantine(spark, warehouse):
                                   "fetched_at timestamp_ntz")
     payloads = spark.createDataFrame([], "request_lat double, request_lon double, "
                                          "fetched_at timestamp_ntz, status int, body string")
-    strict = loads.load_raw_batch(warehouse, incoming, users, payloads, seed=3)
+    strict = raw_load.load_raw_batch(warehouse, incoming, users, payloads, seed=3)
     assert strict.written is None and warehouse.read("sales").count() == 0
-    loose = loads.load_raw_batch(warehouse, incoming, users, payloads, seed=3, quarantine=True)
+    loose = raw_load.load_raw_batch(warehouse, incoming, users, payloads, seed=3, quarantine=True)
     written = {r["table_name"]: r["rows"] for r in loose.written.collect()}
     assert written["sales"] == 2 and written["customers"] == 1 and written["pos_details"] >= 1
     assert sorted((r["order_id"], r["reason"]) for r in loose.quarantined.collect()) == [

@@ -6,21 +6,23 @@ price becomes an exact whole number of 1/10,000 currency units (a long),
 line revenues and sums stay exact longs, and each sum becomes a double
 once, at the end, through an exact decimal division.
 
-Longs keep the aggregation fast (no per-row decimal objects). A single
-group's sum overflows only past 9.2 * 10^14 currency units; with ANSI mode
-on, Spark then fails the query rather than return a wrong sum. Totals over
-all groups are folded as decimals.
+Longs keep the aggregation fast (no per-row decimal objects). A sum is kept as
+two longs, of the high and the low bits of its terms, and becomes a decimal
+once per group, so a total of any size is right with ANSI mode on or off.
+A price with more than four decimals fails the query: it is not rounded.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Decimal places kept for unit prices. Prices in cents, or with a third or
-#: fourth decimal, are represented exactly.
+#: Decimal places of unit prices.
 PRICE_SCALE = 4
 _UNITS = 10 ** PRICE_SCALE
+_LOW_BITS = 30
 
 
 def _col(c: Column | str) -> Column:
@@ -28,8 +30,16 @@ def _col(c: Column | str) -> Column:
 
 
 def money(price: Column | str) -> Column:
-    """A unit price as a whole number of 1/10,000 currency units (long)."""
-    return F.round(_col(price) * F.lit(float(_UNITS))).cast("long")
+    """A unit price as a whole number of 1/10,000 currency units (long).
+
+    Differences below 10^-9 are the binary form of decimal prices; any other
+    price that is no such number stops the query.
+    """
+    value = _col(price)
+    units = F.rint(value * F.lit(float(_UNITS)))
+    inexact = F.abs(units / F.lit(float(_UNITS)) - value) > F.lit(1e-9)
+    message = F.concat(F.lit(f"price has more than {PRICE_SCALE} decimals: "), value.cast("string"))
+    return F.when(inexact, F.raise_error(message).cast("long")).otherwise(units.cast("long"))
 
 
 def line_revenue(qty: Column | str = "qty", price: Column | str = "price") -> Column:
@@ -37,13 +47,15 @@ def line_revenue(qty: Column | str = "qty", price: Column | str = "price") -> Co
     return _col(qty).cast("long") * money(price)
 
 
-def exact_total(units: Column | str) -> Column:
-    """Money units as a decimal, for folding many group sums without overflow."""
-    return _col(units).cast("decimal(38,0)")
+def money_sum(units: Column | str) -> Column:
+    """Aggregate: the exact sum of money units, as a decimal."""
+    value = _col(units)
+    high = F.sum(F.shiftright(value, _LOW_BITS)).cast("decimal(20,0)")
+    low = F.sum(value.bitwiseAND(F.lit((1 << _LOW_BITS) - 1))).cast("decimal(20,0)")
+    return high * F.lit(Decimal(1 << _LOW_BITS)) + low
 
 
 def money_to_double(units: Column | str) -> Column:
     """A sum of money units as the double the marts store: divided by 10^4
     exactly as a decimal, then rounded to a double once."""
-    col = _col(units)
-    return (col.cast("decimal(38,0)") / F.lit(_UNITS)).cast("double")
+    return (_col(units).cast("decimal(38,0)") / F.lit(_UNITS)).cast("double")

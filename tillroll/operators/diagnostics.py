@@ -7,10 +7,10 @@ adds up the same at every grain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_total, line_revenue, money_to_double
+from tillroll.functions.money import line_revenue, money_sum, money_to_double
 
 SALES_LINE_COLUMNS = ("order_id", "product_id", "customer_id", "pos_id", "price", "qty",
                       "order_date")
@@ -83,14 +83,14 @@ def revenue_totals(sales: DataFrame) -> DataFrame:
     grouped = base.groupingSets(
         [["year", "month"], ["year", "quarter"], ["customer_id"]],
         "year", "month", "quarter", "customer_id",
-    ).agg(F.grouping_id().alias("grain_id"), F.sum("revenue").alias("revenue"))
+    ).agg(F.grouping_id().alias("grain_id"), money_sum("revenue").alias("revenue"))
     # grouping_id bits, highest first: year, month, quarter, customer_id.
     grains = {"month": 3, "quarter": 5, "customer": 14}
     measures = []
     for name, gid in grains.items():
         hit = F.col("grain_id") == F.lit(gid)
         measures.append(F.count_if(hit).alias(f"{name}_groups"))
-        measures.append(F.sum(F.when(hit, exact_total("revenue"))).alias(f"{name}_revenue"))
+        measures.append(F.sum(F.when(hit, F.col("revenue"))).alias(f"{name}_revenue"))
     folded = grouped.agg(*measures)
     rows = [("all", F.lit(1).cast("long"), "month_revenue")] + [
         (name, F.col(f"{name}_groups"), f"{name}_revenue") for name in grains]
@@ -131,7 +131,7 @@ def late_registrations(sales: DataFrame, days: int = 30) -> DataFrame:
 
 def price_precision(prices: DataFrame, table: str, column: str = "price") -> DataFrame:
     """Prices that are not whole cents, and prices with more than four
-    decimals (which exact money sums round to 1/10,000), for one table.
+    decimals (which exact money sums refuse), for one table.
 
     A price counts as whole cents when price x 100 is within 10^-6 of an
     integer, which absorbs the binary representation of decimal prices.
@@ -145,3 +145,55 @@ def price_precision(prices: DataFrame, table: str, column: str = "price") -> Dat
         F.count_if(beyond(2)).alias("not_cents"),
         F.count_if(beyond(4)).alias("beyond_scale"),
     ).select(F.lit(table).alias("table_name"), "prices", "not_cents", "beyond_scale")
+
+
+def trends_history(sales: DataFrame) -> DataFrame:
+    """Lines and revenue per order month as known at the end of each month
+    from the first registration to the last.
+
+    Sales are folded to (order month, registration month) first; running
+    totals then cover at most one row per registration month.
+    """
+    registered = F.to_date(F.date_trunc("month", "date_registered"))
+    last = sales.agg(F.max(registered)).scalar()
+    added = sales.filter(F.col("order_date").isNotNull() & F.col("date_registered").isNotNull()).groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"),
+        registered.alias("registered")).agg(
+        F.count(F.lit(1)).alias("lines"), money_sum(line_revenue()).alias("revenue"))
+    in_order = Window.partitionBy("year", "month").orderBy("registered")
+    until = F.coalesce(F.add_months(F.lead("registered").over(in_order), -1), last)
+    known = added.select("year", "month", "registered", F.sum("lines").over(in_order).alias("lines"),
+                         F.sum("revenue").over(in_order).alias("revenue"), until.alias("until"))
+    months = F.sequence("registered", "until", F.expr("interval 1 month"))
+    return known.select(F.explode(months).alias("at"), "year", "month", "lines", "revenue").select(
+        F.last_day("at").alias("snapshot_date"), "year", "month", "lines",
+        money_to_double("revenue").alias("value"))
+
+
+def weather_sales_rate(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per weather description: days it held at points of sale, the sales lines
+    and revenue of those days, and revenue per such day.
+
+    The last reading of a day holds at its point of sale until the day before
+    the next one, and never past the last order date. Both tables are folded to
+    one row per point of sale and day before they meet, so windows hold days.
+    """
+    last = sales.agg(F.max("order_date")).scalar()
+    by_day = Window.partitionBy("pos_id").orderBy("day")
+    readings = (weather.filter("dt is not null and pos_id is not null")
+                .groupBy("pos_id", F.to_date("dt").alias("day"))
+                .agg(F.max(F.struct("dt", "id", "weather_des")).alias("reading"))
+                .withColumn("until", F.date_sub(F.lead("day").over(by_day), 1)))
+    held = F.datediff(F.least("until", last), "day") + 1
+    readings = readings.select("pos_id", "day", "reading", F.greatest(held, F.lit(0)).alias("days"))
+    sold = (sales.filter("order_date is not null and pos_id is not null")
+            .groupBy("pos_id", F.col("order_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), money_sum(line_revenue()).alias("revenue")))
+    days = readings.join(sold, ["pos_id", "day"], "full").withColumn(
+        "reading", F.last("reading", ignorenulls=True).over(by_day))
+    rates = days.filter(F.col("reading").isNotNull()).groupBy(
+        F.col("reading.weather_des").alias("weather_des")).agg(
+        F.sum("days").alias("pos_days"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(money_to_double(F.sum("revenue")), F.lit(0.0)).alias("revenue"))
+    return rates.filter(F.col("pos_days") > 0).withColumn(
+        "revenue_per_pos_day", F.col("revenue") / F.col("pos_days"))

@@ -28,7 +28,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_revenue, money, money_to_double
+from tillroll.functions.money import line_revenue, money, money_sum, money_to_double
 from tillroll.functions.text import number_label
 
 #: Metric names, spelled exactly as the stored marts have always carried
@@ -75,7 +75,7 @@ def _per_customer(sales: DataFrame, spent: Column) -> DataFrame:
         F.sum("qty").cast("double").alias("total_products_qty_per_customer"),
         money_to_double(spent).alias("total_spent_per_customer"),
         F.count_distinct("product_id").cast("double").alias("total_unique_products_per_customer"),
-        money_to_double(F.sum(line_revenue())).alias("top_buying_customer"),
+        money_to_double(money_sum(line_revenue())).alias("top_buying_customer"),
     )
 
 
@@ -85,7 +85,7 @@ def customer_metrics(sales: DataFrame, as_of=None) -> DataFrame:
     Orders are lines with an order id, spent is the sum of unit prices, and
     ``top_buying_customer`` is each customer's revenue.
     """
-    wide = _per_customer(sales, F.sum(money("price")))
+    wide = _per_customer(sales, money_sum(money("price")))
     long = wide.unpivot("customer_id", list(CUSTOMER_METRICS), "metric", "value")
     return _stamp(long, as_of)
 
@@ -103,7 +103,7 @@ def customer_metrics_corrected(sales: DataFrame, as_of=None) -> DataFrame:
     Spent and revenue coincide here, so the top buyer is picked from the
     spent rows of the same unpivoted aggregate: one scan of ``sales``.
     """
-    wide = _per_customer(sales, F.sum(line_revenue()))
+    wide = _per_customer(sales, money_sum(line_revenue()))
     four = wide.unpivot("customer_id", list(CUSTOMER_METRICS[:4]), "metric", "value")
     top = (four.filter(F.col("metric") == "total_spent_per_customer")
            .orderBy(F.desc_nulls_last("value"), F.asc("customer_id")).limit(1)
@@ -212,7 +212,7 @@ def sales_trends(sales: DataFrame, as_of=None, corrected: bool = False) -> DataF
     # Grouping set (year, month) has grouping id 1, (year, quarter) id 2.
     grains = base.groupingSets([["year", "month"], ["year", "quarter"]], "year", "month", "quarter"
                                ).agg(F.grouping_id().alias("grain"),
-                                     F.sum("revenue").alias("revenue"))
+                                     money_sum("revenue").alias("revenue"))
     monthly = F.col("grain") == 1
     return _stamp(grains.select(
         "year",
@@ -244,7 +244,7 @@ def _sales_per_pos_year(sales: DataFrame) -> DataFrame:
     return sales.groupBy("pos_id", F.year("order_date").alias("year")).agg(
         F.count("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(line_revenue()).alias("revenue"))
+        money_sum(line_revenue()).alias("revenue"))
 
 
 def _weather_joined(sales: DataFrame, readings: DataFrame) -> DataFrame:

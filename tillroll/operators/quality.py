@@ -62,6 +62,29 @@ def line_rejection_reason() -> Column:
                   F.lit("bad_order_date")).otherwise(reason)
 
 
+def accepted_users(users: DataFrame) -> DataFrame:
+    """(id, name, username, email) of each user id that can become a customer:
+    all its records agree, it has an email, and no text is over the limit."""
+    tuples = F.struct("name", "username", "email")
+    return (user_batch(users).filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("tuples"), F.max(tuples).alias("user"))
+            .filter(F.col("tuples") == 1).select("id", "user.*")
+            .filter(F.col("email").isNotNull() & ~F.coalesce(
+                any_of([over_length(c) for c in USER_TEXT_COLUMNS]), F.lit(False))))
+
+
+def rejected_lines(incoming: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every landed sales line with ``reason``: the first of 'missing_value',
+    'bad_order_date' and 'unknown_customer' (not in ``customers``) that keeps it
+    from being loaded, or NULL."""
+    missing = F.when(any_of([missing_value(incoming, c) for c in SALES_REQUIRED]), "missing_value")
+    bad_date = F.when(bad_order_date(), "bad_order_date")
+    known = customers.select(F.col("id").alias("customer_id")).distinct().withColumn("_known", F.lit(True))
+    unknown = F.when(F.col("_known").isNull(), "unknown_customer")
+    return incoming.join(known, "customer_id", "left").select(
+        *incoming.columns, F.coalesce(missing, bad_date, unknown).alias("reason"))
+
+
 def not_null_violations(incoming: DataFrame, users: DataFrame) -> DataFrame:
     """Per (table, required column): rows where the value is missing.
 

@@ -81,6 +81,32 @@ def parse_weather_payloads(payloads: DataFrame, keep_body: bool = False) -> Data
     return fields.withColumn("complete", complete).drop("_has_condition")
 
 
+def usable_responses(payloads: DataFrame) -> DataFrame:
+    """Parsed responses that can become weather rows: complete, with the
+    condition's texts."""
+    return parse_weather_payloads(payloads).filter(
+        F.col("complete") & F.col("weather").isNotNull() & F.col("weather_des").isNotNull())
+
+
+def latest_per_location(usable: DataFrame) -> DataFrame:
+    """One usable response per request location: the one fetched last."""
+    key = ("request_lat", "request_lon")
+    others = [c for c in usable.columns if c not in (*key, "fetched_at")]
+    return usable.groupBy(*key).agg(
+        F.max(F.struct("fetched_at", *others)).alias("r")).select(*key, "r.*")
+
+
+def weather_rows(pos: DataFrame, usable: DataFrame) -> DataFrame:
+    """Every usable response as a weather row of each point of sale that asks
+    for its location. ``temp_feels_like`` repeats ``temp`` and ``dt`` is the
+    time the response was fetched, as the weather table has always been loaded."""
+    keyed_pos = pos.select(F.col("id").alias("pos_id"), *request_location())
+    return usable.join(keyed_pos, ["request_lat", "request_lon"]).select(
+        "pos_id", "weather", "weather_des", "temp", F.col("temp").alias("temp_feels_like"),
+        "temp_min", "temp_max", "pressure", "humidity", "visibility", "wind_speed", "wind_deg",
+        F.col("fetched_at").alias("dt"))
+
+
 class WeatherEnrichment(NamedTuple):
     """Weather rows keyed by point of sale, and what could not be used."""
 
@@ -93,9 +119,8 @@ def enrich_pos_weather(pos: DataFrame, payloads: DataFrame) -> WeatherEnrichment
     """Weather rows for points of sale from landed responses.
 
     A response is used for every point of sale whose request location equals
-    its (request_lat, request_lon). ``temp_feels_like`` repeats ``temp`` and
-    ``dt`` is the time the response was fetched, as the weather table has
-    always been loaded. Rows are distinct over all their columns.
+    its (request_lat, request_lon); see :func:`weather_rows`. Rows are
+    distinct over all their columns.
     Responses that failed or lack a field, the condition's texts among them, are returned in
     ``rejected_payloads`` with a reason, and points of sale left without a
     reading in ``pos_without_weather``.
@@ -104,11 +129,8 @@ def enrich_pos_weather(pos: DataFrame, payloads: DataFrame) -> WeatherEnrichment
     parsed = parse_weather_payloads(payloads)
     parsed = parsed.withColumn("complete", F.col("complete") & F.col("weather").isNotNull()
                                & F.col("weather_des").isNotNull())
-    usable = parsed.filter("complete")
-    rows = usable.join(keyed_pos, ["request_lat", "request_lon"]).select(
-        "pos_id", "weather", "weather_des", "temp", F.col("temp").alias("temp_feels_like"),
-        "temp_min", "temp_max", "pressure", "humidity", "visibility", "wind_speed", "wind_deg",
-        F.col("fetched_at").alias("dt")).distinct()
+    usable = usable_responses(payloads)
+    rows = weather_rows(pos, usable).distinct()
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when(F.col("body").isNull(), F.lit("no_body")))
     failed = payloads.select("request_lat", "request_lon", "fetched_at", reason.alias("reason")

@@ -1,4 +1,4 @@
-"""Load jobs: the prepared wide file, the users step, and the raw batch.
+"""Load jobs: the prepared wide file and the users step.
 
 Every load validates all of its batches before it writes anything, then
 writes parents before children: customers, points of sale, sales, weather.
@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import strict_iso_date
-from tillroll.operators import diagnostics, keys, locations, normalize, quality, weather
+from tillroll.operators import diagnostics, keys, normalize, quality
 from tillroll.session import materialize, work_dir
+from tillroll.sources.files import WIDE_SALES_SCHEMA, read_csv_by_header
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse, fresh_warehouse
 
+VIOLATIONS = "load_violations"
 WIDE_STEPS = ("customers", "pos_details", "sales", "weather_data")
 LOCATED_SALES_COLUMNS = ("order_id", "customer_id", "product_id", "latitude", "longitude", "price",
                          "qty", "order_date")
@@ -77,9 +78,22 @@ def merge_pos_locations(warehouse: Warehouse, locations_df: DataFrame) -> DataFr
     return mapping
 
 
+def wide_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The prepared wide file from headered CSV files; a file with values that
+    do not parse is refused, with their number per column."""
+    scan = read_csv_by_header(spark, path, WIDE_SALES_SCHEMA, exponents=True)
+    bad = {r["column_name"]: r["bad_values"] for r in scan.bad_values.filter("bad_values > 0").collect()}
+    if bad:
+        raise LoadError(f"values that do not parse, per column: {bad}")
+    return scan.rows
+
+
 class WideLoadResult(NamedTuple):
+    """Broken rules, and the sales and weather rows written, with coordinates."""
+
     violations: DataFrame
-    written_sales: DataFrame | None
+    written_sales: DataFrame | None = None
+    written_weather: DataFrame | None = None
 
 
 def wide_violations(wide: DataFrame, stored_customers: DataFrame) -> DataFrame:
@@ -102,14 +116,17 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
     distinct tuples; every distinct location becomes a point of sale (a
     stored location keeps its lowest id); sales lines and weather readings
     are keyed to their point of sale by exact coordinates and made distinct.
-    Rows already stored are skipped. Returns the violations (empty when the
-    load ran) and the sales rows this run wrote, located by coordinates
-    (``None`` when a violation stopped the load).
+    Rows already stored are skipped. A violation stops the load before it
+    writes: every one is then appended to the table ``load_violations`` with
+    the time of the check.
     """
     warehouse.create_base_tables()
-    violations = wide_violations(wide, warehouse.read("customers"))
+    violations = materialize(wide_violations(wide, warehouse.read("customers")), "wide-violations")
     if not violations.isEmpty():
-        return WideLoadResult(violations, None)
+        report = violations.withColumn("checked_at", F.localtimestamp())
+        warehouse.write_once(VIOLATIONS, report.limit(0))
+        warehouse.append(VIOLATIONS, report)
+        return WideLoadResult(violations)
 
     if "customers" in steps:
         fresh = not_yet_stored(normalize.wide_customers(wide), warehouse.read("customers"),
@@ -119,52 +136,39 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
     if "pos_details" in steps:
         merge_pos_locations(warehouse, normalize.wide_locations(wide))
 
-    pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
-    lines = wide.join(pos_of, list(normalize.LOCATION))
-    written = None
-    if "sales" in steps:
-        # pos_of holds one row per location, so the join keeps every line
-        # exactly once unless a line's location has no point of sale.
-        if not wide.join(pos_of, list(normalize.LOCATION), "left_anti").isEmpty():
+    sales = readings = None
+    if {"sales", "weather_data"} & set(steps):
+        # One row per location, so the join keeps every line exactly once.
+        pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
+        lines = materialize(wide.join(pos_of, list(normalize.LOCATION), "left"), "wide-lines")
+        if not lines.filter(F.col("pos_id").isNull()).isEmpty():
             raise LoadError("sales lines were lost resolving their point of sale")
-        sales = lines.select("order_id", "customer_id", "product_id", "pos_id", "price",
+    if "sales" in steps:
+        batch = lines.select("order_id", "customer_id", "product_id", "pos_id", *normalize.LOCATION, "price",
                              F.col("quantity").alias("qty"), "order_date").distinct()
-        written = materialize(not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL),
-                              "wide-sales")
-        append_with_ids(warehouse, "sales", written)
-
+        sales = materialize(not_yet_stored(batch, warehouse.read("sales"), SALES_NATURAL), "wide-sales")
+        append_with_ids(warehouse, "sales", sales.drop(*normalize.LOCATION))
     if "weather_data" in steps:
-        readings = lines.select("pos_id", *[F.col(src).alias(dst) for src, dst in
-                                            normalize.WIDE_WEATHER_COLUMNS.items()]).distinct()
-        append_with_ids(warehouse, "weather_data",
-                        not_yet_stored(readings, warehouse.read("weather_data"), WEATHER_NATURAL))
-
-    return WideLoadResult(violations, _located_sales(warehouse, written))
-
-
-def _located_sales(warehouse: Warehouse, written: DataFrame | None) -> DataFrame:
-    """Sales rows with their point of sale replaced by its coordinates."""
-    spark = warehouse.spark
-    if written is None:
-        return spark.createDataFrame([], LOCATED_SALES_SCHEMA)
-    coordinates = warehouse.read("pos_details").select(F.col("id").alias("pos_id"),
-                                                       *normalize.LOCATION)
-    return written.join(coordinates, "pos_id").select(*LOCATED_SALES_COLUMNS)
+        batch = lines.select("pos_id", *normalize.LOCATION, *[F.col(src).alias(dst) for src, dst in
+                                                              normalize.WIDE_WEATHER_COLUMNS.items()]).distinct()
+        readings = materialize(not_yet_stored(batch, warehouse.read("weather_data"), WEATHER_NATURAL),
+                               "wide-weather")
+        append_with_ids(warehouse, "weather_data", readings.drop(*normalize.LOCATION))
+    return WideLoadResult(violations, sales, readings)
 
 
 def run_wide_file_load(spark: SparkSession, root: str,
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Load the wide file into empty base tables; returns the sales lines
     written, located by coordinates. A file that breaks a rule is not
-    loaded at all: nothing is written, the violations are logged, and no
+    loaded at all: the violations are stored in ``load_violations``, and no
     rows are returned."""
     target = warehouse or fresh_warehouse(spark, work_dir(spark, "wide-load"))
     result = load_wide_file(target, read_table(spark, root, "wide_sales"))
     if result.written_sales is None:
-        sample = [tuple(r) for r in result.violations.limit(20).collect()]
-        _log.warning("wide file breaks the load rules, nothing written: %s", sample)
+        _log.warning("wide file breaks the load rules, nothing written: see %s", target.name(VIOLATIONS))
         return spark.createDataFrame([], LOCATED_SALES_SCHEMA)
-    return result.written_sales
+    return result.written_sales.select(*LOCATED_SALES_COLUMNS)
 
 
 # The sales lines a first load into empty tables writes: each distinct
@@ -227,84 +231,43 @@ def remove_repeated_sales(warehouse: Warehouse) -> int:
     return removed
 
 
-class RawLoadResult(NamedTuple):
-    report: DataFrame
-    written: DataFrame | None
-    quarantined: DataFrame | None = None
-
-
-def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
-                   payloads: DataFrame, seed: int, quarantine: bool = False) -> RawLoadResult:
-    """The raw load: landed sales lines, user records and weather responses
-    become new rows of the four base tables.
+def consolidate_pos(warehouse: Warehouse) -> DataFrame:
+    """Merge points of sale stored twice at exactly one location into the one
+    with the lowest id, and move their sales lines and readings to it.
 
-    Every rule is checked first (see ``quality.batch_validation_report``).
-    By default any violation stops the load before it writes. With
-    ``quarantine`` the valid part is loaded and the rest left out: user
-    records of violating ids, invalid lines, and lines whose customer is not
-    known after the users step; they come back in ``quarantined`` with the
-    reason.
-
-    Lines get seeded locations (``locations.assign_locations``); new
-    locations become points of sale, which get weather readings from the
-    landed responses for their rounded location; then the sales lines are
-    keyed to their point of sale and appended. Returns the validation report
-    and (table_name, rows) written per table.
+    Each table is replaced by a new version (``Warehouse.replace``), points of
+    sale last, so a run that stops midway leaves no line without its point of
+    sale and can be run again. Returns, per point of sale that stays, how many
+    were merged into it and the lines and readings it then has.
     """
-    warehouse.create_base_tables()
-    stored_customers = warehouse.read("customers")
-    report = materialize(quality.batch_validation_report(incoming, users, stored_customers),
-                         "validation-report")
-    if report.filter(F.col("violations") > 0).count() and not quarantine:
-        return RawLoadResult(report, None)
-
-    flat = normalize.flatten_struct_columns(users)
-    bad_ids = quality.customer_batch_violations(flat, stored_customers).select("id").distinct()
-    batch = materialize(quality.user_batch(flat).join(bad_ids, "id", "left_anti"), "user-batch")
-    customers_written = batch.count()
-    warehouse.append("customers", batch)
-
-    known = warehouse.read("customers").select(F.col("id").alias("customer_id"),
-                                               F.lit(True).alias("_known")).distinct()
-    checked = materialize(
-        incoming.withColumn("reason", quality.line_rejection_reason())
-        .join(known, "customer_id", "left")
-        .withColumn("reason", F.coalesce(
-            "reason", F.when(F.col("_known").isNull(), F.lit("unknown_customer"))))
-        .drop("_known"), "checked-lines")
-    quarantined = checked.filter(F.col("reason").isNotNull())
-    lines = checked.filter(F.col("reason").isNull()).drop("reason")
-    located = materialize(locations.assign_locations(lines, seed), "located-lines")
-
-    new_locations = locations.distinct_locations(located).join(
-        warehouse.read("pos_details").select(*normalize.LOCATION),
-        list(normalize.LOCATION), "left_anti")
-    pos_before = keys.max_id(warehouse.read("pos_details"))
-    append_with_ids(warehouse, "pos_details", new_locations)
-    new_pos = warehouse.read("pos_details").filter(F.col("id") > pos_before)
-
-    enrichment = weather.enrich_pos_weather(new_pos, payloads)
-    readings = materialize(not_yet_stored(enrichment.rows, warehouse.read("weather_data"),
-                                          WEATHER_NATURAL), "new-readings")
-    weather_written = readings.count()
-    append_with_ids(warehouse, "weather_data", readings)
-
-    pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
-    if not located.join(pos_of, list(normalize.LOCATION), "left_anti").isEmpty():
-        raise LoadError("sales lines were lost resolving their point of sale")
-    sales = located.join(pos_of, list(normalize.LOCATION)).select(
-        "order_id", "customer_id", "product_id", "pos_id", "price",
-        F.col("quantity").alias("qty"),
-        strict_iso_date("order_date").alias("order_date")).distinct()
-    fresh_sales = materialize(not_yet_stored(sales, warehouse.read("sales"), SALES_NATURAL),
-                              "new-sales")
-    sales_written = fresh_sales.count()
-    append_with_ids(warehouse, "sales", fresh_sales)
-
-    spark = warehouse.spark
-    pos_written = warehouse.read("pos_details").filter(F.col("id") > pos_before).count()
-    written = spark.createDataFrame(
-        [("customers", customers_written), ("pos_details", pos_written),
-         ("sales", sales_written), ("weather_data", weather_written)],
-        "table_name string, rows long")
-    return RawLoadResult(report, written, quarantined)
+    pos = warehouse.read("pos_details")
+    located = pos.dropna(subset=list(normalize.LOCATION))
+    first = normalize.first_pos_per_location(located)
+    moves = materialize(located.select("id", *normalize.LOCATION).join(first, list(normalize.LOCATION)).filter(
+        F.col("id") != F.col("pos_id")).select(F.col("id").alias("old"), F.col("pos_id").alias("new")), "pos-moves")
+    if not moves.isEmpty():
+        for table in ("sales", "weather_data"):
+            rows = warehouse.read(table)
+            moved = rows.join(moves, rows["pos_id"] == moves["old"], "left").withColumn(
+                "pos_id", F.coalesce("new", "pos_id"))
+            warehouse.replace(table, moved)
+        warehouse.replace("pos_details", pos.join(moves, pos["id"] == moves["old"], "left_anti"))
+    result = warehouse.read("pos_details").select(F.col("id").alias("pos_id"), *normalize.LOCATION)
+    for name, rows in (("merged_pos", moves.select(F.col("new").alias("pos_id"))),
+                       ("lines", warehouse.read("sales").select("pos_id")),
+                       ("readings", warehouse.read("weather_data").select("pos_id"))):
+        counts = rows.groupBy("pos_id").agg(F.count(F.lit(1)).alias(name))
+        result = result.join(counts, "pos_id", "left")
+    return result.fillna(0, ["merged_pos", "lines", "readings"])
+
+
+POS_CONSOLIDATION_SQL = """
+WITH first AS (SELECT id, min(id) OVER (PARTITION BY latitude, longitude) AS stays FROM src_pos_details),
+moved_sales AS (SELECT coalesce(stays, pos_id) AS pos_id FROM src_sales s LEFT JOIN first f ON f.id = s.pos_id),
+moved_weather AS (SELECT coalesce(stays, pos_id) AS pos_id FROM src_weather_data w LEFT JOIN first f ON f.id = w.pos_id)
+SELECT id AS pos_id, latitude, longitude,
+       (SELECT count(*) FROM first f WHERE f.stays = p.id AND f.id <> p.id) AS merged_pos,
+       (SELECT count(*) FROM moved_sales s WHERE s.pos_id = p.id) AS lines,
+       (SELECT count(*) FROM moved_weather w WHERE w.pos_id = p.id) AS readings
+FROM src_pos_details p WHERE id IN (SELECT stays FROM first)
+"""

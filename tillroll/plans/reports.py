@@ -340,3 +340,48 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id, customer_i
       FROM src_sales)
 WHERE rn = 1
 """
+
+
+def run_sales_trends_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as it was known at each month's end."""
+    return diagnostics.trends_history(_sales(spark, root))
+
+
+SALES_TRENDS_HISTORY_SQL = f"""
+WITH snapshots AS (
+  SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS snapshot_date FROM (
+    SELECT unnest(generate_series(date_trunc('month', min(date_registered)),
+                                  date_trunc('month', max(date_registered)), INTERVAL 1 MONTH)) AS m
+    FROM src_sales))
+SELECT snapshot_date, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) AS lines, CAST(sum({_REVENUE}) AS DOUBLE) AS value
+FROM snapshots JOIN src_sales ON CAST(date_registered AS DATE) <= snapshot_date
+WHERE order_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def run_weather_sales_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day and point of sale under each weather description."""
+    return diagnostics.weather_sales_rate(_sales(spark, root), _weather(spark, root))
+
+
+WEATHER_SALES_RATE_SQL = f"""
+WITH counted AS (
+  SELECT *, CAST(dt AS DATE) AS day FROM src_weather_data WHERE dt IS NOT NULL AND pos_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pos_id, CAST(dt AS DATE) ORDER BY dt DESC, id DESC) = 1),
+held AS (
+  SELECT pos_id, weather_des, day, least(
+    coalesce(lead(day) OVER (PARTITION BY pos_id ORDER BY day) - 1, DATE '9999-01-01'),
+    (SELECT max(order_date) FROM src_sales)) AS until FROM counted),
+days AS (
+  SELECT weather_des, CAST(sum(until - day + 1) AS BIGINT) AS pos_days
+  FROM held WHERE until >= day GROUP BY weather_des),
+sold AS (
+  SELECT weather_des, count(*) AS lines, CAST(sum({_REVENUE}) AS DOUBLE) AS revenue
+  FROM held h JOIN src_sales s ON s.pos_id = h.pos_id AND s.order_date BETWEEN h.day AND h.until
+  GROUP BY weather_des)
+SELECT d.weather_des, pos_days, coalesce(lines, 0) AS lines, coalesce(revenue, 0) AS revenue,
+       coalesce(revenue, 0) / pos_days AS revenue_per_pos_day
+FROM days d LEFT JOIN sold s ON s.weather_des IS NOT DISTINCT FROM d.weather_des
+"""

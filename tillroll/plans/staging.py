@@ -18,7 +18,7 @@ def stage_pos_coordinates(spark: SparkSession, pos: DataFrame, folder: str) -> D
     """Write (id, latitude, longitude) to ``folder``, replacing its content,
     and return the folder read back with declared types."""
     files.export_csv(pos.select("id", "latitude", "longitude"), folder, mode="overwrite")
-    return files.read_csv_by_header(spark, folder, files.POS_COORDINATES_SCHEMA).rows
+    return files.read_csv_by_header(spark, folder, files.POS_COORDINATES_SCHEMA, exponents=True).rows
 
 
 def run_staging_csv_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import strict_iso_date
-from tillroll.functions.money import line_revenue, money_to_double
+from tillroll.functions.money import line_revenue, money_sum, money_to_double
 from tillroll.operators.quality import line_rejection_reason
 from tillroll.streaming.updates import compact, read_latest
 
@@ -109,7 +109,7 @@ def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str
     order_date = strict_iso_date("order_date")
     totals = used.groupBy(F.year(order_date).alias("year"), F.month(order_date).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(line_revenue("quantity", "price")).alias("revenue"))
+        money_sum(line_revenue("quantity", "price")).alias("revenue"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
