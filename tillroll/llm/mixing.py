@@ -19,6 +19,7 @@ from tillroll.llm.texts import fresh_name, map_texts
 from tillroll.session import materialize
 
 BLOCK_WORDS = 64
+SLOTS_PER_TASK = 4_000_000
 SHARD_SLOTS = 4096
 #: A source is passed through so many times at most.
 MAX_PASSES = 3
@@ -131,8 +132,10 @@ def draw_blocks(spark: SparkSession, sizes: list[int], targets: list[float], see
                     names=["source_no", "block", "shard"])
 
     counts = spark.range(-(-slots // SHARD_SLOTS)).mapInArrow(draw, "source_no bigint, shard bigint, slots bigint")
+    # Few rows stand for many slots, so their number of tasks follows the slots.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), slots // SLOTS_PER_TASK)
     return with_starts(counts, "source_no", ["shard"], "slots", "first").select(
-        "source_no", "shard", "slots", "first").mapInArrow(place, "source_no bigint, block bigint, shard bigint")
+        "source_no", "shard", "slots", "first").repartition(tasks, "source_no", "shard").mapInArrow(place, "source_no bigint, block bigint, shard bigint")
 
 
 def count_words(documents: DataFrame, keep: tuple[str, ...], size: str = "size") -> DataFrame:
