@@ -1,8 +1,9 @@
 """Main text of web pages, without what a site repeats around it.
 
 Every element that can hold a template part gets a hash of its whole subtree.
-Subtrees that recur on many pages of a host are its template and go, as do
+Subtrees that recur on several pages of a host are its template and go, as do
 menus, adverts, forms and the like, which are known by tag, role or class.
+Each page is parsed once, into sections that name the subtrees around them.
 """
 
 from __future__ import annotations
@@ -17,10 +18,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.texts import map_texts
 from tillroll.session import materialize
 
-#: A subtree belongs to a host's template from so many pages on ...
+#: A subtree belongs to a host's template from so many pages on, however large the host.
 MIN_PAGES = 5
-#: ... if these are at least this share of the host's pages.
-MIN_SHARE = 0.1
 
 _MARK = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
@@ -128,9 +127,11 @@ def is_aside(element: Element, in_article: bool) -> bool:
     return False
 
 
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of the article, or of the whole page if it marks none, one per line."""
-    root = parse(page)
+def sections(root: Element) -> list[tuple[tuple[int, ...], str]]:
+    """The text of the article, or of the whole page if it marks none, one line per block.
+
+    Each section comes with the hashes of the containers around it.
+    """
     found: list[Element] = []
     left = [root]
     while left:
@@ -140,50 +141,56 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
         elif element is root or not is_aside(element, False):
             left.extend(c for c in reversed(element.children) if not isinstance(c, str))
     in_article = bool(found)
-    blocks, words = [], []
+    parts: list[tuple[tuple[int, ...], list[str]]] = []
+    words: list[str] = []
+    around: list[int] = []
 
     def end_block() -> None:
         if line := " ".join("".join(words).split()):
-            blocks.append(line)
+            if not parts or parts[-1][0] != tuple(around):
+                parts.append((tuple(around), []))
+            parts[-1][1].append(line)
         words.clear()
 
     steps: list = list(reversed(found or [root]))
     tops = {id(top) for top in steps}
     while steps:
         step = steps.pop()
-        if step is None:
+        if isinstance(step, bool):
             end_block()
+            if step:
+                around.pop()
         elif isinstance(step, str):
             words.append(step)
-        elif id(step) in tops or not (is_aside(step, in_article) or step.tag in _CONTAINERS and step.hash in template):
+        elif id(step) in tops or not is_aside(step, in_article):
             if step.tag in _BLOCKS:
                 end_block()
-                steps.append(None)
+                container = step.tag in _CONTAINERS and id(step) not in tops
+                if container:
+                    around.append(step.hash)
+                steps.append(container)
             elif step.tag in ("br", "td", "th"):
                 words.append(" ")
             steps.extend(reversed(step.children))
     end_block()
-    return "\n".join(blocks)
+    return [(hashes, "\n".join(lines)) for hashes, lines in parts]
 
 
-def template_hashes(pages: DataFrame) -> DataFrame:
-    """(host, template): the hashes of each host's recurring subtrees, joined by commas.
+def main_text(page: str) -> str:
+    """The main text of a page as far as the page alone shows it."""
+    return "\n".join(text for _, text in sections(parse(page)))
 
-    A page counts once for each subtree. A host's list is no longer than
-    1 / MIN_SHARE times the elements of a page.
-    """
-    def prepare():
-        def hashes(texts: list[bytes]) -> list[tuple]:
-            return [(sorted({f"{e.hash:x}" for e in walk(parse(data.decode())) if e.tag in _CONTAINERS and e.children}),)
-                    for data in texts]
-        return hashes
 
-    seen = map_texts(pages, "html", prepare, [("subtrees", "array<string>")], keep=("host",))
-    counts = seen.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(
-        F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return (counts.join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
-            .groupBy("host").agg(F.array_join(F.collect_list("subtree"), ",").alias("template")))
+def template_parts(subtrees: DataFrame) -> DataFrame:
+    """(page, template): the subtrees of each page that recur on its host.
+
+    ``subtrees`` has page, host and the array subtrees, in which a page names
+    each subtree once.
+    """
+    each = subtrees.select("page", "host", F.explode("subtrees").alias("subtree"))
+    recurring = each.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    return each.join(recurring, ["host", "subtree"], "left_semi").groupBy("page").agg(
+        F.collect_list("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -193,22 +200,30 @@ def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -
     a url count as one host.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
-    hosted = pages.select(*keep, "html", host.alias("host"))
-    template = materialize(template_hashes(hosted), "templates")
-    both = hosted.join(template, "host", "left").select(*keep, F.concat(
-        F.coalesce("template", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit(""))).alias("page"))
 
     def prepare():
-        def extract(texts: list[bytes]) -> list[tuple]:
+        def split(texts: list[bytes]) -> list[tuple]:
             found = []
             for data in texts:
-                hashes, _, page = data.decode().partition("\n")
-                text = main_text(page, frozenset(int(h, 16) for h in hashes.split(",") if h))
-                found.append((text, len(text)))
+                root = parse(data.decode())
+                parts = sections(root)
+                subtrees = {f"{e.hash:x}" for e in walk(root) if e.tag in _CONTAINERS and e.children}
+                found.append((sorted(subtrees), [",".join(f"{h:x}" for h in around) for around, _ in parts],
+                              [text for _, text in parts]))
             return found
-        return extract
-
-    return map_texts(both, "page", prepare, [("text", "string"), ("n_chars", "bigint")], keep=keep)
+        return split
+
+    # Written once, so that the pages keep their numbers.
+    parsed = materialize(map_texts(
+        pages.select(F.struct(*keep).alias("kept"), "html", host.alias("host")), "html", prepare,
+        [("subtrees", "array<string>"), ("around", "array<string>"), ("texts", "array<string>")], keep=("kept", "host"),
+    ).withColumn("page", F.monotonically_increasing_id()), "pages")
+    template = F.coalesce("template", F.array().cast("array<string>"))
+    stays = F.filter(F.arrays_zip("around", "texts"), lambda part: ~F.arrays_overlap(F.split(part["around"], ","), template))
+    return (parsed.select("page", "kept", "around", "texts")
+            .join(template_parts(parsed.select("page", "host", "subtrees")), "page", "left")
+            .select("kept.*", F.array_join(F.transform(stays, lambda part: part["texts"]), "\n").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def run_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
