@@ -22,7 +22,7 @@ from tillroll.session import materialize
 MIN_PAGES = 5
 
 _MARK = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title".split())
 _BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure
@@ -31,9 +31,13 @@ _CONTAINERS = frozenset("aside details div dl figure footer form header nav ol s
 _DROPPED = frozenset("""aside audio button canvas dialog embed fieldset footer form head iframe input menu nav noscript
     object script select style svg template textarea title video""".split())
 _DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search toolbar".split())
-_DROPPED_PARTS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    promotion related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Whole classes and ids.
+_DROPPED_NAMES = frozenset("""ad ads advert advertisement adverts ad-banner ad-container banner breadcrumb breadcrumbs
+    comment comments comment-list comments-area consent cookie cookies cookie-banner cookie-consent cookie-notice disqus
+    disqus_thread footer site-footer page-footer login menu main-menu nav-menu modal nav navbar navigation main-navigation
+    site-navigation post-navigation newsletter newsletter-signup notice pager pagination popup promo promotion related
+    related-posts related-articles share share-buttons sharing social social-links social-share sidebar signup sponsor
+    sponsored subscribe toolbar widget widget-area""".split())
 #: Elements that end an open element of the same group.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
          "th": ("td", "th"), "option": ("option",)}
@@ -108,23 +112,57 @@ def walk(root: Element):
         left.extend(c for c in reversed(element.children) if not isinstance(c, str))
 
 
+def attributes(element: Element) -> dict[str, str]:
+    """The attributes of an element by lower-case name; of a repeated one the first."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(element.notes):
+        found.setdefault(name.lower(), html.unescape(value.strip("\"'")).lower())
+    return found
+
+
 def is_aside(element: Element, in_article: bool) -> bool:
-    """Whether an element is no main text by its tag, role, class or id."""
+    """Whether an element is no main text by its tag or role, or is hidden."""
     if element.tag in _DROPPED or element.tag == "header" and not in_article:
         return True
-    if "=" not in element.notes and "hidden" not in element.notes:
+    if "=" not in element.notes and "hidden" not in element.notes.lower():
         return False
-    for name, value in _ATTRIBUTE.findall(element.notes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name == "role" and value in _DROPPED_ROLES:
-            return True
-        if name in ("class", "id") and not _DROPPED_PARTS.isdisjoint(re.split(r"[\s_-]+", value)):
-            return True
-    return False
+    found = attributes(element)
+    return ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in _DROPPED_ROLES
+            or "display:none" in found.get("style", "").replace(" ", ""))
+
+
+def is_named_aside(element: Element) -> bool:
+    """Whether one of an element's classes, or its id, is the name of a part that is no main text."""
+    if element.tag in ("html", "body") or "=" not in element.notes:
+        return False
+    found = attributes(element)
+    return not _DROPPED_NAMES.isdisjoint([*found.get("class", "").split(), found.get("id", "").strip()])
+
+
+def article_holders(root: Element) -> set[int]:
+    """Elements whose class and id do not count, as the article is in them.
+
+    An article outside all named asides needs none: then those inside are
+    comments, teasers and the like.
+    """
+    held: dict[str, set[int]] = {"article": set(), "main": set()}
+    free = set()
+    left: list[tuple[Element, tuple, bool]] = [(root, (), False)]
+    while left:
+        element, path, aside = left.pop()
+        if element is not root and is_aside(element, True):
+            continue
+        aside = aside or is_named_aside(element)
+        path = (element, path)
+        if element.tag in held:
+            if not aside:
+                free.add(element.tag)
+            up = path
+            while up and id(up[0]) not in held[element.tag]:
+                held[element.tag].add(id(up[0]))
+                up = up[1]
+        left.extend((c, path, aside) for c in element.children if not isinstance(c, str))
+    return set().union(*(ids for tag, ids in held.items() if tag not in free))
 
 
 def sections(root: Element) -> list[tuple[tuple[int, ...], str]]:
@@ -132,13 +170,15 @@ def sections(root: Element) -> list[tuple[tuple[int, ...], str]]:
 
     Each section comes with the hashes of the containers around it.
     """
+    holders = article_holders(root)
+    gone = lambda element, inside: is_aside(element, inside) or id(element) not in holders and is_named_aside(element)
     found: list[Element] = []
     left = [root]
     while left:
         element = left.pop()
-        if element.tag in ("article", "main") and not is_aside(element, True):
+        if element.tag in ("article", "main") and not gone(element, True):
             found.append(element)
-        elif element is root or not is_aside(element, False):
+        elif element is root or not gone(element, False):
             left.extend(c for c in reversed(element.children) if not isinstance(c, str))
     in_article = bool(found)
     parts: list[tuple[tuple[int, ...], list[str]]] = []
@@ -162,7 +202,7 @@ def sections(root: Element) -> list[tuple[tuple[int, ...], str]]:
                 around.pop()
         elif isinstance(step, str):
             words.append(step)
-        elif id(step) in tops or not is_aside(step, in_article):
+        elif id(step) in tops or not gone(step, in_article):
             if step.tag in _BLOCKS:
                 end_block()
                 container = step.tag in _CONTAINERS and id(step) not in tops
