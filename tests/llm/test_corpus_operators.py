@@ -97,10 +97,19 @@ def test_one_document_of_each_near_copy_group_stays(spark, texts):
     kept = simhash.drop_near_duplicates(rows)
     groups = simhash.near_duplicate_groups(rows)
     assert kept.columns == rows.columns and groups.count() == len(texts)
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in groups.collect()})
+    # "another text" is a group of its own, though its id is also the smallest of the near copies.
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted([*{r["component_id"] for r in groups.collect()}, 30])
     assert simhash.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_different_documents_without_an_id_all_stay(spark):
+    random.seed(4)
+    different = [" ".join(random.choices("abcdefgh", k=50)) for _ in range(20)]
+    rows = [(None, t, "a") for t in different] + [(None, different[0], "b"), (7, different[1], None), (7, different[1], None)]
+    kept = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(spark.createDataFrame(rows, ROWS)).collect()]
+    assert Counter(kept) == Counter([(7 if i == 1 else None, t) for i, t in enumerate(different)])
+
+
 def test_shares_and_permutations():
     assert mixing.share_out([100, 100, 0], [1, 2, 3]) == [pytest.approx(200 / 3), pytest.approx(400 / 3), 0]
     assert mixing.share_out([10, 1000], [9, 1]) == [30, 980]

@@ -172,14 +172,20 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
 def drop_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest id, columns unchanged.
 
-    Rows that repeat an id count as one document, of which one row stays.
-    Rows without an id cannot be told apart from their group and go, unless
-    their whole group has none: then one of them stays.
+    Rows are told apart by a 128-bit hash of all their columns, so those that
+    lack an id or share one are documents of their own. A row without an id
+    stays only if its whole group has none.
     """
-    groups = near_duplicate_groups(documents, size=size, max_bits=max_bits)
-    stays = fresh_name(documents, "stays")
-    chosen = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias(stays)).distinct()
-    return documents.join(chosen, F.col("doc_id").eqNullSafe(F.col(stays)), "left_semi").dropDuplicates(["doc_id"])
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    # Hashes pass over nulls, so these are hashed too.
+    parts = [*(c.isNull() for c in columns), *columns]
+    low, high, row = (fresh_name(documents, name) for name in ("low", "high", "row"))
+    keyed = documents.select("*", F.xxhash64(*parts).alias(low), F.xxhash64(F.lit(1), *parts).alias(high))
+    ranked = keyed.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(low).alias("low"),
+                                           F.col(high).alias("high")).alias(row))
+    chosen = near_duplicate_groups(ranked, doc_id=row, size=size, max_bits=max_bits).select(
+        F.col("component_id.low").alias(low), F.col("component_id.high").alias(high)).distinct()
+    return keyed.join(chosen, [low, high], "left_semi").dropDuplicates([low, high]).select(*columns)
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
