@@ -273,10 +273,15 @@ class Scanner:
         return found
 
     def scan(self, text: str) -> list[tuple[int, int, str, int]]:
-        """All spans by start and kind; learned ones only where no fixed pattern matched."""
-        spans = base_spans(text)
+        """All spans by start and kind; learned ones only where they reach beyond the fixed patterns' matches."""
+        base = base_spans(text)
+        spans = list(base)
         for start, end in self.learned_spans(text):
-            if not any(start < e and s < end for s, _, _, e in spans):
+            at = start
+            for s, _, _, e in base:
+                if s <= at:
+                    at = max(at, e)
+            if at < end:
                 spans.append((start, _RANK[LEARNED], LEARNED, end))
         return sorted(spans)
 
