@@ -1,7 +1,7 @@
 """License scans: find license texts and notices, also reworded or cut short.
 
 License texts are cut into pieces of some forty words; a notice is one piece.
-An inverted index of word trigrams picks
+An inverted index of word trigrams, for notices of single words, picks
 candidates: a piece and where it would start. A banded alignment then finds
 how much of the piece is there, and the pieces of a license that follow one
 another make one find, measured against the whole text.
@@ -59,7 +59,7 @@ TEMPLATES = license_texts() | NOTICES
 GRAM = 3
 #: Words in a piece of a license text, about.
 PIECE = 40
-#: Templates of fewer words are found by a single trigram.
+#: Templates of fewer words are found by single words.
 SHORT = 20
 #: Words that the text may have more or fewer than the template at any point of a piece.
 BAND = 8
@@ -72,7 +72,7 @@ _WORD = re.compile(r"\w+")
 
 
 class LicenseIndex:
-    """Inverted index from trigrams to the templates' pieces and places."""
+    """Inverted index from words and trigrams to the templates' pieces and places."""
 
     def __init__(self, templates: dict[str, str]):
         self.names = list(templates)
@@ -91,8 +91,15 @@ class LicenseIndex:
             for first, end in zip(cuts, cuts[1:]):
                 piece, part = len(self.pieces), codes[first:end]
                 self.pieces.append((t, first, part))
-                for place, gram in enumerate(self.grams(np.array(part, dtype=np.int64)).tolist()):
-                    self.places.setdefault(gram, []).append((piece, place))
+                if len(codes) < SHORT:
+                    # A find lacks fewer words than these, so it has one of them.
+                    lacking = int(len(part) * (1 - MIN_COVERAGE) + 1e-9)
+                    rare = sorted(range(len(part)), key=lambda i: (some[i].isdigit(), common[some[i]], -len(some[i])))
+                    for place in rare[:lacking + 1]:
+                        self.places.setdefault(part[place], []).append((piece, place))
+                else:
+                    for place, gram in enumerate(self.grams(np.array(part, dtype=np.int64)).tolist()):
+                        self.places.setdefault(gram, []).append((piece, place))
         self.known = np.array(sorted(self.places), dtype=np.int64)
 
     def grams(self, codes: np.ndarray) -> np.ndarray:
@@ -107,7 +114,7 @@ class LicenseIndex:
     def find_pieces(self, codes: np.ndarray) -> dict[int, list[tuple[int, int, int, float, int]]]:
         """Per template (first word, last word, place in the template, share, words) of the pieces in a text."""
         starts: dict[int, list[int]] = {}
-        for keys in (self.grams(codes),):
+        for keys in (codes, self.grams(codes)):
             at = np.flatnonzero(keys > 0)
             near = np.minimum(np.searchsorted(self.known, keys[at]), len(self.known) - 1)
             for hit in at[self.known[near] == keys[at]].tolist():
