@@ -143,3 +143,11 @@ def test_nearest_vectors_against_all_pairs(spark):
         order = sorted((i for i in range(len(vectors)) if i != q), key=lambda i: (-round(float(unit[i] @ unit[q]), 12), i))
         expected += [(q, rank, i) for rank, i in enumerate(order[:5], 1)]
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()) == expected
+
+
+def test_nearest_vectors_with_many_ties_and_a_repeated_query(spark):
+    query = (0, [1.0, 2.0, 3.0])
+    scaled = [(i, [i * 0.1, i * 0.3, i * 0.7]) for i in range(60, 0, -1)]
+    rows = spark.createDataFrame([query, query, *scaled], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_vectors(rows, F.col("vec_id") == 0).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(i, i) for i in range(1, 6)]

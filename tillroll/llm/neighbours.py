@@ -22,6 +22,12 @@ QUERY_ROWS = 2_048
 VECTOR_ROWS = 8_192
 #: Different vectors that a query keeps beyond those asked for, so that rounding cannot cost one.
 SPARE = 4
+#: Scores that agree in so many decimals tie.
+DIGITS = 12
+#: More than the scores of two vectors of one direction can differ by, with the rounding to DIGITS.
+ROUNDING = 1e-11
+#: Pairs of vectors held in memory at once.
+PAIRS = 1 << 15
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -47,10 +53,19 @@ def _best_of_block(keep: int):
         many = min(keep, len(others))
         for at in range(0, len(queries) if many else 0, 256):
             some = queries[at:at + 256]
-            near = np.argpartition(-(unit[some] @ unit[others].T), many - 1, axis=1)[:, :many]
-            q, o = np.repeat(some, many), others[near.ravel()]
-            # Row by row, so that equal vectors get equal scores.
-            score = (vectors[q] * vectors[o]).sum(axis=1) / (lengths[q] * lengths[o])
+            product = unit[some] @ unit[others].T
+            last = np.partition(product, len(others) - many, axis=1)[:, len(others) - many]
+            # All that could tie with the last one, of which the smaller ids stay.
+            row, column = np.nonzero(product >= last[:, None] - ROUNDING)
+            q, o = some[row], others[column]
+            score = np.concatenate([
+                # Row by row, so that equal vectors get equal scores.
+                (vectors[a] * vectors[b]).sum(axis=1) / (lengths[a] * lengths[b])
+                for a, b in ((q[k:k + PAIRS], o[k:k + PAIRS]) for k in range(0, len(q), PAIRS))]).round(DIGITS)
+            order = np.lexsort((ids[o], -score, row))
+            rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+            order = order[rank < many]
+            q, o, score = q[order], o[order], score[order]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[q], ids[o], score)], names=["query", "node", "score"])
     return best
 
@@ -68,7 +83,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
     members = materialize(rows.withColumn("place", F.row_number().over(same.orderBy("vec_id"))).where(
         F.col("place") <= count + 1).withColumn("node", F.min("vec_id").over(same)), "vectors")
     nodes = members.where("place = 1").select(F.col("node").alias("id"), "embedding")
-    queries = rows.where(is_query).select(F.col("vec_id").alias("id"), "embedding")
+    queries = rows.where(is_query).groupBy(F.col("vec_id").alias("id")).agg(F.min("embedding").alias("embedding"))
     query_blocks, node_blocks = (max(1, -(-table.count() // size)) for table, size in
                                  ((queries, QUERY_ROWS), (nodes, VECTOR_ROWS)))
 
