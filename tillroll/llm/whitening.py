@@ -41,8 +41,8 @@ class Whitening:
 
 
 def whole_numbers(vector: Column, steps: int = 64, offset: int = 1_000_000) -> Column:
-    """Each entry times ``steps``, rounded down, plus ``offset``."""
-    return F.transform(vector, lambda c: F.floor(c.cast("double") * steps) + offset)
+    """Each entry times ``steps``, rounded down, plus ``offset``; null beyond the range of bigint."""
+    return F.transform(vector, lambda c: F.try_add(F.floor(c.cast("double") * steps), F.lit(offset)))
 
 
 def usable(vector: Column) -> Column:
