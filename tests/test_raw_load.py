@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,7 +95,17 @@ def test_money_sums_hold_any_total(spark, ansi):
         sales = spark.range(3000).select(F.lit(2_000_000_000).alias("qty"), F.lit(400000.25).alias("price"))
         total = sales.agg(money_to_double(money_sum(line_revenue())).alias("total")).first()["total"]
         assert total == 3000 * 2_000_000_000 * 400000.25
-        with pytest.raises(Exception, match="more than 4 decimals"):
-            spark.range(1).select(line_revenue(F.lit(1), F.col("id") + F.lit(0.00001))).collect()
+        assert spark.range(1).select(money_sum(line_revenue(F.lit(1), F.lit(None).cast("double")))).first()[0] is None
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_any_price_is_summed_exactly(spark, partitions):
+    prices = [1.23456, -0.1, 0.1, 0.3, 19.999, 1e-7, 123456789.123456, 1e15] * 125
+    rows = spark.createDataFrame([(2, p) for p in prices], "qty int, price double").repartition(partitions)
+    total = lambda df: df.agg(money_to_double(money_sum(line_revenue())).alias("total")).first()["total"]
+    assert total(rows) == float(sum(Decimal(repr(p)) for p in prices) * 2)
+    assert total(rows.where("price = 1.23456")) == 308.64
+    for odd in ("NaN", "Infinity", "1e300"):
+        assert total(rows.union(spark.sql(f"SELECT 1, double('{odd}')"))) is None

@@ -1,15 +1,14 @@
 """Money arithmetic.
 
 Prices are stored as doubles. Summing doubles gives last digits that depend
-on the order rows arrive in, which changes with partitioning. Instead a
-price becomes an exact whole number of 1/10,000 currency units (a long),
-line revenues and sums stay exact longs, and each sum becomes a double
-once, at the end, through an exact decimal division.
-
-Longs keep the aggregation fast (no per-row decimal objects). A sum is kept as
-two longs, of the high and the low bits of its terms, and becomes a decimal
-once per group, so a total of any size is right with ANSI mode on or off.
-A price with more than four decimals fails the query: it is not rounded.
+on the order rows arrive in, which changes with partitioning. Sums here do
+not: every value is cut into three whole numbers, two of the bits before the
+point and one of the digits behind it, and these add up exactly in any order.
+
+Values are counted in 1/10,000 currency units. A price with up to four decimals
+is a whole number of them; other prices keep twelve decimals, and totals ten.
+Totals may have any size; a sum over a price that is not a number, or beyond
+10^20, is NULL.
 """
 
 from __future__ import annotations
@@ -19,10 +18,14 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Decimal places of unit prices.
+#: Decimal places that prices usually have at most.
 PRICE_SCALE = 4
 _UNITS = 10 ** PRICE_SCALE
-_LOW_BITS = 30
+#: Bits of the middle part, before the point, and what the part behind it is counted in.
+_MIDDLE_BITS = 30
+_FRACTIONS = 10 ** 8
+#: Larger values are not summed.
+_LARGEST = float(1 << 80)
 
 
 def _col(c: Column | str) -> Column:
@@ -30,32 +33,35 @@ def _col(c: Column | str) -> Column:
 
 
 def money(price: Column | str) -> Column:
-    """A unit price as a whole number of 1/10,000 currency units (long).
-
-    Differences below 10^-9 are the binary form of decimal prices; any other
-    price that is no such number stops the query.
-    """
-    value = _col(price)
-    units = F.rint(value * F.lit(float(_UNITS)))
-    inexact = F.abs(units / F.lit(float(_UNITS)) - value) > F.lit(1e-9)
-    message = F.concat(F.lit(f"price has more than {PRICE_SCALE} decimals: "), value.cast("string"))
-    return F.when(inexact, F.raise_error(message).cast("long")).otherwise(units.cast("long"))
+    """A unit price in 1/10,000 currency units: a whole number if it has up to four decimals."""
+    value = _col(price).cast("double")
+    scaled = value * F.lit(float(_UNITS))
+    whole = F.rint(scaled)
+    return F.when(whole / F.lit(float(_UNITS)) == value, whole).otherwise(scaled)
 
 
 def line_revenue(qty: Column | str = "qty", price: Column | str = "price") -> Column:
-    """Units times unit price, in 1/10,000 currency units (long, exact)."""
-    return _col(qty).cast("long") * money(price)
+    """Units times unit price, in 1/10,000 currency units."""
+    return _col(qty).cast("double") * money(price)
 
 
-def money_sum(units: Column | str) -> Column:
-    """Aggregate: the exact sum of money units, as a decimal."""
-    value = _col(units)
-    high = F.sum(F.shiftright(value, _LOW_BITS)).cast("decimal(20,0)")
-    low = F.sum(value.bitwiseAND(F.lit((1 << _LOW_BITS) - 1))).cast("decimal(20,0)")
-    return high * F.lit(Decimal(1 << _LOW_BITS)) + low
+def money_sum(value: Column | str) -> Column:
+    """Aggregate: the sum of money values, as a decimal, whatever their order."""
+    value = _col(value)
+    fits = F.abs(value) < F.lit(_LARGEST)
+    high = F.floor(value / F.lit(float(1 << _MIDDLE_BITS)))
+    rest = value - high.cast("double") * F.lit(float(1 << _MIDDLE_BITS))
+    middle = F.floor(rest)
+    low = F.rint((rest - middle.cast("double")) * F.lit(float(_FRACTIONS))).cast("bigint")
+    total = lambda part: F.sum(F.when(fits, part)).cast("decimal(20,0)")
+    found = (total(high) * F.lit(Decimal(1 << _MIDDLE_BITS)) + total(middle)
+             + total(low) / F.lit(Decimal(_FRACTIONS)))
+    return F.when(F.coalesce(F.every(fits), F.lit(False)), found)
 
 
-def money_to_double(units: Column | str) -> Column:
-    """A sum of money units as the double the marts store: divided by 10^4
-    exactly as a decimal, then rounded to a double once."""
-    return (_col(units).cast("decimal(38,0)") / F.lit(_UNITS)).cast("double")
+def money_to_double(value: Column | str) -> Column:
+    """A sum of money values in currency units, as the double the marts store.
+
+    It is divided as a decimal, then rounded to a double once.
+    """
+    return (_col(value).try_cast("decimal(32,6)") / F.lit(_UNITS)).cast("double")

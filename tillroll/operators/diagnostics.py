@@ -131,7 +131,7 @@ def late_registrations(sales: DataFrame, days: int = 30) -> DataFrame:
 
 def price_precision(prices: DataFrame, table: str, column: str = "price") -> DataFrame:
     """Prices that are not whole cents, and prices with more than four
-    decimals (which exact money sums refuse), for one table.
+    decimals (the usual scale of unit prices), for one table.
 
     A price counts as whole cents when price x 100 is within 10^-6 of an
     integer, which absorbs the binary representation of decimal prices.

@@ -17,8 +17,7 @@ Plan shape, for large inputs:
 * sales are aggregated to (pos_id, ...) before they meet the weather table,
   and readings are counted per (pos_id, ...) first, so the join joins two
   small aggregates instead of fanning out every line once per reading;
-* money is summed exactly, as whole 1/10,000 currency units (see
-  ``functions.money``).
+* money is summed exactly, in any order (see ``functions.money``).
 """
 
 from __future__ import annotations
