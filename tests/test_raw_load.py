@@ -109,3 +109,29 @@ def test_any_price_is_summed_exactly(spark, partitions):
     assert total(rows.where("price = 1.23456")) == 308.64
     for odd in ("NaN", "Infinity", "1e300"):
         assert total(rows.union(spark.sql(f"SELECT 1, double('{odd}')"))) is None
+
+
+def test_rejects_are_stored_once_with_column_and_text(spark, scratch_dir):
+    # Made-up CSV lines and users, some of them wrong.
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "week.csv"), "w") as out:
+        out.write("order_id,customer_id,product_id,quantity,price,order_date\n1,1,3,2,2.5,2023-11-30\n"
+                  "2,1,3,two,2.5,2023-11-30\n2,1,3,two,2.5,2023-11-30\n3,1,3,,2.5,2023-11-30\n4,1,3,1,2.5,2023-02-30\n"
+                  "5,9,3,1,2.5,2023-11-30\n")
+    users = spark.createDataFrame([(1, "ann", None, "a@x.test"), (2, "bob", None, None), (3, "c" * 101, None, "c@x.test"),
+                                   (4, "dan", None, "d@x.test"), (4, "dave", None, "d@x.test")],
+                                  "id long, name string, username string, email string")
+    warehouse = fresh_warehouse(spark, os.path.join(scratch_dir, "rejects"), prefix="test")
+    for _ in range(2):
+        raw_load.load_raw_batch(warehouse, raw_load.lines_from_csv(spark, folder), users,
+                                spark.createDataFrame([], RESPONSE_SCHEMA), seed=3, quarantine=True, fetch=service(), tasks=2)
+    stored = warehouse.read("rejected_rows").collect()
+    assert warehouse.read("sales").count() == 1 and len(stored) == 8
+    lines = {json.loads(r["raw"])["order_id"]: r for r in stored if r["kind"] == "sales"}
+    assert {i: (r["reason"], r["column_name"], r["copies"]) for i, r in lines.items()} == {
+        "2": ("bad_value", "quantity", 2), "3": ("missing_value", "quantity", 1),
+        "4": ("bad_value", "order_date", 1), "5": ("unknown_customer", "customer_id", 1)}
+    assert json.loads(lines["2"]["raw"])["quantity"] == "two" and lines["4"]["source_file"].endswith("week.csv")
+    assert sorted((json.loads(r["raw"])["id"], r["reason"], r["column_name"]) for r in stored if r["kind"] == "users") == [
+        (2, "missing_value", "email"), (3, "too_long", "name"), (4, "repeated_key", "id"), (4, "repeated_key", "id")]

@@ -324,3 +324,13 @@ def test_csv_with_repeated_header_and_tabs_gives_each_line_once(spark, scratch_d
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType())])
     rows = files.read_csv_by_header(spark, folder, schema).rows.collect()
     assert sorted((r["id"], str(r["day"])) for r in rows) == [(1, "2023-01-05"), (2, "2023-01-06")]
+
+
+def test_csv_quoted_field_spans_lines(spark, scratch_dir):
+    # Made-up catalogue texts with line breaks, commas and doubled quotes.
+    folder = os.path.join(scratch_dir, "lines")
+    _write_text(os.path.join(folder, "a b.csv"), 'id,name\n1,"one, ""two""\nthree "\n2,\n')
+    _write_text(os.path.join(folder, "c.csv"), 'name,id\n"x\n\ny",3\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    scan = files.read_csv_by_header(spark, folder, schema, multi_line=True, doubled_quotes=True)
+    assert sorted(map(tuple, scan.rows.collect())) == [(1, 'one, "two"\nthree '), (2, None), (3, "x\n\ny")]

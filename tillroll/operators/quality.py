@@ -85,6 +85,35 @@ def rejected_lines(incoming: DataFrame, customers: DataFrame) -> DataFrame:
         *incoming.columns, F.coalesce(missing, bad_date, unknown).alias("reason"))
 
 
+def rejected_column(rows: DataFrame) -> Column:
+    """The column behind the ``reason`` of a line from :func:`rejected_lines`."""
+    missing = F.coalesce(*[F.when(missing_value(rows, c), c) for c in SALES_REQUIRED])
+    return F.when(F.col("reason") == "missing_value", missing).when(
+        F.col("reason") == "bad_order_date", "order_date").when(F.col("reason") == "unknown_customer", "customer_id")
+
+
+def rejected_users(users: DataFrame, stored: DataFrame) -> DataFrame:
+    """The user records that neither become customers nor equal a stored one,
+    with ``reason`` and ``column_name``.
+
+    Reasons, the first that applies: 'missing_value' (no id or email),
+    'too_long' (a text over the limit), 'stored_key' (the id is stored with
+    other values), 'repeated_key' (records of one id differ).
+    """
+    batch = user_batch(users)
+    counts = batch.groupBy("id").agg(F.count("*").alias("_tuples"))
+    same = F.struct(*USER_TUPLE[1:])
+    known = stored.select("id", same.alias("_stored"))
+    missing = F.coalesce(*[F.when(F.col(c).isNull(), c) for c in USERS_REQUIRED])
+    too_long = F.coalesce(*[F.when(over_length(c), c) for c in USER_TEXT_COLUMNS])
+    judged = users.join(counts, "id", "left").join(known, "id", "left").where(
+        F.col("_stored").isNull() | (F.col("_stored") != same))
+    reason = F.when(missing.isNotNull(), "missing_value").when(too_long.isNotNull(), "too_long").when(
+        F.col("_stored").isNotNull(), "stored_key").when(F.col("_tuples") > 1, "repeated_key")
+    return judged.select(*users.columns, reason.alias("reason"), F.coalesce(missing, too_long, F.lit("id")).alias(
+        "column_name")).where("reason is not null")
+
+
 def not_null_violations(incoming: DataFrame, users: DataFrame) -> DataFrame:
     """Per (table, required column): rows where the value is missing.
 

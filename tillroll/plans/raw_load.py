@@ -16,11 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_iso_date
 from tillroll.operators import locations, normalize, quality, weather
+from tillroll.plans import rejects
 from tillroll.plans.loads import (
     SALES_NATURAL,
     LoadError,
@@ -35,7 +36,6 @@ from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse
 
 RESPONSES = "weather_responses"
-QUARANTINE = "quarantined_sales"
 RESPONSE_COLUMNS = ("request_lat", "request_lon", "fetched_at", "status", "body")
 
 #: Answers a request for (latitude, longitude) with an HTTP status and a body.
@@ -111,6 +111,21 @@ def _new_sales(warehouse: Warehouse, located: DataFrame) -> DataFrame:
     return not_yet_stored(sales, stored, SALES_NATURAL)
 
 
+def _file_of(rows: DataFrame) -> Column:
+    named = F.col("source_file") if "source_file" in rows.columns else F.lit(None).cast("string")
+    return named.alias("source_file")
+
+
+def _traced_lines(quarantined: DataFrame) -> DataFrame:
+    """What the reject store keeps of lines left out. A text that did not parse
+    is a bad value, not a missing one."""
+    bad = F.col("bad_column") if "bad_column" in quarantined.columns else F.lit(None).cast("string")
+    raw = rejects.raw_text(quarantined, quality.LANDED_SALES_COLUMNS[:6])
+    return quarantined.select(
+        "source_file", F.when(bad.isNotNull(), "bad_value").otherwise(F.col("reason")).alias("reason"),
+        F.coalesce(bad, quality.rejected_column(quarantined)).alias("column_name"), raw.alias("raw"))
+
+
 def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
                    payloads: DataFrame, seed: int, quarantine: bool = False,
                    fetch: Fetch | None = None, tasks: int = 16) -> RawLoadResult:
@@ -119,8 +134,10 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
     Every rule is checked first (see ``quality.batch_validation_report``);
     user records equal to a stored customer break none. By default any
     violation stops the load before it writes. With ``quarantine`` the valid
-    part is loaded, and the lines left out are stored in ``quarantined_sales``
-    with the reason.
+    part is loaded, and the lines and user records left out are stored in
+    ``rejected_rows`` with the reason, the column behind it and their raw text
+    (see ``plans.rejects``). ``incoming`` may have the columns ``raw`` and
+    ``bad_column`` of a CSV scan for that.
 
     Lines get seeded locations (``locations.assign_locations``). Each new
     location becomes a point of sale with one weather reading: the latest
@@ -138,15 +155,17 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
         return RawLoadResult(report, None)
 
     written = {}
+    left_out = quality.rejected_users(users, stored)
+    rejects.store_rejects(warehouse, "users", left_out.select(
+        _file_of(left_out), "reason", "column_name", rejects.raw_text(left_out, users.columns).alias("raw")))
     customers = materialize(_new_customers(warehouse, users), "new-customers")
     warehouse.append("customers", customers)
     written["customers"] = customers.count()
 
     checked = materialize(quality.rejected_lines(incoming, warehouse.read("customers")), "checked-lines")
     quarantined = checked.filter(F.col("reason").isNotNull())
-    warehouse.write_once(QUARANTINE, quarantined.limit(0))
-    warehouse.append(QUARANTINE, not_yet_stored(quarantined, warehouse.read(QUARANTINE), quarantined.columns))
-    lines = checked.filter(F.col("reason").isNull()).drop("reason")
+    rejects.store_rejects(warehouse, "sales", _traced_lines(quarantined))
+    lines = checked.filter(F.col("reason").isNull()).select(*quality.LANDED_SALES_COLUMNS)
     located = materialize(locations.assign_locations(lines, seed), "located-lines")
 
     mapping = merge_pos_locations(warehouse, locations.distinct_locations(located))
@@ -171,10 +190,14 @@ def load_raw_batch(warehouse: Warehouse, incoming: DataFrame, users: DataFrame,
 
 def lines_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Sales lines of headered CSV files, as landed lines for the raw load.
-    Fields that do not parse are NULL, so their lines are left out by it."""
-    rows = read_csv_by_header(spark, path, RAW_SALES_SCHEMA).rows
-    return rows.withColumn("order_date", F.col("order_date").cast("string")).withColumns({
-        "source_file": F.lit(path), "landed_at": F.localtimestamp()})
+
+    Fields that do not parse are NULL, so their lines are left out by it, with
+    the texts as they were in the file. A line landed when its file was last
+    written, so that reading the files again gives the same lines. The files
+    are parsed once, into the shared working folder.
+    """
+    rows = materialize(read_csv_by_header(spark, path, RAW_SALES_SCHEMA).traced, "landed-lines")
+    return rows.withColumn("order_date", F.col("order_date").cast("string"))
 
 
 def run_raw_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
