@@ -84,9 +84,12 @@ def customer_metrics(sales: DataFrame, as_of=None) -> DataFrame:
     Orders are lines with an order id, spent is the sum of unit prices, and
     ``top_buying_customer`` is each customer's revenue.
     """
-    wide = _per_customer(sales, money_sum(money("price")))
-    long = wide.unpivot("customer_id", list(CUSTOMER_METRICS), "metric", "value")
-    return _stamp(long, as_of)
+    return customer_rows(_per_customer(sales, money_sum(money("price"))), as_of)
+
+
+def customer_rows(wide: DataFrame, as_of=None) -> DataFrame:
+    """The customer mart from one row per customer with a column per metric."""
+    return _stamp(wide.unpivot("customer_id", list(CUSTOMER_METRICS), "metric", "value"), as_of)
 
 
 def order_customer_metrics(mart: DataFrame) -> DataFrame:
@@ -160,11 +163,17 @@ def product_metrics(sales: DataFrame, weather: DataFrame, as_of=None) -> DataFra
     and product, so the plan reads ``sales`` twice, each time only the
     three or four columns that part needs.
     """
-    top = top_product_weather(sales, weather).select(
-        "product_id", F.lit(PRODUCT_METRICS[0]).alias("metric"),
-        F.col("total_qty").cast("double").alias("value"))
+    units = sales.groupBy("pos_id", "product_id").agg(F.sum("qty").alias("units"))
     per_product = sales.groupBy("product_id").agg(
         F.sum("qty").alias("units"), F.count("order_id").alias("lines"))
+    return product_rows(units, per_product, weather, as_of)
+
+
+def product_rows(units: DataFrame, per_product: DataFrame, weather: DataFrame, as_of=None) -> DataFrame:
+    """The product mart from units per (pos_id, product_id), and units and lines per product."""
+    top = _top_pair(_weather_totals(units, weather)).select(
+        "product_id", F.lit(PRODUCT_METRICS[0]).alias("metric"),
+        F.col("total_qty").cast("double").alias("value"))
     average = per_product.select(
         "product_id", F.lit(PRODUCT_METRICS[1]).alias("metric"),
         F.when(F.col("lines") > 0, F.expr("units div lines")).cast("double").alias("value"))
@@ -204,14 +213,18 @@ def sales_trends(sales: DataFrame, as_of=None, corrected: bool = False) -> DataF
     column spelled ``thend_type``; ``corrected`` labels them ``quarter`` in
     ``trend_type``. Rows are never deduplicated.
     """
-    type_col = "trend_type" if corrected else "thend_type"
-    quarter_label = "quarter" if corrected else "month"
     base = sales.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
                         F.quarter("order_date").alias("quarter"), line_revenue().alias("revenue"))
+    return trend_rows(base, money_sum("revenue"), as_of, corrected)
+
+
+def trend_rows(base: DataFrame, revenue: Column, as_of=None, corrected: bool = False) -> DataFrame:
+    """The trends mart from rows with year, month and quarter, which ``revenue`` adds up."""
+    type_col = "trend_type" if corrected else "thend_type"
+    quarter_label = "quarter" if corrected else "month"
     # Grouping set (year, month) has grouping id 1, (year, quarter) id 2.
     grains = base.groupingSets([["year", "month"], ["year", "quarter"]], "year", "month", "quarter"
-                               ).agg(F.grouping_id().alias("grain"),
-                                     money_sum("revenue").alias("revenue"))
+                               ).agg(F.grouping_id().alias("grain"), revenue.alias("revenue"))
     monthly = F.col("grain") == 1
     return _stamp(grains.select(
         "year",
@@ -246,9 +259,8 @@ def _sales_per_pos_year(sales: DataFrame) -> DataFrame:
         money_sum(line_revenue()).alias("revenue"))
 
 
-def _weather_joined(sales: DataFrame, readings: DataFrame) -> DataFrame:
+def _weather_joined(per_pos: DataFrame, readings: DataFrame) -> DataFrame:
     """Sales per (pos, year) times readings per (pos, description, speed)."""
-    per_pos = _sales_per_pos_year(sales)
     return per_pos.join(readings, "pos_id").select(
         "year", "weather_des", "wind_speed",
         (F.col("orders") * F.col("readings")).alias("orders"),
@@ -265,6 +277,11 @@ def weather_metrics(sales: DataFrame, weather: DataFrame, as_of=None,
     time. ``corrected`` keeps only each point of sale's latest reading and
     spells the metric names right.
     """
+    return weather_rows(_sales_per_pos_year(sales), weather, as_of, corrected)
+
+
+def weather_rows(per_pos: DataFrame, weather: DataFrame, as_of=None, corrected: bool = False) -> DataFrame:
+    """The weather mart from orders, lines and revenue per (pos_id, year)."""
     if corrected:
         readings = latest_reading_per_pos(weather).select(
             "pos_id", "weather_des", "wind_speed", F.lit(1).cast("long").alias("readings"))
@@ -272,7 +289,7 @@ def weather_metrics(sales: DataFrame, weather: DataFrame, as_of=None,
     else:
         readings = _readings_per_pos(weather, "weather_des", "wind_speed")
         orders_name, revenue_name, wind_name = WEATHER_METRICS
-    joined = _weather_joined(sales, readings)
+    joined = _weather_joined(per_pos, readings)
     # One aggregation computes both grains: grouping set (year, weather_des)
     # has grouping id 1, set (year, wind_speed) has grouping id 2.
     grains = joined.groupingSets(
@@ -296,7 +313,7 @@ def weather_metrics(sales: DataFrame, weather: DataFrame, as_of=None,
 def wind_speed_revenue(sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Revenue and joined lines per (year, exact wind speed), NULL speed its
     own row, over the sales-weather join."""
-    joined = _weather_joined(sales, _readings_per_pos(weather, "weather_des", "wind_speed"))
+    joined = _weather_joined(_sales_per_pos_year(sales), _readings_per_pos(weather, "weather_des", "wind_speed"))
     return joined.groupBy("year", "wind_speed").agg(
         money_to_double(F.sum("revenue")).alias("revenue"),
         F.sum("lines").alias("lines"))

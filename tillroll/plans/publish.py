@@ -4,17 +4,22 @@ The analytics job computes the customer, product, trend and weather marts
 from the stored base tables with one snapshot date, and stores each one
 clustered on its index key. By default a mart that already exists is left
 as it is (its first snapshot stays); ``mode='overwrite'`` replaces it.
+
+Sales are read once, into summaries that all marts share. :func:`refresh_marts`
+stores these summaries by load, so that it reads only the new lines.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import marts
-from tillroll.session import work_dir
+from tillroll.operators import marts, summaries
+from tillroll.session import checkpoint_root, materialize, work_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse, fresh_warehouse
 
@@ -22,6 +27,7 @@ from tillroll.sources.warehouse import Warehouse, fresh_warehouse
 YEAR_PARTITIONED = ("sales_trends", "sales_weather")
 MART_ORDER = ("sales_metrics_per_customer", "sales_metrics_per_product", "sales_trends",
               "sales_weather")
+SUMMARIES = "sales_summaries"
 
 
 def today(spark: SparkSession) -> _dt.date:
@@ -29,16 +35,6 @@ def today(spark: SparkSession) -> _dt.date:
     return spark.range(1).select(F.current_date()).first()[0]
 
 
-def build_marts(sales: DataFrame, weather: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The four marts, keyed by table name, in publish order."""
-    return {
-        "sales_metrics_per_customer": marts.customer_metrics(sales, as_of),
-        "sales_metrics_per_product": marts.product_metrics(sales, weather, as_of),
-        "sales_trends": marts.sales_trends(sales, as_of),
-        "sales_weather": marts.weather_metrics(sales, weather, as_of),
-    }
-
-
 def store_mart(warehouse: Warehouse, table: str, mart: DataFrame, mode: str = "ignore") -> bool:
     """Store one mart clustered on its index key; returns whether it wrote."""
     partition = ("year",) if table in YEAR_PARTITIONED else ()
@@ -52,12 +48,37 @@ def publish_marts(warehouse: Warehouse, sales: DataFrame, weather: DataFrame, as
     as stored after the run."""
     warehouse.create_namespace()
     shared = as_of if as_of is not None else today(warehouse.spark)
-    for table, mart in build_marts(sales, weather, shared).items():
-        store_mart(warehouse, table, mart, mode)
+    if mode != "ignore" or not all(map(warehouse.exists, MART_ORDER)):
+        found = materialize(summaries.summarize_sales(sales), "sales-summaries")
+        for table, mart in summaries.marts_from_summaries(found, weather, shared).items():
+            store_mart(warehouse, table, mart, mode)
     counts = warehouse.row_counts(MART_ORDER)
     return counts.select(F.col("table_name").alias("mart"), F.col("rows").alias("row_count"))
 
 
+def refresh_marts(warehouse: Warehouse, new_sales: DataFrame, load: str, weather: DataFrame, as_of=None) -> None:
+    """Bring the four stored marts up to date with the sales lines of one load.
+
+    ``new_sales`` are the lines that the load named ``load`` added, ``weather``
+    all readings, old and new. The lines' summaries are written to a folder of
+    their own, which becomes a partition of the table ``sales_summaries`` in one
+    step. A load that is there already is not summarized again, so a refresh
+    that stopped can be repeated, and the marts then follow from all summaries.
+    """
+    warehouse.create_namespace()
+    name = warehouse.name(SUMMARIES)
+    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({summaries.SUMMARY_SCHEMA}, load STRING) "
+                        "USING parquet PARTITIONED BY (load)")
+    key = load.replace("\\", "\\\\").replace("'", "\\'")
+    if warehouse.spark.sql(f"SHOW PARTITIONS {name} PARTITION (load = '{key}')").isEmpty():
+        path = os.path.join(warehouse.location or checkpoint_root(warehouse.spark), f"{SUMMARIES}-{uuid.uuid4().hex[:12]}")
+        summaries.summarize_sales(new_sales).write.parquet(path)
+        warehouse.spark.sql(f"ALTER TABLE {name} ADD PARTITION (load = '{key}') LOCATION '{path}'")
+    shared = as_of if as_of is not None else today(warehouse.spark)
+    for table, mart in summaries.marts_from_summaries(warehouse.read(SUMMARIES), weather, shared).items():
+        store_mart(warehouse, table, mart, "overwrite")
+
+
 def run_analytics_publish(spark: SparkSession, root: str, as_of=None, mode: str = "ignore",
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the marts from the tables in ``root`` into ``warehouse``, by
