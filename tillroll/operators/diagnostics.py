@@ -197,3 +197,23 @@ def weather_sales_rate(sales: DataFrame, weather: DataFrame) -> DataFrame:
         F.coalesce(money_to_double(F.sum("revenue")), F.lit(0.0)).alias("revenue"))
     return rates.filter(F.col("pos_days") > 0).withColumn(
         "revenue_per_pos_day", F.col("revenue") / F.col("pos_days"))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with ``orders`` in common and ``lift``.
+
+    An order is all lines of one order id, customer and date; a product counts
+    once in it. Lift is how much more often the two meet than if products fell
+    into orders by chance.
+    """
+    order = ("order_id", "customer_id", "order_date")
+    items = sales.groupBy(F.struct(*order).alias("basket"), "product_id").agg(F.lit(1).alias("once")).where("product_id is not null")
+    left, right = items.select("basket", F.col("product_id").alias("product_a")), items.select(
+        "basket", F.col("product_id").alias("product_b"))
+    pairs = left.join(right, "basket").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders"))
+    per_product = items.groupBy("product_id").agg(F.count("*").alias("n"))
+    total = sales.select(F.struct(*order).alias("basket")).distinct().agg(F.count("*").alias("baskets"))
+    a, b = per_product.toDF("product_a", "n_a"), per_product.toDF("product_b", "n_b")
+    lift = F.col("orders").cast("double") * total.scalar() / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.join(a, "product_a").join(b, "product_b").select("product_a", "product_b", "orders", lift.alias("lift"))

@@ -385,3 +385,18 @@ SELECT d.weather_des, pos_days, coalesce(lines, 0) AS lines, coalesce(revenue, 0
        coalesce(revenue, 0) / pos_days AS revenue_per_pos_day
 FROM days d LEFT JOIN sold s ON s.weather_des IS NOT DISTINCT FROM d.weather_des
 """
+
+
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.products_bought_together(read_table(spark, root, "src_sales"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT order_id, customer_id, order_date, product_id FROM src_sales),
+n AS (SELECT count(*) AS baskets FROM (SELECT DISTINCT order_id, customer_id, order_date FROM src_sales)),
+per AS (SELECT product_id, count(*) AS orders FROM items GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders FROM items a
+  JOIN items b USING (order_id, customer_id, order_date) WHERE a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, p.orders, CAST(p.orders AS DOUBLE) * baskets / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs p, n, per a, per b WHERE a.product_id = product_a AND b.product_id = product_b
+"""
