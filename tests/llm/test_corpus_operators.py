@@ -151,3 +151,13 @@ def test_nearest_vectors_with_many_ties_and_a_repeated_query(spark):
     rows = spark.createDataFrame([query, query, *scaled], "vec_id bigint, embedding array<double>")
     found = neighbours.nearest_vectors(rows, F.col("vec_id") == 0).collect()
     assert sorted((r["rank"], r["vec_id"]) for r in found) == [(i, i) for i in range(1, 6)]
+
+
+def test_texts_without_an_id_are_fetched_once_each(spark):
+    # Made-up texts that all share one passage.
+    passage = " ".join(f"w{i}" for i in range(60))
+    documents = spark.createDataFrame([(None, f"t{i} {passage} e{i}", "a") for i in range(400)], ROWS).select(
+        F.coalesce("doc_id", F.lit(1)).alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    texts = repeats.distinct_texts(repeats.outline(documents, block_dedup.WORDS))
+    assert repeats.candidate_pieces(documents, texts, block_dedup.WORDS).count() == 400
+    assert texts.select("number").distinct().count() == 400

@@ -118,7 +118,7 @@ def side_hashes(codes: np.ndarray, places: np.ndarray, starts: np.ndarray, windo
 
 
 def outline(documents: DataFrame, unit: Unit) -> DataFrame:
-    """Per row of ``documents``: doc_id, units, digest of the joined units, anchors of its runs of windows."""
+    """Per row of ``documents``: doc_id, text_hash, units, digest of the joined units, anchors of its runs of windows."""
     def prepare():
         def measure(texts: list[bytes]) -> list[tuple]:
             found = []
@@ -130,13 +130,14 @@ def outline(documents: DataFrame, unit: Unit) -> DataFrame:
         return measure
 
     return map_texts(documents, "text", prepare, [
-        ("units", "bigint"), ("digest", "string"), ("anchors", "array<bigint>")], keep=("doc_id",))
+        ("units", "bigint"), ("digest", "string"), ("anchors", "array<bigint>")], keep=("doc_id", "text_hash"))
 
 
 def distinct_texts(outlines: DataFrame) -> DataFrame:
-    """One row per different text: number, digest, least doc_id, copies, units and anchors."""
+    """One row per different text: number, digest, least doc_id and its text_hash, copies, units and anchors."""
+    least = F.min(F.struct("doc_id", "text_hash"))
     return materialize(outlines.groupBy("digest").agg(
-        F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("units").alias("units"),
+        least["doc_id"].alias("least_id"), least["text_hash"].alias("least_hash"), F.count("*").alias("copies"), F.first("units").alias("units"),
         F.first("anchors").alias("anchors")).withColumn("number", F.monotonically_increasing_id()), "texts")
 
 
@@ -149,8 +150,9 @@ def candidate_pieces(documents: DataFrame, texts: DataFrame, unit: Unit) -> Data
     grams = texts.select("number", F.explode("anchors").alias("anchor"))
     repeated = grams.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     wanted = grams.join(repeated, "anchor").groupBy("number").agg(F.collect_set("anchor").alias("wanted"))
-    chosen = materialize(texts.select("number", "digest", "least_id").join(wanted, "number"), "wanted")
-    joined = documents.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("least_id"))).select(
+    chosen = materialize(texts.select("number", "digest", "least_id", "least_hash").join(wanted, "number"), "wanted")
+    # By text too, since many rows may share an id or lack one.
+    joined = documents.join(chosen, (F.col("doc_id") == F.col("least_id")) & F.col("text_hash").eqNullSafe(F.col("least_hash"))).select(
         "number", "least_id", "text", F.concat(
             F.col("digest").cast("binary"), F.array_join("wanted", ",").cast("binary"), F.lit(b"\n"),
             F.col("text").cast("binary")).alias("job"))
@@ -261,7 +263,8 @@ def remove_repeats(documents: DataFrame, unit: Unit, match: Match, count_copies:
     Rows without an id come after all others. Of equal texts the one of least
     id is judged against other texts; its copies go whole.
     """
-    documents = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "text")
+    documents = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "text",
+                                 F.xxhash64("text").alias("text_hash"))
     outlines = materialize(outline(documents, unit), "outlines")
     texts = distinct_texts(outlines)
     pieces = candidate_pieces(documents, texts, unit)
