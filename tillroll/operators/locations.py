@@ -93,7 +93,9 @@ def resolve_roots(draws: DataFrame, seed: int, steps: int = STEPS_PER_PASS,
     shared checkpoint folder, so checking for unresolved rows and building
     the result read stored rows instead of recomputing the chains.
     """
-    start = F.struct(F.col("draw_no").alias("node"), _is_root(seed, F.col("draw_no")).alias("done"))
+    # A row without a draw has no root to look for.
+    done = F.coalesce(_is_root(seed, F.col("draw_no")), F.lit(True))
+    start = F.struct(F.col("draw_no").alias("node"), done.alias("done"))
     state = materialize(draws.withColumn("_state", _follow(seed, start, steps)), "draw-roots")
     finished = []
     for _ in range(max_passes):
@@ -111,15 +113,14 @@ def resolve_roots(draws: DataFrame, seed: int, steps: int = STEPS_PER_PASS,
     return resolved.select(*draws.columns, F.col("_state.node").alias("root_no"))
 
 
-def _placed_draws(incoming: DataFrame, seed: int, box: dict[str, float]) -> DataFrame:
-    """(customer_id, draw_no, root_no, latitude, longitude), numbers as longs."""
-    draws = expand_draws(raw_lines_per_customer(incoming))
-    rooted = resolve_roots(draws, seed)
+def place_draws(draws: DataFrame, seed: int, box: dict[str, float] = REGION_BOX) -> DataFrame:
+    """Rows with customer_id and draw_no, with the location of the draw's root:
+    ``root_no``, ``latitude`` and ``longitude``, NULL where draw_no is."""
     root = F.col("root_no")
     lat, lon = box_point(unit_hash(seed, "customer_id", root, F.lit("lat")),
                          unit_hash(seed, "customer_id", root, F.lit("lon")), box)
-    return rooted.select("customer_id", "draw_no", "root_no", lat.alias("latitude"),
-                         lon.alias("longitude"))
+    placed = lambda value: F.when(root.isNotNull(), value)
+    return resolve_roots(draws, seed).withColumns({"latitude": placed(lat), "longitude": placed(lon)})
 
 
 def location_reuse_draws(incoming: DataFrame, seed: int,
@@ -131,7 +132,7 @@ def location_reuse_draws(incoming: DataFrame, seed: int,
     A root r lies at md5('seed:c:r:lat'), md5('seed:c:r:lon') in the box.
     Draw numbers are reported as ints; the computation itself uses longs.
     """
-    placed = _placed_draws(incoming, seed, box)
+    placed = place_draws(expand_draws(raw_lines_per_customer(incoming)), seed, box)
     return placed.select("customer_id", F.col("draw_no").cast("int").alias("draw_no"),
                          F.col("root_no").cast("int").alias("root_no"), "latitude", "longitude")
 
@@ -177,28 +178,23 @@ def rank_lines_per_customer(lines: DataFrame, order: tuple[str, ...] = LINE_ORDE
                          F.col("draws").cast("long").alias("draws"))
 
 
-def match_lines_to_draws(ranked: DataFrame, draws: DataFrame) -> DataFrame:
-    """Give a customer's r-th line the r-th draw from the end of its list.
-
-    ``ranked`` comes from :func:`rank_lines_per_customer`; ``draws`` holds
-    (customer_id, draw_no, latitude, longitude). Line r takes draw
-    ``draws - r + 1``; lines past the last draw, and lines without a
-    customer, keep NULL coordinates.
-    """
-    wanted = F.when(F.col("customer_id").isNotNull() & (F.col("line_no") <= F.col("draws")),
-                    F.col("draws") - F.col("line_no") + 1)
-    keyed = ranked.withColumn("draw_no", wanted)
-    points = draws.select("customer_id", F.col("draw_no").cast("long").alias("draw_no"),
-                          "latitude", "longitude")
-    return keyed.join(points, ["customer_id", "draw_no"], "left").drop("draws")
+def draw_of_line() -> Column:
+    """The draw that a ranked line takes: a customer's r-th line the r-th from
+    the end of its list. NULL past the last draw, and without a customer."""
+    return F.when(F.col("customer_id").isNotNull() & (F.col("line_no") <= F.col("draws")),
+                  F.col("draws") - F.col("line_no") + 1)
 
 
 def assign_locations(incoming: DataFrame, seed: int,
                      box: dict[str, float] = REGION_BOX) -> DataFrame:
     """Every raw sales line with a seeded location (NULL where the customer
-    has no draw left): the draws, their roots, and the position match."""
-    draws = _placed_draws(incoming, seed, box)
-    return match_lines_to_draws(rank_lines_per_customer(incoming), draws)
+    has no draw left).
+
+    A line's rank tells which draw it takes, and a draw's location follows
+    from its number alone, so no table of draws is built or joined.
+    """
+    ranked = rank_lines_per_customer(incoming).withColumn("draw_no", draw_of_line())
+    return place_draws(ranked.drop("draws"), seed, box).drop("root_no")
 
 
 def distinct_locations(located: DataFrame) -> DataFrame:

@@ -193,8 +193,8 @@ def run_line_position_match(spark: SparkSession, root: str, seed: int = DEFAULT_
     """Raw lines ranked per customer in arrival order, matched to the
     customer's draws from the end of the list."""
     incoming = _incoming(spark, root)
-    draws = locations.location_reuse_draws(incoming, seed)
-    return locations.match_lines_to_draws(locations.rank_lines_per_customer(incoming), draws)
+    return locations.assign_locations(incoming, seed).select(
+        *incoming.columns, F.col("draw_no").cast("int").alias("draw_no"), "latitude", "longitude")
 
 
 def run_location_assignment(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
