@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 import uuid
 
 import pytest
@@ -334,3 +335,21 @@ def test_csv_quoted_field_spans_lines(spark, scratch_dir):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
     scan = files.read_csv_by_header(spark, folder, schema, multi_line=True, doubled_quotes=True)
     assert sorted(map(tuple, scan.rows.collect())) == [(1, 'one, "two"\nthree '), (2, None), (3, "x\n\ny")]
+
+
+def test_loads_read_only_the_order_months_of_their_lines(spark, warehouse):
+    # Made-up lines over three months and without a date.
+    days = [datetime.date(2023, 1, 5), datetime.date(2023, 2, 5), datetime.date(2023, 3, 5), None]
+    warehouse.create_base_tables()
+    schema = "id long, order_id long, pos_id long, qty int, order_date date"
+    rows = spark.createDataFrame([(i, i, i % 2, 1, days[i % 4]) for i in range(12)], schema)
+    warehouse.append("sales", rows)
+    own = warehouse.read_partitions_of("sales", rows.where("id in (1, 3)"))
+    assert sorted(r["id"] for r in own.collect()) == [1, 3, 5, 7, 9, 11]
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*order_month[^\]]*2023-02", plan), plan
+    folder = warehouse.replace_partitions("sales", warehouse.read_partitions("sales", ["2023-01", None]).where(
+        "order_date is not null").withColumn("qty", F.lit(2)), ["2023-01", None])
+    found = {r["id"]: (r["qty"], r["order_month"]) for r in warehouse.read("sales").collect()}
+    assert found == {i: (2 if i % 4 == 0 else 1, f"2023-0{i % 4 + 1}") for i in range(12) if i % 4 < 3}
+    assert os.path.isdir(folder)

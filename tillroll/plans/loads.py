@@ -146,7 +146,7 @@ def load_wide_file(warehouse: Warehouse, wide: DataFrame,
     if "sales" in steps:
         batch = lines.select("order_id", "customer_id", "product_id", "pos_id", *normalize.LOCATION, "price",
                              F.col("quantity").alias("qty"), "order_date").distinct()
-        sales = materialize(not_yet_stored(batch, warehouse.read("sales"), SALES_NATURAL), "wide-sales")
+        sales = materialize(not_yet_stored(batch, warehouse.read_partitions_of("sales", batch), SALES_NATURAL), "wide-sales")
         append_with_ids(warehouse, "sales", sales.drop(*normalize.LOCATION))
     if "weather_data" in steps:
         batch = lines.select("pos_id", *normalize.LOCATION, *[F.col(src).alias(dst) for src, dst in
@@ -223,8 +223,7 @@ def remove_repeated_sales(warehouse: Warehouse) -> int:
     ``diagnostics.deduplicated_sales``) as a new table version; returns how
     many rows were left out. Running it again leaves the table as it is."""
     sales = warehouse.read("sales")
-    kept = materialize(diagnostics.deduplicated_sales(sales).select(*sales.columns),
-                       "deduplicated-sales")
+    kept = materialize(diagnostics.deduplicated_sales(sales), "deduplicated-sales")
     removed = sales.count() - kept.count()
     if removed:
         warehouse.replace("sales", kept)
@@ -235,8 +234,8 @@ def consolidate_pos(warehouse: Warehouse) -> DataFrame:
     """Merge points of sale stored twice at exactly one location into the one
     with the lowest id, and move their sales lines and readings to it.
 
-    Each table is replaced by a new version (``Warehouse.replace``), points of
-    sale last, so a run that stops midway leaves no line without its point of
+    Of the sales, only the order months that hold a line to move are written
+    again. Each table gets a new version (``Warehouse.replace``), points of sale last, so a run that stops midway leaves no line without its point of
     sale and can be run again. Returns, per point of sale that stays, how many
     were merged into it and the lines and readings it then has.
     """
@@ -246,11 +245,16 @@ def consolidate_pos(warehouse: Warehouse) -> DataFrame:
     moves = materialize(located.select("id", *normalize.LOCATION).join(first, list(normalize.LOCATION)).filter(
         F.col("id") != F.col("pos_id")).select(F.col("id").alias("old"), F.col("pos_id").alias("new")), "pos-moves")
     if not moves.isEmpty():
-        for table in ("sales", "weather_data"):
-            rows = warehouse.read(table)
-            moved = rows.join(moves, rows["pos_id"] == moves["old"], "left").withColumn(
-                "pos_id", F.coalesce("new", "pos_id"))
-            warehouse.replace(table, moved)
+        move = lambda rows: rows.join(moves, rows["pos_id"] == moves["old"], "left").withColumn(
+            "pos_id", F.coalesce("new", "pos_id"))
+        old = moves.select(F.col("old").alias("pos_id"))
+        if column := warehouse.partition_column("sales"):
+            touched = [r[0] for r in warehouse.read("sales").join(old, "pos_id", "left_semi").select(column).distinct().collect()]
+            if touched:
+                warehouse.replace_partitions("sales", move(warehouse.read_partitions("sales", touched)), touched)
+        else:
+            warehouse.replace("sales", move(warehouse.read("sales")))
+        warehouse.replace("weather_data", move(warehouse.read("weather_data")))
         warehouse.replace("pos_details", pos.join(moves, pos["id"] == moves["old"], "left_anti"))
     result = warehouse.read("pos_details").select(F.col("id").alias("pos_id"), *normalize.LOCATION)
     for name, rows in (("merged_pos", moves.select(F.col("new").alias("pos_id"))),

@@ -98,7 +98,7 @@ def _new_customers(warehouse: Warehouse, users: DataFrame) -> DataFrame:
 def _new_sales(warehouse: Warehouse, located: DataFrame) -> DataFrame:
     """The located lines with their point of sale, without those stored before.
 
-    Only stored sales of the batch's order dates are compared.
+    Only stored sales of the batch's order months are compared.
     """
     pos_of = normalize.first_pos_per_location(warehouse.read("pos_details"))
     if not located.join(pos_of, list(normalize.LOCATION), "left_anti").isEmpty():
@@ -106,8 +106,7 @@ def _new_sales(warehouse: Warehouse, located: DataFrame) -> DataFrame:
     sales = located.join(pos_of, list(normalize.LOCATION)).select(
         "order_id", "customer_id", "product_id", "pos_id", "price", F.col("quantity").alias("qty"),
         strict_iso_date("order_date").alias("order_date")).distinct()
-    first, last = located.select(strict_iso_date("order_date").alias("d")).agg(F.min("d"), F.max("d")).first()
-    stored = warehouse.read("sales").filter(F.col("order_date").between(F.lit(first), F.lit(last)))
+    stored = warehouse.read_partitions_of("sales", sales)
     return not_yet_stored(sales, stored, SALES_NATURAL)
 
 

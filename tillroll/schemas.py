@@ -65,6 +65,11 @@ BASE_TABLES: dict[str, list[tuple[str, str, str | None]]] = {
 }
 
 
+#: Tables stored in folders by a value of their rows, as (column, SQL of that value).
+#: Loads compare new lines with those of the same order months only.
+PARTITIONS: dict[str, tuple[str, str]] = {"sales": ("order_month", "date_format(order_date, 'yyyy-MM')")}
+
+
 def column_names(table: str) -> list[str]:
     return [name for name, _type, _default in BASE_TABLES[table]]
 
@@ -77,4 +82,9 @@ def create_table_sql(qualified_name: str, table: str) -> str:
         if default is not None:
             clause += f" DEFAULT {default}"
         cols.append(clause)
-    return f"CREATE TABLE IF NOT EXISTS {qualified_name} ({', '.join(cols)}) USING parquet"
+    folders = ""
+    if table in PARTITIONS:
+        column = PARTITIONS[table][0]
+        cols.append(f"`{column}` STRING")
+        folders = f" PARTITIONED BY (`{column}`)"
+    return f"CREATE TABLE IF NOT EXISTS {qualified_name} ({', '.join(cols)}) USING parquet{folders}"

@@ -50,10 +50,38 @@ class Warehouse:
         for table in tables:
             self.spark.sql(schemas.create_table_sql(self.name(table), table))
 
+    def partition_column(self, table: str) -> str | None:
+        """The column by which ``table`` is stored in folders, if it is."""
+        column = schemas.PARTITIONS.get(table, (None,))[0]
+        return column if column in self.read(table).columns else None
+
+    def _dealt(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's partition column, those of one partition together."""
+        column = self.partition_column(table)
+        if column is None:
+            return rows
+        return rows.withColumn(column, F.expr(schemas.PARTITIONS[table][1])).hint("rebalance", column)
+
+    def read_partitions_of(self, table: str, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that ``rows`` fall into; the list of
+        these passes through the driver."""
+        column = self.partition_column(table)
+        if column is None:
+            return self.read(table)
+        value = F.expr(schemas.PARTITIONS[table][1])
+        return self.read_partitions(table, [r[0] for r in rows.select(value).distinct().collect()])
+
+    def read_partitions(self, table: str, values: list[str | None]) -> DataFrame:
+        """The stored rows in the named partitions."""
+        column = F.col(schemas.PARTITIONS[table][0])
+        wanted = column.isin([v for v in values if v is not None])
+        return self.read(table).where(wanted | column.isNull() if None in values else wanted)
+
     def append(self, table: str, batch: DataFrame) -> None:
         """Append ``batch`` by column name; omitted columns take the table's
         defaults (one evaluation of ``localtimestamp()`` for the whole batch).
         """
+        batch = self._dealt(table, batch)
         view = f"batch_{uuid.uuid4().hex}"
         batch.createOrReplaceTempView(view)
         try:
@@ -95,11 +123,36 @@ class Warehouse:
         columns = self.read(table).columns
         root = self.location or work_dir(self.spark, "table-versions")
         path = os.path.join(root, f"{table}-{uuid.uuid4().hex[:12]}")
+        if self.partition_column(table):
+            stored = [r[0] for r in self.read(table).select(self.partition_column(table)).distinct().collect()]
+            return self.replace_partitions(table, df, stored)
         df.select(*columns).write.parquet(path)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
         return path
 
+    def replace_partitions(self, table: str, df: DataFrame, values: list[str | None]) -> str:
+        """Make ``df`` the contents of the partitions ``values``, and of any others that it has rows of.
+
+        As :meth:`replace`, but partition by partition: a run that stops midway
+        has replaced some of them, each completely. Returns the new folder.
+        """
+        column = self.partition_column(table)
+        root = self.location or work_dir(self.spark, "table-versions")
+        path = os.path.join(root, f"{table}-{uuid.uuid4().hex[:12]}")
+        rows = self._dealt(table, df.drop(column)).select(*self.read(table).columns)
+        rows.write.partitionBy(column).parquet(os.path.join(path, "rows"))
+        rows.drop(column).limit(0).write.parquet(os.path.join(path, "none"))
+        made = {r[0] for r in self.spark.read.schema(rows.schema).parquet(os.path.join(path, "rows")).select(column).distinct().collect()}
+        for value in sorted({*values, *made}, key=str):
+            # Rows without a value are in the folder that Spark names so.
+            folder = f"rows/{column}={value or '__HIVE_DEFAULT_PARTITION__'}" if value in made else "none"
+            partition = f"PARTITION (`{column}` = {'NULL' if value is None else repr(value)})"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partition}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION '{os.path.join(path, folder)}'")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        return path
+
     def missing_columns(self, table: str) -> list[tuple[str, str, str | None]]:
         """Columns of the current base-table definition the stored table lacks."""
         present = {c.lower() for c in self.read(table).columns}
