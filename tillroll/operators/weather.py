@@ -8,6 +8,7 @@ a recomputed partition never calls the service again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,9 @@ WEATHER_BODY_SCHEMA = T.StructType([
     T.StructField("dt", T.LongType()),
 ])
 
+#: The location that a response was requested for.
+LOCATION_KEYS = ("request_lat", "request_lon")
+
 #: Fields a response must carry to give a weather row (country and
 #: feels_like are optional).
 REQUIRED_FIELDS = ("temp", "temp_min", "temp_max", "pressure", "humidity", "visibility",
@@ -54,20 +58,22 @@ def request_keys(pos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pos_count"))
 
 
-def parse_weather_payloads(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
+def parse_weather_payloads(payloads: DataFrame, keep_body: bool = False,
+                           keys: Sequence[str] = LOCATION_KEYS) -> DataFrame:
     """Typed fields of every successful response (status 200, body present).
 
     The first listed condition gives ``weather`` and ``weather_des``; absent
     fields are NULL. ``complete`` tells whether the response has a condition
     and every required measurement. ``keep_body`` keeps the raw text too.
+    ``keys`` are the columns that name a request.
     """
     ok = payloads.filter((F.col("status") == 200) & F.col("body").isNotNull())
     body = F.from_json(F.col("body"), WEATHER_BODY_SCHEMA)
-    parsed = ok.select("request_lat", "request_lon", "fetched_at", "body", body.alias("b"))
+    parsed = ok.select(*keys, "fetched_at", "body", body.alias("b"))
     first = F.get(F.col("b.weather"), 0)
     raw = ["body"] if keep_body else []
     fields = parsed.select(
-        "request_lat", "request_lon", "fetched_at", *raw,
+        *keys, "fetched_at", *raw,
         first["main"].alias("weather"), first["description"].alias("weather_des"),
         F.col("b.main.temp").alias("temp"), F.col("b.main.feels_like").alias("feels_like"),
         F.col("b.main.temp_min").alias("temp_min"), F.col("b.main.temp_max").alias("temp_max"),
@@ -81,16 +87,15 @@ def parse_weather_payloads(payloads: DataFrame, keep_body: bool = False) -> Data
     return fields.withColumn("complete", complete).drop("_has_condition")
 
 
-def usable_responses(payloads: DataFrame) -> DataFrame:
+def usable_responses(payloads: DataFrame, keys: Sequence[str] = LOCATION_KEYS) -> DataFrame:
     """Parsed responses that can become weather rows: complete, with the
     condition's texts."""
-    return parse_weather_payloads(payloads).filter(
+    return parse_weather_payloads(payloads, keys=keys).filter(
         F.col("complete") & F.col("weather").isNotNull() & F.col("weather_des").isNotNull())
 
 
-def latest_per_location(usable: DataFrame) -> DataFrame:
-    """One usable response per request location: the one fetched last."""
-    key = ("request_lat", "request_lon")
+def latest_per_location(usable: DataFrame, key: Sequence[str] = LOCATION_KEYS) -> DataFrame:
+    """One usable response per request, by default a location: the one fetched last."""
     others = [c for c in usable.columns if c not in (*key, "fetched_at")]
     return usable.groupBy(*key).agg(
         F.max(F.struct("fetched_at", *others)).alias("r")).select(*key, "r.*")

@@ -31,7 +31,7 @@ from tillroll.plans.loads import (
 )
 from tillroll.session import materialize
 from tillroll.sources.files import RAW_SALES_SCHEMA, read_csv_by_header
-from tillroll.sources.services import RESPONSE_SCHEMA, fetch_responses
+from tillroll.sources.services import RESPONSE_SCHEMA, fetch_in_batches
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse
 
@@ -62,7 +62,7 @@ def land_missing_responses(warehouse: Warehouse, pos: DataFrame, payloads: DataF
         missing = materialize(
             weather.request_keys(pos.dropna(subset=list(normalize.LOCATION)))
             .join(usable, ["request_lat", "request_lon"], "left_anti"), "weather-requests")
-        warehouse.append(RESPONSES, fetch_responses(missing, fetch, tasks))
+        fetch_in_batches(missing, fetch, lambda answers: warehouse.append(RESPONSES, answers), tasks)
     return warehouse.read(RESPONSES)
 
 
