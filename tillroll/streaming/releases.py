@@ -27,9 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import strict_iso_date
 from tillroll.operators.normalize import valid_user_records
 from tillroll.operators.quality import line_rejection_reason
-from tillroll.plans.loads import not_yet_stored
 from tillroll.session import materialize
-from tillroll.streaming.sales import LANDED_COLUMNS, LANDED_SALES_SCHEMA
+from tillroll.streaming.sales import LANDED_COLUMNS, LANDED_SALES_SCHEMA, unseen_lines
 
 USER_SCHEMA = "id bigint, name string, username string, email string"
 _LINES = LANDED_SALES_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
@@ -67,14 +66,10 @@ def start_releases(spark: SparkSession, lines_dir: str, users_dir: str, customer
             F.col("id").alias("customer_id")).distinct().join(stored, "customer_id", "left_anti").join(
             before, "customer_id", "left_anti"), batch_id, "customers").select("customer_id")
 
-        day = F.to_date("landed_at").alias("day")
-        landed = batch.where("line is not null").select("line.*").distinct().select("*", day)
-        days = [r[0] for r in landed.select("day").distinct().collect()]
         earlier = _stored(spark, output_dir, "lines", batch_id)
-        same_days = earlier.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull())
         source = stored.select("customer_id", F.lit("stored").alias("customer_source")).union(
             before.union(fresh).select("customer_id", F.lit("payload")))
-        judged = not_yet_stored(landed, same_days, LANDED_COLUMNS).withColumn("reason", line_rejection_reason()).join(
+        judged = unseen_lines(batch.where("line is not null").select("line.*"), earlier).withColumn("reason", line_rejection_reason()).join(
             source, "customer_id", "left")
         status = F.when(F.col("reason").isNotNull(), "quarantine").when(
             F.col("customer_source").isNull(), "waiting").otherwise("released").alias("status")

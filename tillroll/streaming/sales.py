@@ -1,11 +1,9 @@
 """Streaming ingest of landed sales lines, and running revenue per month.
 
-Landed files are read as a stream. Exact repeats are dropped with
-checkpointed deduplication state. There is no watermark: a line counts
-however late it lands, and a repeat is dropped however late it comes. The
-state therefore holds one row per different line, spread over the shuffle
-partitions; long-running streams should keep it on disk, with
-``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider.
+Landed files are read as a stream. Exact repeats are dropped, however late
+they come, by comparing a micro-batch with the lines that earlier ones stored
+for the same landing days. So there is no stream state that grows with the
+lines, and no watermark: a line counts however late it lands.
 
 Each micro-batch is written into a folder named by its batch id, so a
 batch replayed after a restart replaces exactly its own earlier output:
@@ -24,7 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import strict_iso_date
 from tillroll.functions.money import line_revenue, money_sum, money_to_double
 from tillroll.operators.quality import line_rejection_reason
-from tillroll.streaming.updates import compact, read_latest
+from tillroll.plans.loads import not_yet_stored
+from tillroll.session import materialize
+from tillroll.streaming.updates import compact, latest_per_key, read_latest
 
 #: Landed sales lines, as the landing folder holds them.
 LANDED_SALES_SCHEMA = T.StructType([
@@ -41,11 +41,28 @@ LANDED_COLUMNS = [f.name for f in LANDED_SALES_SCHEMA.fields]
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines as a stream, exact repeats dropped."""
+    """Landed lines as a stream, repeats included."""
     reader = spark.readStream.schema(LANDED_SALES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir).dropDuplicates(LANDED_COLUMNS)
+    return reader.parquet(landing_dir)
+
+
+def unseen_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The different lines of a micro-batch that are not among the ``earlier``
+    ones, with their landing ``day``, by which ``earlier`` is stored in folders."""
+    lines = batch.select(*LANDED_COLUMNS).distinct().withColumn("day", F.to_date("landed_at"))
+    days = [r[0] for r in lines.select("day").distinct().collect()]
+    same_days = earlier.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull())
+    return not_yet_stored(lines, same_days, LANDED_COLUMNS)
+
+
+def _earlier_lines(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The lines that batches before ``batch_id`` stored in ``folder``."""
+    fields = T.StructType([*LANDED_SALES_SCHEMA, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+    if batch_id == 0:
+        return spark.createDataFrame([], fields)
+    return spark.read.schema(fields).parquet(folder).where(F.col("batch") < batch_id)
 
 
 def _epoch_dir(root: str, batch_id: int) -> str:
@@ -59,15 +76,16 @@ def start_sales_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
 
     Valid lines are stored with ``order_date`` as a date; invalid ones keep
     their raw text and a ``reason``. Both go, per micro-batch, into
-    ``output_dir/batch=<id>/status=<valid|quarantine>``.
+    ``output_dir/batch=<id>/status=<valid|quarantine>/day=<landing day>``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", line_rejection_reason())
+        lines = unseen_lines(materialize(batch, "landed"), _earlier_lines(spark, output_dir, batch_id))
+        checked = lines.withColumn("reason", line_rejection_reason())
         out = checked.select(
-            *LANDED_COLUMNS, "reason",
+            *LANDED_COLUMNS, "reason", "day",
             F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")
                                                                       ).alias("status"))
-        out.write.mode("overwrite").partitionBy("status").parquet(_epoch_dir(output_dir, batch_id))
+        out.write.mode("overwrite").partitionBy("status", "day").parquet(_epoch_dir(output_dir, batch_id))
 
     writer = (landed_stream(spark, landing_dir, files_per_trigger).writeStream
               .foreachBatch(write).option("checkpointLocation", checkpoint_dir))
@@ -96,26 +114,35 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str,
                           checkpoint_dir: str, files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Running lines and revenue per order month, kept as checkpointed state.
+    """Running lines and revenue per order month.
 
     A line counts when quantity and price are present and the order date is
-    a real date. Each micro-batch writes the months it changed; a late line
-    updates its (earlier) month. :func:`read_monthly_revenue` returns the
-    latest value of every month.
+    a real date. Each micro-batch adds its new lines to the totals before it
+    and writes the months it changed; a late line updates its (earlier) month.
+    :func:`read_monthly_revenue` returns the latest value of every month. The
+    lines counted so far are kept in ``output_dir/_lines``.
     """
-    stream = landed_stream(spark, landing_dir, files_per_trigger)
-    used = stream.filter(F.col("quantity").isNotNull() & F.col("price").isNotNull()
-                         & strict_iso_date("order_date").isNotNull())
     order_date = strict_iso_date("order_date")
-    totals = used.groupBy(F.year(order_date).alias("year"), F.month(order_date).alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        money_sum(line_revenue("quantity", "price")).alias("revenue"))
+    seen = os.path.join(output_dir, "_lines")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _epoch_dir(output_dir, batch_id))
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write)
+        lines = unseen_lines(materialize(batch, "landed"), _earlier_lines(spark, seen, batch_id))
+        lines.write.mode("overwrite").partitionBy("day").parquet(_epoch_dir(seen, batch_id))
+        new = spark.read.schema(LANDED_SALES_SCHEMA).parquet(_epoch_dir(seen, batch_id)).where(
+            F.col("quantity").isNotNull() & F.col("price").isNotNull() & order_date.isNotNull())
+        added = new.groupBy(F.year(order_date).alias("year"), F.month(order_date).alias("month")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            money_sum(line_revenue("quantity", "price")).cast("decimal(38,6)").alias("revenue"))
+        if batch_id:
+            before = spark.read.schema(_TOTALS).parquet(output_dir).where(F.col("batch") < batch_id)
+            known = latest_per_key(before, MONTHLY_KEYS, MONTHLY_VALUES).drop("batch").withColumnsRenamed(
+                {"lines": "old_lines", "revenue": "old_revenue"})
+            added = added.join(known, list(MONTHLY_KEYS), "left").select(
+                *MONTHLY_KEYS, (F.col("lines") + F.coalesce("old_lines", F.lit(0))).alias("lines"),
+                (F.col("revenue") + F.coalesce("old_revenue", F.lit(0))).cast("decimal(38,6)").alias("revenue"))
+        added.write.mode("overwrite").parquet(_epoch_dir(output_dir, batch_id))
+
+    writer = (landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -123,6 +150,7 @@ def start_monthly_revenue(spark: SparkSession, landing_dir: str, output_dir: str
 
 MONTHLY_KEYS = ("year", "month")
 MONTHLY_VALUES = ("lines", "revenue")
+_TOTALS = "year int, month int, lines bigint, revenue decimal(38,6), batch bigint"
 
 
 def read_monthly_revenue(spark: SparkSession, output_dir: str,
