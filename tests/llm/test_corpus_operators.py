@@ -161,3 +161,20 @@ def test_texts_without_an_id_are_fetched_once_each(spark):
     texts = repeats.distinct_texts(repeats.outline(documents, block_dedup.WORDS))
     assert repeats.candidate_pieces(documents, texts, block_dedup.WORDS).count() == 400
     assert texts.select("number").distinct().count() == 400
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    # Made-up documents whose other columns have names that the mix could use itself.
+    names = ["doc_id", "text", "source", "text_hash", "mix_pieces", "others", "a.b"]
+    rows = spark.createDataFrame([(i, f"word {i} of a text", f"s{i % 3}", i, "x", "y", "z") for i in range(30)], names)
+    found = mixing.mix_documents(rows)
+    assert found.columns == names and {tuple(r[3:]) for r in found.collect()} <= {(i, "x", "y", "z") for i in range(30)}
+
+
+def test_scores_are_exact_cosines(spark):
+    rng = np.random.default_rng(2)
+    vectors = {i: [float(x) for x in rng.normal(size=7)] for i in range(60)}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<double>")
+    for r in neighbours.nearest_vectors(rows, F.col("vec_id") % 20 == 0).collect():
+        a, b = np.array(vectors[r["query_id"]]), np.array(vectors[r["vec_id"]])
+        assert abs(r["score"] - a @ b / np.sqrt((a @ a) * (b @ b))) < 1e-15

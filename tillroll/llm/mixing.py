@@ -218,13 +218,16 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     Rows that repeat id, source and text count as one document. Documents
     without words are not in the mix.
     """
-    sized = count_words(documents.withColumn("text_hash", F.xxhash64("text")), ("doc_id", "source", "text_hash")).distinct()
+    others = [c for c in documents.columns if c not in ("text", "n_chars")]
+    # The other columns travel in one, so that their names can be anything.
+    packed = documents.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
+    sized = count_words(packed.withColumn("text_hash", F.xxhash64("text")), ("doc_id", "source", "text_hash")).distinct()
     placed, pieces = plan_mix(sized, ["doc_id", "text_hash"])
     taken = pieces.groupBy("source_no", "start").agg(
         F.array_join(F.collect_list(F.concat_ws(":", "first", "words", "times")), ",").alias("mix_pieces"))
     chosen = placed.where("size > 0").join(taken, ["source_no", "start"]).select(
         F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), "text_hash", "mix_pieces")
-    joined = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("mix_id"))
+    joined = packed.join(chosen, F.col("doc_id").eqNullSafe(F.col("mix_id"))
                             & F.col("source").eqNullSafe(F.col("mix_source")) & (F.xxhash64("text") == F.col("text_hash")))
     both = joined.dropDuplicates(["doc_id", "source", "text_hash"]).withColumn(
         "mix_pieces", F.concat(F.col("mix_pieces").cast("binary"), F.lit(b"\n"), F.col("text").cast("binary")))
@@ -234,10 +237,10 @@ def mix_documents(documents: DataFrame) -> DataFrame:
             return [(cut_passes(text, pieces.decode()),) for pieces, _, text in (data.partition(b"\n") for data in texts)]
         return cut
 
-    others = [c for c in documents.columns if c not in ("text", "n_chars")]
-    cut = map_texts(both, "mix_pieces", prepare, [("mix_texts", "array<string>")], keep=others)
-    rows = cut.withColumn("text", F.explode("mix_texts")).withColumn("n_chars", F.length("text").cast("bigint"))
-    return rows.select(documents.columns)
+    cut = map_texts(both, "mix_pieces", prepare, [("mix_texts", "array<string>")], keep=("others",))
+    rows = cut.select("others", F.explode("mix_texts").alias("text"))
+    made = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return rows.select([made.get(c, F.col(f"others.`{c}`")).alias(c) for c in documents.columns])
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

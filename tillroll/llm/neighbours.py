@@ -61,12 +61,13 @@ def _best_of_block(keep: int):
             score = np.concatenate([
                 # Row by row, so that equal vectors get equal scores.
                 (vectors[a] * vectors[b]).sum(axis=1) / (lengths[a] * lengths[b])
-                for a, b in ((q[k:k + PAIRS], o[k:k + PAIRS]) for k in range(0, len(q), PAIRS))]).round(DIGITS)
-            order = np.lexsort((ids[o], -score, row))
+                for a, b in ((q[k:k + PAIRS], o[k:k + PAIRS]) for k in range(0, len(q), PAIRS))])
+            near = score.round(DIGITS)
+            order = np.lexsort((ids[o], -near, row))
             rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
             order = order[rank < many]
-            q, o, score = q[order], o[order], score[order]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[q], ids[o], score)], names=["query", "node", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[order]) for x in (ids[q], ids[o], near, score)], names=["query", "node", "near", "score"])
     return best
 
 
@@ -94,8 +95,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(counts[1] - 1).cast("bigint"))).alias(other))
 
     found = dealt(queries, True).unionByName(dealt(nodes, False)).groupBy("query_block", "node_block").applyInArrow(
-        _best_of_block(count + 1 + SPARE), "query bigint, node bigint, score double")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        _best_of_block(count + 1 + SPARE), "query bigint, node bigint, near double, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("near"), "vec_id")
     return (found.join(members.select("node", "vec_id"), "node").where("vec_id <> query")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select(F.col("query").alias("query_id"), "rank", "vec_id", "score"))
