@@ -55,16 +55,15 @@ def map_texts(rows: DataFrame, text: str,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         measure = prepare()
         for batch in batches:
-            found = []
             sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(0)), 0), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(sizes.cumsum() // SLICE_BYTES)) + 1
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-                part = batch.column(0).slice(start, end - start).to_pylist()
-                if part:
-                    found.extend(measure([data or b"" for data in part]))
-            values = zip(*found) if found else ([] for _ in kinds)
-            made = [pa.array(list(v), type=kind) for v, kind in zip(values, kinds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *made], names=names)
+                part = batch.slice(start, end - start)
+                if part.num_rows:
+                    # Handed on at once, since results can be larger than the texts.
+                    values = zip(*measure([data or b"" for data in part.column(0).to_pylist()]))
+                    made = [pa.array(list(v), type=kind) for v, kind in zip(values, kinds)]
+                    yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], names=names)
 
     data = F.col(f"`{text}`").cast("binary").alias(source)
     return rows.select(data, *(F.col(f"`{c}`") for c in keep)).mapInArrow(run, schema)
