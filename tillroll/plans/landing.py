@@ -195,7 +195,7 @@ def run_line_position_match(spark: SparkSession, root: str, seed: int = DEFAULT_
     customer's draws from the end of the list."""
     incoming = _incoming(spark, root)
     return locations.assign_locations(incoming, seed).select(
-        *incoming.columns, F.col("draw_no").cast("int").alias("draw_no"), "latitude", "longitude")
+        *incoming.columns, "line_no", F.col("draw_no").cast("int").alias("draw_no"), "latitude", "longitude")
 
 
 def run_location_assignment(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

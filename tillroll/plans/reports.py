@@ -388,6 +388,7 @@ FROM days d LEFT JOIN sold s ON s.weather_des IS NOT DISTINCT FROM d.weather_des
 
 
 def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
     return diagnostics.products_bought_together(read_table(spark, root, "src_sales"))
 
 
