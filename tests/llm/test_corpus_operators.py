@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import block_dedup, mixing, neighbours, repeats, simhash, suffix_dedup
 from tillroll.llm.components import connected_components
-from tillroll.llm.suffixes import suffix_array
+from tillroll.llm.suffixes import suffix_array, suffix_ranks
 
 ROWS = "doc_id bigint, text string, source string"
 
@@ -30,9 +30,9 @@ def texts() -> list[tuple]:
     return [(i, t, None if n % 5 == 0 else f"s{n % 3}") for n, (i, t) in enumerate(found)]
 
 
-@pytest.mark.parametrize("most", [1, repeats.MAX_PIECES])
+@pytest.mark.parametrize("most", [1, 2000, suffix_dedup.MOST_BYTES])
 def test_repeated_strings_against_counting_all(spark, texts, monkeypatch, most):
-    monkeypatch.setattr(repeats, "MAX_PIECES", most)
+    monkeypatch.setattr(suffix_dedup, "MOST_BYTES", most)
     data = [(i, (t or "").encode()) for i, t, _ in texts]
     seen = Counter(t[a:a + 200] for _, t in data for a in range(len(t) - 199))
     expected = Counter()
@@ -68,6 +68,20 @@ def test_suffix_arrays_against_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_word_by_word_order_against_sorting():
+    random.seed(5)
+    for _ in range(500):
+        text = bytes(random.choices(b"ab \n"[:random.randint(1, 4)], k=random.randint(0, 40))) + b" "
+        assert suffix_ranks(text).argsort().tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_long_text_of_one_letter(spark):
+    # A made-up text; each of its strings starts in many places.
+    rows = spark.createDataFrame([(1, "x" * 10_000_000, "a"), (2, "y" * 150 + "x" * 250, "a"), (3, "z" * 199, "a")], ROWS)
+    found = {r["doc_id"]: (r["units"], r["n_removed"], r["n_spans"]) for r in suffix_dedup.remove_repeated_strings(rows).collect()}
+    assert found == {1: (10_000_000, 10_000_000, 1), 2: (400, 250, 1), 3: (199, 0, 0)}
+
+
 def test_fingerprint_bit_by_bit():
     words = b"one two three four five six".split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42) for i in range(3)]

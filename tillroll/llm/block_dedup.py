@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.repeats import Unit, remove_repeats
+from tillroll.llm.repeats import Unit, candidate_pieces, earlier_windows, remove_repeats
 
 WINDOW = 50
 #: Any window of ``WINDOW`` words contains a whole block, wherever it starts.
@@ -54,7 +54,11 @@ def repeated_passages(texts: list[bytes], order: list[int], window: int = WINDOW
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Per document its words, and how many of them and in how many runs went; see ``remove_repeats``."""
-    return remove_repeats(documents, WORDS, repeated_passages, count_copies=False)
+    def find(rows: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pieces = candidate_pieces(rows, texts, WORDS)
+        return pieces, earlier_windows(pieces, WORDS, repeated_passages)
+
+    return remove_repeats(documents, WORDS, find, count_copies=False)
 
 
 def run_block_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,14 +118,16 @@ def side_hashes(codes: np.ndarray, places: np.ndarray, starts: np.ndarray, windo
 
 
 def outline(documents: DataFrame, unit: Unit) -> DataFrame:
-    """Per row of ``documents``: doc_id, text_hash, units, digest of the joined units, anchors of its runs of windows."""
+    """Per row of ``documents``: doc_id, text_hash, units, digest of the joined units, and anchors of
+    its runs of windows: once, or twice if it has more than one such run."""
     def prepare():
         def measure(texts: list[bytes]) -> list[tuple]:
             found = []
             for data in texts:
                 units = unit.split(data)
-                anchors = anchored_runs(unit.codes(units), unit)[2]
-                found.append((len(units), hashlib.sha256(unit.join(units)).hexdigest(), anchors))
+                anchors, times = np.unique(anchored_runs(unit.codes(units), unit)[2], return_counts=True)
+                found.append((len(units), hashlib.sha256(unit.join(units)).hexdigest(),
+                              np.concatenate((anchors, anchors[times > 1]))))
             return found
         return measure
 
@@ -141,45 +143,52 @@ def distinct_texts(outlines: DataFrame) -> DataFrame:
         F.first("anchors").alias("anchors")).withColumn("number", F.monotonically_increasing_id()), "texts")
 
 
-def candidate_pieces(documents: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
-    """Per text with anchors that occur elsewhere: number, least_id, text, and its pieces with those anchors.
-
-    The pieces come as arrays of one length: first window, number of windows,
-    text, anchor, and the hashes of the anchor with either side.
-    """
+def candidate_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts with anchors that occur elsewhere: number, least_id, text, and a job for ``wanted_runs``."""
     grams = texts.select("number", F.explode("anchors").alias("anchor"))
     repeated = grams.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     wanted = grams.join(repeated, "anchor").groupBy("number").agg(F.collect_set("anchor").alias("wanted"))
     chosen = materialize(texts.select("number", "digest", "least_id", "least_hash").join(wanted, "number"), "wanted")
     # By text too, since many rows may share an id or lack one.
-    joined = documents.join(chosen, (F.col("doc_id") == F.col("least_id")) & F.col("text_hash").eqNullSafe(F.col("least_hash"))).select(
+    return documents.join(chosen, (F.col("doc_id") == F.col("least_id")) & F.col("text_hash").eqNullSafe(F.col("least_hash"))).select(
         "number", "least_id", "text", F.concat(
             F.col("digest").cast("binary"), F.array_join("wanted", ",").cast("binary"), F.lit(b"\n"),
             F.col("text").cast("binary")).alias("job"))
 
+
+def wanted_runs(job: bytes, unit: Unit) -> tuple | None:
+    """(units, codes, first windows, numbers of windows, anchors, their places) of the runs whose anchor a job names."""
+    head, _, data = job.partition(b"\n")
+    units = unit.split(data)
+    if hashlib.sha256(unit.join(units)).hexdigest().encode() != head[:64]:
+        return None  # another text under the same id
+    codes = unit.codes(units)
+    runs = anchored_runs(codes, unit)
+    some = np.isin(runs[2], np.array(head[64:].split(b","), dtype=np.int64))
+    return (units, codes, *(part[some] for part in runs)) if some.any() else None
+
+
+def candidate_pieces(documents: DataFrame, texts: DataFrame, unit: Unit) -> DataFrame:
+    """Per text with anchors that occur elsewhere: number, least_id, text, and its pieces with those anchors.
+
+    The pieces come as arrays of one length: first window, number of windows,
+    text, anchor, and the hashes of the anchor with either side.
+    """
     def prepare():
         def cut(jobs: list[bytes]) -> list[tuple]:
             found = []
             for job in jobs:
-                head, _, data = job.partition(b"\n")
-                units = unit.split(data)
-                if hashlib.sha256(unit.join(units)).hexdigest().encode() != head[:64]:
-                    found.append(([],) * 6)  # another text under the same id
-                    continue
-                codes = unit.codes(units)
-                starts, windows, anchors, places = anchored_runs(codes, unit)
-                some = np.isin(anchors, np.array(head[64:].split(b","), dtype=np.int64))
-                if not some.any():
+                if (runs := wanted_runs(job, unit)) is None:
                     found.append(([],) * 6)
                     continue
-                starts, windows = starts[some], windows[some]
+                units, codes, starts, windows, anchors, places = runs
                 found.append((starts, windows, [unit.join(units[a:a + n - 1 + unit.span])
-                                                for a, n in zip(starts.tolist(), windows.tolist())], anchors[some],
-                              *side_hashes(codes, places[some], starts, windows, unit)))
+                                                for a, n in zip(starts.tolist(), windows.tolist())], anchors,
+                              *side_hashes(codes, places, starts, windows, unit)))
             return found
         return cut
 
-    return materialize(map_texts(joined, "job", prepare, [
+    return materialize(map_texts(candidate_texts(documents, texts), "job", prepare, [
         ("starts", "array<bigint>"), ("sizes", "array<bigint>"), ("pieces", "array<binary>"), ("anchors", "array<bigint>"),
         ("lefts", "array<bigint>"), ("rights", "array<bigint>")],
         keep=("number", "least_id", "text")).where(F.size("starts") > 0).dropDuplicates(["number"]), "pieces")
@@ -188,12 +197,10 @@ def candidate_pieces(documents: DataFrame, texts: DataFrame, unit: Unit) -> Data
 Match = Callable[[list[bytes], list[int]], list[list[int]]]
 
 
-def repeated_windows(pieces: DataFrame, unit: Unit, match: Match, count_copies: bool) -> DataFrame:
-    """(number, range): the windows of each text that occur elsewhere.
+def earlier_windows(pieces: DataFrame, unit: Unit, match: Match) -> DataFrame:
+    """(number, range): the windows of each text that a text with a smaller least_id has too.
 
-    A range is ``first:count``, or single windows joined by commas. With
-    ``count_copies`` any other place counts, otherwise only texts with a
-    smaller least_id. ``match`` gets different pieces that share a side, with
+    A range is ``first:count``, or single windows joined by commas. ``match`` gets different pieces that share a side, with
     their least ids, and returns for each piece the windows that repeat one of
     another piece in that sense.
     """
@@ -201,9 +208,8 @@ def repeated_windows(pieces: DataFrame, unit: Unit, match: Match, count_copies:
         "starts", "sizes", "pieces", "anchors", "lefts", "rights"))).toDF(
         "number", "least_id", "start", "size", "piece", "anchor", "left", "right").withColumn("piece_hash", F.xxhash64("piece", "anchor"))
     different = materialize(placed.groupBy("anchor", "piece_hash", "piece").agg(
-        F.min("least_id").alias("least_id"), F.count("*").alias("times"),
-        F.first("left").alias("left"), F.first("right").alias("right")), "pieces")
-    sides = different.select("anchor", "piece_hash", "piece", "least_id", "times", F.explode(
+        F.min("least_id").alias("least_id"), F.first("left").alias("left"), F.first("right").alias("right")), "pieces")
+    sides = different.select("anchor", "piece_hash", "piece", "least_id", F.explode(
         F.array_distinct(F.array("left", "right"))).alias("side"))
     many = sides.groupBy("side").agg(F.count("*").alias("kinds"))
     sized = sides.join(many.where("kinds > 1"), "side")
@@ -218,21 +224,20 @@ def repeated_windows(pieces: DataFrame, unit: Unit, match: Match, count_copies:
     schema = "anchor bigint, piece_hash bigint, windows array<bigint>"
     matched = sized.where(F.col("kinds") <= MAX_PIECES).select("side", "anchor", "piece_hash", "piece", "least_id").groupBy(
         "side").applyInArrow(compare, schema)
-    counted = _count_windows(sized.where(F.col("kinds") > MAX_PIECES).drop("side", "kinds").distinct(), unit, count_copies)
+    counted = _count_windows(sized.where(F.col("kinds") > MAX_PIECES).drop("side", "kinds").distinct(), unit)
     results = materialize(matched.union(counted).where(F.size("windows") > 0), "windows")
-    # A piece that occurs again is repeated as a whole, but for its place in the text of least id
-    # where only smaller ids count.
-    whole = F.col("times") > 1 if count_copies else F.col("least_id") > F.col("first_id")
+    # A piece that occurs again is repeated as a whole, but for its place in the text of least id.
+    whole = F.col("least_id") > F.col("first_id")
     single = F.array_join(F.transform("windows", lambda w: w + F.col("start")), ",")
-    return (placed.join(different.select("anchor", "piece_hash", "times", F.col("least_id").alias("first_id")),
+    return (placed.join(different.select("anchor", "piece_hash", F.col("least_id").alias("first_id")),
                         ["anchor", "piece_hash"])
             .join(results, ["anchor", "piece_hash"], "left")
             .select("number", F.when(whole, F.concat_ws(":", "start", "size")).otherwise(single).alias("range"))
             .where("range is not null"))
 
 
-def _count_windows(pieces: DataFrame, unit: Unit, count_copies: bool) -> DataFrame:
-    """The windows of ``pieces`` that occur elsewhere, by counting every window of those in large groups."""
+def _count_windows(pieces: DataFrame, unit: Unit) -> DataFrame:
+    """The windows of ``pieces`` that earlier texts have, by counting every window of those in large groups."""
     def prepare():
         def hashes(texts: list[bytes]) -> list[tuple]:
             codes = [unit.codes(unit.split(data)) for data in texts]
@@ -240,11 +245,10 @@ def _count_windows(pieces: DataFrame, unit: Unit, count_copies: bool) -> DataFra
         return hashes
 
     windows = map_texts(pieces, "piece", prepare, [("one", "array<bigint>"), ("two", "array<bigint>")],
-                        keep=("anchor", "piece_hash", "least_id", "times")).select(
-        "anchor", "piece_hash", "least_id", "times", F.posexplode(F.arrays_zip("one", "two")).alias("at", "window"))
-    totals = windows.groupBy("window").agg(F.sum("times").alias("places"), F.min("least_id").alias("first_id"))
-    again = F.col("places") > 1 if count_copies else F.col("first_id") < F.col("least_id")
-    return windows.join(totals, "window").where(again).groupBy("anchor", "piece_hash").agg(
+                        keep=("anchor", "piece_hash", "least_id")).select(
+        "anchor", "piece_hash", "least_id", F.posexplode(F.arrays_zip("one", "two")).alias("at", "window"))
+    totals = windows.groupBy("window").agg(F.min("least_id").alias("first_id"))
+    return windows.join(totals, "window").where("first_id < least_id").groupBy("anchor", "piece_hash").agg(
         F.collect_list(F.col("at").cast("bigint")).alias("windows"))
 
 
@@ -256,21 +260,25 @@ def covered(starts: np.ndarray, span: int, units: int) -> np.ndarray:
     return change[:-1].cumsum() > 0
 
 
-def remove_repeats(documents: DataFrame, unit: Unit, match: Match, count_copies: bool) -> DataFrame:
+#: From ``documents`` and their ``distinct_texts``: texts as (number, text), and their repeated windows as (number, range).
+Find = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def remove_repeats(documents: DataFrame, unit: Unit, find: Find, count_copies: bool) -> DataFrame:
     """Per row of ``documents``: doc_id, units, n_removed, n_spans and kept_sha256, the digest of what is left.
 
     Null texts are empty. Texts shorter than ``unit.span`` keep every unit.
-    Rows without an id come after all others. Of equal texts the one of least
-    id is judged against other texts; its copies go whole.
+    Rows without an id come after all others. With ``count_copies`` equal texts
+    all go; otherwise the one of least id is judged against other texts, and
+    its copies go whole.
     """
     documents = documents.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "text",
                                  F.xxhash64("text").alias("text_hash"))
     outlines = materialize(outline(documents, unit), "outlines")
     texts = distinct_texts(outlines)
-    pieces = candidate_pieces(documents, texts, unit)
-    found = repeated_windows(pieces, unit, match, count_copies)
+    repeating, found = find(documents, texts)
 
-    jobs = pieces.join(found.groupBy("number").agg(
+    jobs = repeating.join(found.groupBy("number").agg(
         F.array_join(F.collect_list("range"), ",").alias("ranges")), "number").select(
         "number", F.concat(F.col("ranges").cast("binary"), F.lit(b"\n"), F.col("text").cast("binary")).alias("job"))
     span = unit.span

@@ -1,10 +1,18 @@
-"""Suffix array by grouping suffixes on their Lyndon prefixes, in two linear passes."""
+"""Suffix array by grouping suffixes on their Lyndon prefixes, in two linear passes.
+
+Long texts are cut into words first. The suffixes of the different words and
+those of the sequence of words are sorted; together they order all suffixes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+
 
-def suffix_array(text: bytes) -> list[int]:
-    """Starts of the suffixes of ``text`` in lexicographic order.
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """Starts of the suffixes of ``text``, bytes or other numbers, in lexicographic order.
 
     First pass: groups of suffixes, at first by first byte, are taken from the
     highest down. Every suffix of the group points to the nearest earlier one
@@ -74,3 +82,30 @@ def suffix_array(text: bytes) -> list[int]:
     for i in range(n):
         take(found[i] - 1)
     return found
+
+
+def suffix_ranks(text: bytes) -> np.ndarray:
+    """One number for every place of ``text``, in the order of the suffixes that start there.
+
+    ``text`` ends with a space, as every word then does. No word with its space
+    begins another one, so a suffix is ordered by what is left of its first
+    word, then by the words that follow.
+    """
+    numbers: dict[bytes, int] = {}
+    words = np.array([numbers.setdefault(w, len(numbers)) for w in text.split(b" ")[:-1]], dtype=np.int64)
+    lengths = np.array([len(w) + 1 for w in numbers], dtype=np.int64)
+    ends = lengths.cumsum()
+    different = b" ".join(numbers) + b" "
+
+    order = suffix_array(different)
+    upto = np.repeat(ends, lengths)[order].tolist()
+    rests = np.zeros(len(order), dtype=np.int64)
+    rests[order] = np.cumsum([True, *(different[a:b] != different[c:d] for a, b, c, d in zip(
+        order, upto, order[1:], upto[1:]))])
+
+    first = (ends - lengths)[words]
+    following = np.zeros(len(words) + 1, dtype=np.int64)
+    following[suffix_array(rests[first].tolist())] = np.arange(1, len(words) + 1)
+    size = lengths[words]
+    place = np.arange(len(text)) + np.repeat(first - (size.cumsum() - size), size)
+    return rests[place] * (len(words) + 1) + np.repeat(following[1:], size)
