@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tillroll.llm import block_dedup, mixing, neighbours, repeats, simhash, suffix_dedup
+from tillroll.llm import block_dedup, mixing, neighbours, repeats, simhash, suffix_dedup, suffixes
 from tillroll.llm.components import connected_components
 from tillroll.llm.suffixes import suffix_array, suffix_ranks
 
@@ -68,7 +68,9 @@ def test_suffix_arrays_against_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_word_by_word_order_against_sorting():
+@pytest.mark.parametrize("short", [0, suffixes.SHORT_WORD])
+def test_word_by_word_order_against_sorting(monkeypatch, short):
+    monkeypatch.setattr(suffixes, "SHORT_WORD", short)
     random.seed(5)
     for _ in range(500):
         text = bytes(random.choices(b"ab \n"[:random.randint(1, 4)], k=random.randint(0, 40))) + b" "

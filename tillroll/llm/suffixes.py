@@ -10,6 +10,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+#: The endings of words up to this length are sorted as they are.
+SHORT_WORD = 64
+
 
 def suffix_array(text: Sequence[int]) -> list[int]:
     """Starts of the suffixes of ``text``, bytes or other numbers, in lexicographic order.
@@ -38,6 +41,23 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     last = n - 1
     while last >= 0:
         first = group[order[last]]
+        if first == last:  # most groups have one suffix, which moves one other at most
+            s = order[last]
+            p = s - 1
+            while p >= 0 and group[p] > first:
+                p = previous[p]
+            previous[s] = p
+            if p >= 0:
+                old = group[p]
+                size[old] -= 1
+                end = old + size[old]
+                other, at = order[end], place[p]
+                order[at], place[other] = other, at
+                order[end], place[p] = p, end
+                group[p] = end
+                size[end] = 1
+            last -= 1
+            continue
         pointed: dict[int, int] = {}
         for s in sorted(order[first:last + 1]):
             p = s - 1
@@ -95,13 +115,17 @@ def suffix_ranks(text: bytes) -> np.ndarray:
     words = np.array([numbers.setdefault(w, len(numbers)) for w in text.split(b" ")[:-1]], dtype=np.int64)
     lengths = np.array([len(w) + 1 for w in numbers], dtype=np.int64)
     ends = lengths.cumsum()
-    different = b" ".join(numbers) + b" "
-
-    order = suffix_array(different)
-    upto = np.repeat(ends, lengths)[order].tolist()
-    rests = np.zeros(len(order), dtype=np.int64)
-    rests[order] = np.cumsum([True, *(different[a:b] != different[c:d] for a, b, c, d in zip(
-        order, upto, order[1:], upto[1:]))])
+    if lengths.max() <= SHORT_WORD:
+        endings = [word[i:] for word in (w + b" " for w in numbers) for i in range(len(word))]
+        ranks = {ending: i for i, ending in enumerate(sorted(set(endings)))}
+        rests = np.fromiter(map(ranks.__getitem__, endings), np.int64, len(endings))
+    else:
+        different = b" ".join(numbers) + b" "
+        order = suffix_array(different)
+        upto = np.repeat(ends, lengths)[order].tolist()
+        rests = np.zeros(len(order), dtype=np.int64)
+        rests[order] = np.cumsum([True, *(different[a:b] != different[c:d] for a, b, c, d in zip(
+            order, upto, order[1:], upto[1:]))])
 
     first = (ends - lengths)[words]
     following = np.zeros(len(words) + 1, dtype=np.int64)
