@@ -31,6 +31,8 @@ MAX_PIECES = 64
 #: Bits that hold a place in a text, beside the upper bits of a hash.
 _PLACE = np.uint64((1 << 31) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Factors of 3 modulo 4, so that repeated patterns do not cancel out.
+_LEVELS = np.random.default_rng(5).integers(0, 1 << 63, 64, dtype=np.uint64) | np.uint64(3)
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Unit:
 def rolling(codes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` codes.
 
-    Runs are built by doubling, and mixed at every step.
+    Runs are built by doubling; every step has a factor of its own.
     """
     n = len(codes) - size + 1
     if n <= 0:
@@ -67,7 +69,7 @@ def rolling(codes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
             covered += width
         left >>= 1
         if left:
-            power = _mix(power[:-width], power[width:])
+            power = power[:-width] * _LEVELS[width.bit_length()] + power[width:]
             width *= 2
     return whole
 
