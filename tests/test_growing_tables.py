@@ -45,6 +45,20 @@ def test_marts_refreshed_by_load_equal_marts_over_all_sales(spark, warehouse):
         assert_same_rows(found[table], [tuple(r) for r in mart.select(*publish.MART_COLUMNS[table]).collect()], table)
 
 
+def test_summaries_of_a_load_have_a_row_per_customer(spark, warehouse):
+    sales = spark.range(40).selectExpr("id AS order_id", "id % 20 AS product_id", "id % 2 AS customer_id", "id % 4 AS pos_id",
+                                       "1.5D AS price", "1 AS qty", "DATE '2023-01-05' AS order_date")
+    weather = spark.createDataFrame([(0, "rain", 1.0)], "pos_id long, weather_des string, wind_speed double")
+    for load in ("first", "second"):
+        publish.refresh_marts(warehouse, sales, load, weather, DAY)
+    stored = warehouse.read(publish.SUMMARIES)
+    assert stored.where("grain = 'customer'").count() == 2 * 2
+    # Products bought again are neither stored nor counted again.
+    assert warehouse.read(publish.PAIRS).groupBy("load").count().collect() == [("first", 20)]
+    unique = warehouse.read("sales_metrics_per_customer").where("metric = 'total_unique_products_per_customer'")
+    assert [r["value"] for r in unique.collect()] == [10.0, 10.0]
+
+
 def test_catalogue_rows_are_loaded_or_stored_as_rejects(spark, warehouse, scratch_dir):
     # Made-up catalogue files in two column orders.
     folder = os.path.join(scratch_dir, "catalogue")

@@ -5,8 +5,8 @@ from the stored base tables with one snapshot date, and stores each one
 clustered on its index key. By default a mart that already exists is left
 as it is (its first snapshot stays); ``mode='overwrite'`` replaces it.
 
-Sales are read once, into summaries that all marts share. :func:`refresh_marts`
-stores these summaries by load, so that it reads only the new lines.
+All marts share summaries of the sales. :func:`refresh_marts` stores these
+summaries by load, so that it reads only the new lines.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ YEAR_PARTITIONED = ("sales_trends", "sales_weather")
 MART_ORDER = ("sales_metrics_per_customer", "sales_metrics_per_product", "sales_trends",
               "sales_weather")
 SUMMARIES = "sales_summaries"
+PAIRS = "customer_products"
 
 
 def today(spark: SparkSession) -> _dt.date:
@@ -49,31 +50,40 @@ def publish_marts(warehouse: Warehouse, sales: DataFrame, weather: DataFrame, as
     warehouse.create_namespace()
     shared = as_of if as_of is not None else today(warehouse.spark)
     if mode != "ignore" or not all(map(warehouse.exists, MART_ORDER)):
-        found = materialize(summaries.summarize_sales(sales), "sales-summaries")
+        found = materialize(summaries.summarize_sales(sales, summaries.new_pairs(sales)), "sales-summaries")
         for table, mart in summaries.marts_from_summaries(found, weather, shared).items():
             store_mart(warehouse, table, mart, mode)
     counts = warehouse.row_counts(MART_ORDER)
     return counts.select(F.col("table_name").alias("mart"), F.col("rows").alias("row_count"))
 
 
+def _add_load(warehouse: Warehouse, table: str, schema: str, load: str, rows) -> DataFrame:
+    """The rows of ``load`` in a table partitioned by load; if they are not there yet, ``rows(stored)``
+    is written to a folder of its own, which becomes their partition in one step."""
+    name, key = warehouse.name(table), load.replace("\\", "\\\\").replace("'", "\\'")
+    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, load STRING) USING parquet PARTITIONED BY (load)")
+    if warehouse.spark.sql(f"SHOW PARTITIONS {name} PARTITION (load = '{key}')").isEmpty():
+        path = os.path.join(warehouse.location or checkpoint_root(warehouse.spark), f"{table}-{uuid.uuid4().hex[:12]}")
+        rows(warehouse.read(table)).write.parquet(path)
+        warehouse.spark.sql(f"ALTER TABLE {name} ADD PARTITION (load = '{key}') LOCATION '{path}'")
+    return warehouse.read(table).where(F.col("load") == load).drop("load")
+
+
 def refresh_marts(warehouse: Warehouse, new_sales: DataFrame, load: str, weather: DataFrame, as_of=None) -> None:
     """Bring the four stored marts up to date with the sales lines of one load.
 
     ``new_sales`` are the lines that the load named ``load`` added, ``weather``
-    all readings, old and new. The lines' summaries are written to a folder of
-    their own, which becomes a partition of the table ``sales_summaries`` in one
-    step. A load that is there already is not summarized again, so a refresh
-    that stopped can be repeated, and the marts then follow from all summaries.
+    all readings, old and new. The table ``customer_products`` gets the products
+    that customers bought for the first time, then ``sales_summaries`` the
+    lines' summaries, each as one partition. A load that is there already is not
+    summarized again, so a refresh that stopped can be repeated, and the marts
+    then follow from all summaries.
     """
     warehouse.create_namespace()
-    name = warehouse.name(SUMMARIES)
-    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({summaries.SUMMARY_SCHEMA}, load STRING) "
-                        "USING parquet PARTITIONED BY (load)")
-    key = load.replace("\\", "\\\\").replace("'", "\\'")
-    if warehouse.spark.sql(f"SHOW PARTITIONS {name} PARTITION (load = '{key}')").isEmpty():
-        path = os.path.join(warehouse.location or checkpoint_root(warehouse.spark), f"{SUMMARIES}-{uuid.uuid4().hex[:12]}")
-        summaries.summarize_sales(new_sales).write.parquet(path)
-        warehouse.spark.sql(f"ALTER TABLE {name} ADD PARTITION (load = '{key}') LOCATION '{path}'")
+    pairs = _add_load(warehouse, PAIRS, "customer_id BIGINT, product_id BIGINT", load,
+                      lambda stored: summaries.new_pairs(new_sales, stored))
+    _add_load(warehouse, SUMMARIES, summaries.SUMMARY_SCHEMA, load,
+              lambda _: summaries.summarize_sales(new_sales, pairs))
     shared = as_of if as_of is not None else today(warehouse.spark)
     for table, mart in summaries.marts_from_summaries(warehouse.read(SUMMARIES), weather, shared).items():
         store_mart(warehouse, table, mart, "overwrite")
