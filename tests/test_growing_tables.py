@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from tillroll.operators import marts
+from tillroll.operators import marts, summaries
 from tillroll.plans import products, publish, user_attributes
 from tillroll.sources.warehouse import fresh_warehouse
 
@@ -59,6 +59,16 @@ def test_summaries_of_a_load_have_a_row_per_customer(spark, warehouse):
     assert [r["value"] for r in unique.collect()] == [10.0, 10.0]
 
 
+def test_summaries_aggregate_each_grain_by_itself(spark):
+    sales = spark.range(4).selectExpr("id AS order_id", "id AS product_id", "id AS customer_id", "id AS pos_id",
+                                      "1.5D AS price", "1 AS qty", "DATE '2023-01-05' AS order_date")
+    found = summaries.summarize_sales(sales, summaries.new_pairs(sales))
+    # An Expand would hold every line once per grain, with the measures of all grains, in one task's memory.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["grain"]: r["count"] for r in found.groupBy("grain").count().collect()} == {
+        "customer": 4, "products": 4, "product": 4, "month": 4}
+
+
 def test_catalogue_rows_are_loaded_or_stored_as_rejects(spark, warehouse, scratch_dir):
     # Made-up catalogue files in two column orders.
     folder = os.path.join(scratch_dir, "catalogue")
