@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tillroll.operators import marts, summaries
-from tillroll.plans import products, publish, user_attributes
+from tillroll.plans import loads, products, publish, user_attributes
+from tillroll.sources.files import WIDE_SALES_SCHEMA
 from tillroll.sources.warehouse import fresh_warehouse
 
 DAY = datetime.date(2024, 1, 1)
@@ -69,6 +70,17 @@ def test_summaries_aggregate_each_grain_by_itself(spark):
         "customer": 4, "products": 4, "product": 4, "month": 4}
 
 
+def test_wide_csv_files_are_parsed_once(spark, scratch_dir):
+    names = [f.name for f in WIDE_SALES_SCHEMA.fields]
+    folder = os.path.join(scratch_dir, "wide")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as out:
+        out.write(",".join(names) + "\n7" + "," * (len(names) - 1) + "\n")
+    rows = loads.wide_from_csv(spark, folder)
+    assert [r["order_id"] for r in rows.collect()] == [7]
+    assert all(f.endswith(".parquet") for f in rows.inputFiles())
+
+
 def test_catalogue_rows_are_loaded_or_stored_as_rejects(spark, warehouse, scratch_dir):
     # Made-up catalogue files in two column orders.
     folder = os.path.join(scratch_dir, "catalogue")
