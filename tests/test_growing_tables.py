@@ -70,6 +70,23 @@ def test_summaries_aggregate_each_grain_by_itself(spark):
         "customer": 4, "products": 4, "product": 4, "month": 4}
 
 
+def test_publish_stores_each_grain_of_the_summaries_by_itself(spark, warehouse, monkeypatch):
+    sales = spark.range(4).selectExpr("id AS order_id", "id AS product_id", "id AS customer_id", "id AS pos_id",
+                                      "1.5D AS price", "1 AS qty", "DATE '2023-01-05' AS order_date")
+    weather = spark.createDataFrame([(0, "rain", 1.0)], "pos_id long, weather_des string, wind_speed double")
+    plans, store = [], publish.materialize
+
+    def stored(rows, purpose):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows, purpose)
+
+    monkeypatch.setattr(publish, "materialize", stored)
+    counts = {r["mart"]: r["row_count"] for r in publish.publish_marts(warehouse, sales, weather, DAY).collect()}
+    assert counts == {"sales_metrics_per_customer": 20, "sales_metrics_per_product": 5, "sales_trends": 2, "sales_weather": 3}
+    # The grains of a union share its tasks, so each task would hold more groups in memory.
+    assert plans and not any("Union" in plan for plan in plans)
+
+
 def test_wide_csv_files_are_parsed_once(spark, scratch_dir):
     names = [f.name for f in WIDE_SALES_SCHEMA.fields]
     folder = os.path.join(scratch_dir, "wide")

@@ -31,9 +31,12 @@ def new_pairs(sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
                                  & (F.col("l.product_id") == F.col("r.product_id")), "left_anti")
 
 
-def summarize_sales(sales: DataFrame, pairs: DataFrame) -> DataFrame:
+def sales_by_grain(sales: DataFrame, pairs: DataFrame) -> list[DataFrame]:
     """Lines, orders, units, unit prices and revenue of ``sales``, each at the grains that use it.
 
+    There is one DataFrame per grain, with its own measures. Stored one after
+    the other, each grain is spread over all tasks; in one union they share the
+    tasks, and each task holds more groups in memory.
     ``pairs`` are the customers' products to count (see :func:`new_pairs`).
     ``unpriced`` counts prices that money sums cannot hold (see ``functions.money``).
     """
@@ -49,8 +52,17 @@ def summarize_sales(sales: DataFrame, pairs: DataFrame) -> DataFrame:
         "product": lines.groupBy("pos_id", "product_id").agg(orders, units),
         "month": lines.groupBy("pos_id", "year", "month").agg(F.count("*").alias("lines"), orders, *revenue),
     }
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                  [rows.withColumn("grain", F.lit(grain)) for grain, rows in grains.items()])
+    return [rows.withColumn("grain", F.lit(grain)) for grain, rows in grains.items()]
+
+
+def union_grains(grains: list[DataFrame]) -> DataFrame:
+    """The summaries of all grains in one DataFrame; measures that a grain lacks are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), grains)
+
+
+def summarize_sales(sales: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The summaries of ``sales`` at all grains (see :func:`sales_by_grain`)."""
+    return union_grains(sales_by_grain(sales, pairs))
 
 
 def marts_from_summaries(summaries: DataFrame, weather: DataFrame, as_of=None) -> dict[str, DataFrame]:

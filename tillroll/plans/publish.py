@@ -50,21 +50,23 @@ def publish_marts(warehouse: Warehouse, sales: DataFrame, weather: DataFrame, as
     warehouse.create_namespace()
     shared = as_of if as_of is not None else today(warehouse.spark)
     if mode != "ignore" or not all(map(warehouse.exists, MART_ORDER)):
-        found = materialize(summaries.summarize_sales(sales, summaries.new_pairs(sales)), "sales-summaries")
+        grains = summaries.sales_by_grain(sales, summaries.new_pairs(sales))
+        found = summaries.union_grains([materialize(rows, "sales-summaries") for rows in grains])
         for table, mart in summaries.marts_from_summaries(found, weather, shared).items():
             store_mart(warehouse, table, mart, mode)
     counts = warehouse.row_counts(MART_ORDER)
     return counts.select(F.col("table_name").alias("mart"), F.col("rows").alias("row_count"))
 
 
-def _add_load(warehouse: Warehouse, table: str, schema: str, load: str, rows) -> DataFrame:
-    """The rows of ``load`` in a table partitioned by load; if they are not there yet, ``rows(stored)``
-    is written to a folder of its own, which becomes their partition in one step."""
+def _add_load(warehouse: Warehouse, table: str, schema: str, load: str, parts) -> DataFrame:
+    """The rows of ``load`` in a table partitioned by load; if they are not there yet, the DataFrames
+    ``parts(stored)`` are written to a folder of their own, one by one, which becomes their partition in one step."""
     name, key = warehouse.name(table), load.replace("\\", "\\\\").replace("'", "\\'")
     warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, load STRING) USING parquet PARTITIONED BY (load)")
     if warehouse.spark.sql(f"SHOW PARTITIONS {name} PARTITION (load = '{key}')").isEmpty():
         path = os.path.join(warehouse.location or checkpoint_root(warehouse.spark), f"{table}-{uuid.uuid4().hex[:12]}")
-        rows(warehouse.read(table)).write.parquet(path)
+        for rows in parts(warehouse.read(table)):
+            rows.write.mode("append").parquet(path)
         warehouse.spark.sql(f"ALTER TABLE {name} ADD PARTITION (load = '{key}') LOCATION '{path}'")
     return warehouse.read(table).where(F.col("load") == load).drop("load")
 
@@ -81,9 +83,9 @@ def refresh_marts(warehouse: Warehouse, new_sales: DataFrame, load: str, weather
     """
     warehouse.create_namespace()
     pairs = _add_load(warehouse, PAIRS, "customer_id BIGINT, product_id BIGINT", load,
-                      lambda stored: summaries.new_pairs(new_sales, stored))
+                      lambda stored: [summaries.new_pairs(new_sales, stored)])
     _add_load(warehouse, SUMMARIES, summaries.SUMMARY_SCHEMA, load,
-              lambda _: summaries.summarize_sales(new_sales, pairs))
+              lambda _: summaries.sales_by_grain(new_sales, pairs))
     shared = as_of if as_of is not None else today(warehouse.spark)
     for table, mart in summaries.marts_from_summaries(warehouse.read(SUMMARIES), weather, shared).items():
         store_mart(warehouse, table, mart, "overwrite")
